@@ -14,8 +14,11 @@ def _col(c) -> Column:
 
 
 def epoch_millis(c) -> Column:
-    """Epoch milliseconds to a UTC timestamp, milliseconds kept."""
-    return F.timestampadd("MILLISECOND", _col(c), F.expr(_EPOCH))
+    """Epoch milliseconds to a UTC timestamp, milliseconds kept.
+
+    The epoch plus a day-time interval: no time zone takes part."""
+    secs = (_col(c).cast("decimal(20,0)") / F.lit(1000)).cast("decimal(18,3)")
+    return F.expr(_EPOCH) + F.make_dt_interval(secs=secs)
 
 
 def epoch_whole_seconds(c) -> Column:
@@ -23,7 +26,8 @@ def epoch_whole_seconds(c) -> Column:
 
     Integer division drops the milliseconds, rounding toward the earlier second.
     """
-    return F.timestampadd("SECOND", F.floor(_col(c) / 1000).cast("long"), F.expr(_EPOCH))
+    secs = F.floor(_col(c).cast("decimal(20,0)") / F.lit(1000)).cast("decimal(18,0)")
+    return F.expr(_EPOCH) + F.make_dt_interval(secs=secs)
 
 
 def truncate_day(c) -> Column:
