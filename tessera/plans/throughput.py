@@ -280,11 +280,17 @@ def kpi_percentiles_approx(metrics: DataFrame) -> DataFrame:
     return melt(labelled, ["day", "market", "submarket", "vendor", "qci"], PERCENTILE_KPIS, "kpi", "value")
 
 
-def check_report_input(metrics: DataFrame, vendors: int = 2) -> None:
+def check_report_input(metrics: DataFrame, vendors: int = 2, null_is_vendor: bool = False) -> None:
     """Fail before reducing if the metrics are empty or do not hold exactly
-    the expected number of vendors (NULL counting as a value)."""
+    the expected number of vendors.
+
+    By default a row with a NULL vendor is not counted as one more vendor:
+    such rows still reach the submarket, market and national levels, and only
+    a missing vendor feed should stop the report.  ``null_is_vendor`` counts
+    NULL as a value, like the stand-alone vendor count check."""
     quality.raise_failures(quality.has_rows_report({"cell_metrics": metrics}), "row count check", ["table_name"])
-    report = quality.distinct_count_report(metrics, "vendor", vendors)
+    source = metrics if null_is_vendor else metrics.where(F.col("vendor").isNotNull())
+    report = quality.distinct_count_report(source, "vendor", vendors)
     failed = [r for r in report.collect() if not r["passed"]]
     if failed:
         raise quality.DataQualityError(f"vendor count check failed: {failed[0][0]} distinct vendors, expected {vendors}")
