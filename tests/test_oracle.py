@@ -6,7 +6,12 @@ import pytest
 from tessera.plans import bikeshare, checks, music_jobs, throughput_jobs
 from tessera.plans.oracle import ORACLE_SQL
 
-from compare import assert_same_rows
+from tessera.operators.quality import DataQualityError
+
+from compare import assert_same_rows, duckdb_rows
+
+# Checks that fail the run (instead of returning rows) when a rule fails.
+FAILING_CHECKS = {"check_vendor_count", "check_has_rows"}
 
 JOBS = {
     "plays_per_song": music_jobs.plays_per_song_job,
@@ -64,4 +69,10 @@ def test_every_sql_has_a_job():
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_matches_reference_sql(spark, data_root, name, scale):
     folder = f"{data_root}/{scale}"
+    if name in FAILING_CHECKS:
+        _, rows = duckdb_rows(folder, ORACLE_SQL[name])
+        if not all(r[-1] for r in rows):
+            with pytest.raises(DataQualityError):
+                JOBS[name](spark, folder)
+            return
     assert_same_rows(JOBS[name](spark, folder), folder, ORACLE_SQL[name])
