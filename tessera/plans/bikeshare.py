@@ -260,3 +260,8 @@ def station_name_history_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_constraints_job(spark: SparkSession, folder: str) -> DataFrame:
     return check_constraints(_trips(spark, folder), _stations(spark, folder))
+
+
+def station_traffic_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Departures and arrivals per station, from the trips table."""
+    return station_traffic(_trips(spark, folder))

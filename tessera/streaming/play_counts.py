@@ -1,15 +1,20 @@
 """Running play counts per UTC day and song from the event log as a stream.
 
-Late rows (up to two days behind the newest event) still count in their own
-day: the watermark trails the newest event time by more than that.  Copies
-of a play (same session and item) count once: duplicates are dropped within
-the watermark, and a copy arriving after its play's day has closed is late
-data and dropped as well.  A day's counts are final once the watermark
-passes its end; the state of closed days is evicted.
-
-Each micro-batch writes its updated counts as one partition of a change log,
-replacing that partition if the batch is replayed after a failure; the
-current counts are the latest entry per (day, song, artist).
+Rows can arrive late and copies of a play (same session and item) can
+arrive much later than the play.  Instead of keeping deduplication state in
+memory until a watermark passes (which silently drops anything later than
+the watermark), every micro-batch is merged into a stored table of distinct
+plays partitioned by day:
+
+1. the batch's plays are deduplicated and anti-joined with the stored plays
+   of the same days, and only new plays are appended;
+2. the counts of the days the batch touched are recomputed from the stored
+   plays and replace those days' partitions of the counts table.
+
+Both steps are idempotent, so a batch replayed after a failure changes
+nothing, and the file source's checkpoint makes a restart resume with the
+next unprocessed file.  Counts are exact whatever the lateness; a day's
+counts stop changing once no row for it arrives any more.
 """
 
 from __future__ import annotations
@@ -18,53 +23,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.time import epoch_millis
-from tessera.plans.music import PLAY_PAGE
+from tessera.plans.music import PLAY_ID, PLAY_PAGE
 from tessera.schemas import LOG_SCHEMA
+from tessera.sources.sinks import read_stored
 
-LATENESS = "3 days"
 
-
-def play_count_updates(events: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Streaming counts of distinct plays per (day window, song, artist)."""
-    p = (
+def batch_plays(events: DataFrame) -> DataFrame:
+    """Distinct plays of a batch with their UTC day, song and artist."""
+    return (
         events.where(F.col("page") == PLAY_PAGE)
-        .withColumn("start_time", epoch_millis("ts").cast("timestamp"))
-        .withWatermark("start_time", lateness)
-        .dropDuplicatesWithinWatermark(["sessionId", "itemInSession"])
-    )
-    return p.groupBy(F.window("start_time", "1 day").alias("w"), "song", "artist").agg(F.count(F.lit(1)).alias("plays")).select(
-        F.to_date(F.col("w.start")).alias("day"), "song", "artist", "plays"
+        .select(F.to_date(epoch_millis("ts")).alias("day"), *PLAY_ID, "song", "artist")
+        .dropDuplicates(PLAY_ID)
     )
 
 
-def _write_batch(table: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(table)
-        )
+def merge_batch(spark: SparkSession, events: DataFrame, plays_path: str, counts_path: str) -> None:
+    """Merge one batch of events into the stored plays and refresh the
+    counts of the days it touched."""
+    fresh = batch_plays(events).persist()
+    try:
+        stored = read_stored(spark, plays_path)
+        new = fresh if stored is None else fresh.join(stored.select("day", *PLAY_ID), ["day", *PLAY_ID], "left_anti")
+        new.write.mode("append").partitionBy("day").parquet(plays_path)
+        touched = fresh.select("day").distinct()
+        plays = spark.read.parquet(plays_path).join(F.broadcast(touched), "day", "left_semi")
+        counts = plays.groupBy("day", "song", "artist").agg(F.count(F.lit(1)).alias("plays"))
+        counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(counts_path)
+    finally:
+        fresh.unpersist()
 
-    return write
 
+def run_play_counts(spark: SparkSession, source: str, checkpoint: str, root: str, files_per_batch: int = 1, fmt: str = "parquet") -> None:
+    """Process every file of ``source`` not yet processed, then stop.
 
-def run_play_counts(spark: SparkSession, source: str, checkpoint: str, table: str, files_per_batch: int = 1, fmt: str = "parquet") -> None:
-    """Process every file of ``source`` not yet processed, then stop."""
+    ``root`` holds the stored plays (``plays``) and the counts (``counts``)."""
     events = spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", files_per_batch).format(fmt).load(source)
-    query = (
-        play_count_updates(events)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_write_batch(table))
-        .trigger(availableNow=True)
-        .start()
-    )
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(batch.sparkSession, batch, f"{root}/plays", f"{root}/counts")
+
+    query = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge).trigger(availableNow=True).start()
     query.awaitTermination()
 
 
-def current_counts(spark: SparkSession, table: str) -> DataFrame:
-    """The latest count of every (day, song, artist) in the change log."""
-    log = spark.read.parquet(table)
-    return log.groupBy("day", "song", "artist").agg(F.max_by("plays", "batch_id").alias("plays"))
+def current_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Current plays per (day, song, artist)."""
+    return spark.read.parquet(f"{root}/counts").select("day", "song", "artist", "plays")

@@ -42,6 +42,7 @@ JOBS = {
     "trips_unknown_stations": bikeshare.trips_unknown_stations_job,
     "station_name_history": bikeshare.station_name_history_job,
     "check_constraints": bikeshare.check_constraints_job,
+    "station_traffic": bikeshare.station_traffic_job,
     "check_has_rows": checks.has_rows,
     "check_no_nulls": checks.no_nulls,
     "check_vendor_count": throughput_jobs.check_vendor_count_job,
