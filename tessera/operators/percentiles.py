@@ -138,15 +138,16 @@ def cumulative_share(
     return rw.select(*df.columns, share.alias(out))
 
 
-def _exact_runs(df: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
+def _exact_runs(df: DataFrame, keys: Sequence[str], value: str, weight: str, carry: Sequence[str] = ()) -> DataFrame:
     """Runs of identical (value, weight) rows, each with the weight before it
-    (_cs), its group total (_tw) and the group's NULL-weight flag (_bad)."""
-    keys = list(keys)
+    (_cs), its group total (_tw) and the group's NULL-weight flag (_bad).
+    ``carry`` columns are summed per run, to be summed again per group."""
+    keys, carry = list(keys), list(carry)
     runs = (
-        df.select(*keys, F.col(value).cast("double").alias("_v"), F.col(weight).cast("long").alias("_w"))
+        df.select(*keys, F.col(value).cast("double").alias("_v"), F.col(weight).cast("long").alias("_w"), *carry)
         .withColumn("_bin", value_bin(F.col("_v")))
         .groupBy(*keys, "_bin", "_v", "_w")
-        .agg(F.count(F.lit(1)).alias("_n"))
+        .agg(F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(c) for c in carry])
     )
     bins = runs.groupBy(*keys, "_bin").agg(
         F.coalesce(F.sum(F.col("_n") * F.col("_w")), F.lit(0)).alias("_bw"),
@@ -168,6 +169,7 @@ def _exact_runs(df: DataFrame, keys: Sequence[str], value: str, weight: str) ->
         (F.col("_boff") + F.coalesce(F.sum(F.col("_n") * F.col("_w")).over(inside), F.lit(0))).alias("_cs"),
         "_tw",
         "_bad",
+        *carry,
     )
 
 
@@ -218,14 +220,14 @@ def _approx_runs(df: DataFrame, keys: Sequence[str], value: str, weight: str, re
     )
 
 
-def _interpolate(runs: DataFrame, keys: Sequence[str], percents: Sequence[float], names: Sequence[str]) -> DataFrame:
+def _interpolate(runs: DataFrame, keys: Sequence[str], percents: Sequence[float], names: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
     """Picks the knots around each percent with conditional max_by / min_by
-    and interpolates between them."""
+    and interpolates between them; ``carry`` columns are summed per group."""
     tw = F.col("_tw").cast("double")
     cs = F.col("_cs").cast("double")
     w = F.col("_w").cast("double")
     first_knot = cs + w
-    aggs = [F.max("_tw").alias("_tw"), F.max("_bad").alias("_bad")]
+    aggs = [F.max("_tw").alias("_tw"), F.max("_bad").alias("_bad"), *[F.sum(c).alias(c) for c in carry]]
     for i, p in enumerate(percents):
         target = F.lit(float(p)) * tw
         below = (F.lit(100.0) * first_knot) <= target
@@ -253,7 +255,7 @@ def _interpolate(runs: DataFrame, keys: Sequence[str], percents: Sequence[float]
             .otherwise(interp)
         )
         outs.append(val.alias(name))
-    return agg.select(*keys, *outs)
+    return agg.select(*keys, *outs, *carry)
 
 
 def weighted_percentiles(
@@ -263,11 +265,14 @@ def weighted_percentiles(
     weight: str,
     percents: Sequence[float],
     names: Sequence[str] | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Exact weighted percentiles of ``value`` by ``weight`` per group of
-    ``keys``: one row per group, one column per percent."""
+    ``keys``: one row per group, one column per percent.  Each ``carry``
+    column comes out summed per group (NULLs ignored), which spares a
+    separate aggregation pass over the same rows."""
     names = list(names or [f"p{p:g}" for p in percents])
-    return _interpolate(_exact_runs(df, keys, value, weight), keys, percents, names)
+    return _interpolate(_exact_runs(df, keys, value, weight, carry), keys, percents, names, carry)
 
 
 def approx_weighted_percentiles(

@@ -239,36 +239,42 @@ def _expand_levels(rows: DataFrame) -> DataFrame:
     ).select("day", "_l.*", "qci", "num", "den", "rate", "weight", "_vendor")
 
 
-def _label_groups(values: DataFrame, expanded: DataFrame) -> DataFrame:
-    """Attach the vendor label (modal vendor for levels 1 and 2, ties to the
-    smallest) and drop hidden groups."""
-    modes = expanded.where(F.col("_level") <= 2).groupBy("day", "_level", "market", "submarket").agg(
-        F.mode("_vendor", deterministic=True).alias("_mode")
+def _modal_vendors(metrics: DataFrame) -> DataFrame:
+    """Most frequent non-NULL vendor (ties to the smallest) of each
+    submarket-level and market-level group, from the cell rows (every cell
+    row stands for the same five class rows, so the mode is the same)."""
+    m = metrics.where(F.col("market").isNotNull())
+    sub = m.where(F.col("submarket").isNotNull()).groupBy("day", "market", "submarket").agg(F.mode("vendor", deterministic=True).alias("_mode"))
+    mkt = m.groupBy("day", "market").agg(F.mode("vendor", deterministic=True).alias("_mode"))
+    return sub.select("day", F.lit(1).alias("_level"), "market", "submarket", "_mode").unionByName(
+        mkt.select("day", F.lit(2).alias("_level"), "market", F.lit(ALL).alias("submarket"), "_mode")
     )
-    labelled = values.join(modes, ["day", "_level", "market", "submarket"], "left")
+
+
+def _label_groups(values: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Attach the vendor label (modal vendor for levels 1 and 2) and drop
+    hidden groups."""
+    labelled = values.join(_modal_vendors(metrics), ["day", "_level", "market", "submarket"], "left")
     vendor = F.when(F.col("_level") <= 2, F.col("_mode")).otherwise(F.col("_vkey"))
     return labelled.withColumn("vendor", vendor).where(
         ~F.col("submarket").contains(HIDDEN_SUBMARKET) & ~F.col("market").contains(HIDDEN_MARKET)
     )
 
 
-def _percentile_frame(expanded: DataFrame, approx: bool) -> DataFrame:
-    fn = approx_weighted_percentiles if approx else weighted_percentiles
-    return fn(expanded, LEVEL_KEYS, "rate", "weight", REPORT_PERCENTS, PERCENTILE_KPIS)
-
-
 def kpi_report(metrics: DataFrame) -> DataFrame:
     """The long KPI report from daily cell metrics: per day, group and class,
     TRAFFIC (sum of num, NULLs as 0), mean throughput (sum num / sum den,
     NULL if 0) and the 5th, 10th, 15th and 20th weighted percentiles of rate
-    by weight."""
+    by weight.
+
+    The expanded rows feed a single pipeline: the sums ride along the
+    percentile aggregation instead of a second pass."""
     expanded = _expand_levels(class_rows(metrics))
-    sums = expanded.groupBy(*LEVEL_KEYS).agg(
-        F.coalesce(F.sum("num"), F.lit(0.0)).alias("TRAFFIC"),
-        (F.coalesce(F.sum("num"), F.lit(0.0)) / F.when(F.coalesce(F.sum("den"), F.lit(0.0)) != 0, F.sum("den"))).alias("DL Throughput Mean"),
-    )
-    wide = sums.join(_percentile_frame(expanded, approx=False), LEVEL_KEYS)
-    labelled = _label_groups(wide, expanded)
+    wide = weighted_percentiles(expanded, LEVEL_KEYS, "rate", "weight", REPORT_PERCENTS, PERCENTILE_KPIS, carry=["num", "den"])
+    num = F.coalesce(F.col("num"), F.lit(0.0))
+    den = F.coalesce(F.col("den"), F.lit(0.0))
+    wide = wide.withColumn("TRAFFIC", num).withColumn("DL Throughput Mean", num / F.when(den != 0, den))
+    labelled = _label_groups(wide, metrics)
     return melt(labelled, ["day", "market", "submarket", "vendor", "qci"], KPI_NAMES, "kpi", "value")
 
 
@@ -276,24 +282,32 @@ def kpi_percentiles_approx(metrics: DataFrame) -> DataFrame:
     """The report's four percentile KPIs from the approximate operator: one
     hash aggregation of the expanded rows instead of a sort per group."""
     expanded = _expand_levels(class_rows(metrics))
-    labelled = _label_groups(_percentile_frame(expanded, approx=True), expanded)
+    values = approx_weighted_percentiles(expanded, LEVEL_KEYS, "rate", "weight", REPORT_PERCENTS, PERCENTILE_KPIS)
+    labelled = _label_groups(values, metrics)
     return melt(labelled, ["day", "market", "submarket", "vendor", "qci"], PERCENTILE_KPIS, "kpi", "value")
 
 
 def check_report_input(metrics: DataFrame, vendors: int = 2, null_is_vendor: bool = False) -> None:
     """Fail before reducing if the metrics are empty or do not hold exactly
-    the expected number of vendors.
+    the expected number of vendors; both from one aggregation pass.
 
     By default a row with a NULL vendor is not counted as one more vendor:
     such rows still reach the submarket, market and national levels, and only
     a missing vendor feed should stop the report.  ``null_is_vendor`` counts
     NULL as a value, like the stand-alone vendor count check."""
-    quality.raise_failures(quality.has_rows_report({"cell_metrics": metrics}), "row count check", ["table_name"])
-    source = metrics if null_is_vendor else metrics.where(F.col("vendor").isNotNull())
-    report = quality.distinct_count_report(source, "vendor", vendors)
-    failed = [r for r in report.collect() if not r["passed"]]
-    if failed:
-        raise quality.DataQualityError(f"vendor count check failed: {failed[0][0]} distinct vendors, expected {vendors}")
+    row = metrics.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("vendor").alias("vendors"),
+        F.max(F.col("vendor").isNull()).alias("has_null"),
+    ).first()
+    found = row["vendors"] + (1 if null_is_vendor and row["has_null"] else 0)
+    failures = []
+    if row["rows"] == 0:
+        failures.append("cell metrics are empty")
+    if found != vendors:
+        failures.append(f"{found} distinct vendors, expected {vendors}")
+    if failures:
+        raise quality.DataQualityError("report input check failed: " + "; ".join(failures))
 
 
 def cell_percentiles(metrics: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tessera.plans import throughput as tp
 from tessera.session import prepare, run_dir
-from tessera.sources.sinks import write_csv, write_partitioned
+from tessera.sources.sinks import replace_table, write_csv, write_partitioned
 from tessera.tables import read_table
 
 # Defaults of the scheduled runs: one week of counters, directory snapshots
@@ -91,16 +91,20 @@ def kpi_report_job(spark: SparkSession, folder: str, out_dir: str | None = None)
     report CSV (values with three decimals, no index column)."""
     metrics = _extract(spark, folder)
     tp.check_report_input(metrics)
-    report = tp.kpi_report(metrics)
-    path = f"{out_dir or run_dir(spark, 'kpi_report')}/kpi_report.csv"
-    write_csv(tp.report_csv_rows(report), path)
+    root = out_dir or run_dir(spark, "kpi_report")
+    report = replace_table(tp.kpi_report(metrics), f"{root}/kpi_report")
+    write_csv(tp.report_csv_rows(report), f"{root}/kpi_report.csv")
     return report
 
 
 def kpi_report_from_feeds_job(spark: SparkSession, folder: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END, since: dt.date = DIRECTORY_SINCE) -> DataFrame:
-    """Raw counters of both vendors -> stacked metrics -> checked -> report."""
+    """Raw counters of both vendors -> stacked metrics -> checked -> report.
+
+    The stacked metrics are stored once in the run folder, so the check and
+    the report read them instead of joining the feeds twice."""
     directory, a, b = _feeds(spark, folder)
-    metrics = tp.extract_from_feeds(directory, a, b, start, end, since)
+    root = run_dir(spark, "kpi_feeds")
+    metrics = replace_table(tp.extract_from_feeds(directory, a, b, start, end, since), f"{root}/cell_metrics")
     tp.check_report_input(metrics)
     return tp.kpi_report(metrics)
 

@@ -51,13 +51,25 @@ def replace_table(df: DataFrame, path: str, reads_itself: bool = False) -> DataF
     return spark.read.parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, cols: Sequence[str], mode: str = "overwrite", dynamic: bool = False) -> None:
-    """Write partitioned by ``cols``, one writer per partition value.
-
-    With ``dynamic`` an overwrite replaces only the partitions present in
-    ``df`` and leaves the others untouched, which makes period loads safe to
-    rerun."""
-    writer = df.repartition(*cols).write.mode(mode).partitionBy(*cols)
+def write_partitioned(
+    df: DataFrame,
+    path: str,
+    cols: Sequence[str],
+    mode: str = "overwrite",
+    dynamic: bool = False,
+    spread: int = 8,
+) -> None:
+    """Write partitioned by ``cols``.
+
+    Rows are shuffled by the partition columns plus a hash of the whole row
+    modulo ``spread``, so one partition value is written by up to ``spread``
+    tasks (a busy month is not one task) while a task still writes few
+    folders.  The hash is of the row itself, so a retried task gets the same
+    rows.  With ``dynamic`` an overwrite replaces only the partitions present
+    in ``df`` and leaves the others untouched, which makes period loads safe
+    to rerun."""
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
+    writer = df.repartition(*[F.col(c) for c in cols], salt).write.mode(mode).partitionBy(*cols)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
