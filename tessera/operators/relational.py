@@ -70,3 +70,11 @@ def group_facts(df: DataFrame, fact: str, group: str) -> DataFrame:
 def count_per_key(df: DataFrame, key: str, name: str) -> DataFrame:
     """COUNT(key) per key: a NULL key forms its own row with count 0."""
     return df.groupBy(key).agg(F.count(key).alias(name))
+
+
+def sql_over_views(spark, views: Mapping[str, DataFrame], query: str, args: Mapping[str, object] | None = None) -> DataFrame:
+    """Name DataFrames as temporary views and query them with SQL; named
+    parameters (``:name``) are bound, not pasted into the text."""
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(query, args=dict(args or {}))

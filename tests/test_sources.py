@@ -103,3 +103,26 @@ def test_stage_events_quarantine(spark, scratch):
     bad = quarantine.collect()
     assert len(bad) == 5
     assert all(r.file.endswith("2018-11-01-events.json") for r in bad)
+
+
+def test_report_csv_reads_back(spark, scratch):
+    from tessera.plans import throughput as tp
+    from tessera.sources.jdbc import read_report_csv, render_day_window
+    from tessera.sources.sinks import write_csv
+
+    report = spark.createDataFrame(
+        [(dt.date(2026, 2, 1), "M", "S", "A", "QCI 6", "TRAFFIC", 12.34567), (dt.date(2026, 12, 11), "M", "ALL", None, "QCI 7", "DL Throughput Mean", None)],
+        "day date, market string, submarket string, vendor string, qci string, kpi string, value double",
+    )
+    write_csv(tp.report_csv_rows(report), f"{scratch}/report.csv")
+    rows = sorted(map(tuple, read_report_csv(spark, f"{scratch}/report.csv").collect()), key=str)
+    assert rows == [(dt.date(2026, 12, 11), "M", "ALL", None, "QCI 7", "DL Throughput Mean", None), (dt.date(2026, 2, 1), "M", "S", "A", "QCI 6", "TRAFFIC", 12.346)]
+    assert render_day_window("t >= '{start}' AND t < '{end}'", dt.date(2026, 3, 5)) == "t >= '2026-03-03' AND t < '2026-03-04'"
+
+
+def test_sql_over_views(spark):
+    from tessera.operators.relational import sql_over_views
+
+    df = spark.createDataFrame([("NextSong", 1), ("Home", 2)], "page string, n int")
+    out = sql_over_views(spark, {"log_data": df}, "SELECT sum(n) AS n FROM log_data WHERE page = :page", {"page": "NextSong"})
+    assert out.first().n == 1
