@@ -37,6 +37,15 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
     return df.groupBy(*keys).agg(F.max_by(F.struct(*cols), ordering).alias("_row")).select(*keys, "_row.*")
 
 
+def upsert_latest(stored: DataFrame | None, incoming: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The table after inserting rows by key where the latest row by
+    ``order`` wins whole (a key-value store's last-write-wins insert).
+    Replaying the same rows changes nothing."""
+    rows = incoming if stored is None else stored.unionByName(incoming)
+    cols = [c for c in rows.columns if c not in keys]
+    return latest_per_key(rows, keys, list(order), cols)
+
+
 def sequence_ids(
     df: DataFrame,
     order: Sequence[str],

@@ -33,6 +33,29 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return stored
 
 
+def reset_tables(spark: SparkSession, root: str, schemas: dict[str, T.StructType]) -> dict[str, DataFrame]:
+    """Drop and create a set of typed, empty tables below ``root``, from one
+    list, so the same call can be repeated safely."""
+    out = {}
+    for name, schema in schemas.items():
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{root}/{name}")
+        out[name] = spark.read.schema(schema).parquet(f"{root}/{name}")
+    return out
+
+
+def load_by_position(spark: SparkSession, rows: DataFrame, path: str, overwrite: bool = False) -> DataFrame:
+    """Load a query's rows into an existing table by column position (the
+    rows' names do not matter), appending or truncating first."""
+    target = spark.read.parquet(path)
+    if len(rows.columns) != len(target.columns):
+        raise ValueError(f"{len(rows.columns)} columns for a table of {len(target.columns)}")
+    aligned = rows.select(*[F.col(f"`{src}`").cast(dst.dataType).alias(dst.name) for src, dst in zip(rows.columns, target.schema.fields)])
+    if overwrite:
+        aligned = aligned.checkpoint(eager=True)
+    aligned.write.mode("overwrite" if overwrite else "append").parquet(path)
+    return spark.read.parquet(path)
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Overwrite (or append to) an unpartitioned table."""
     df.write.mode(mode).parquet(path)

@@ -42,11 +42,17 @@ def merge_batch(spark: SparkSession, events: DataFrame, plays_path: str, counts_
     counts of the days it touched."""
     fresh = batch_plays(events).persist()
     try:
+        # The days a batch touches are few; joining on them prunes the stored
+        # plays to those day partitions (dynamic partition pruning).
+        touched = F.broadcast(fresh.select("day").distinct())
         stored = read_stored(spark, plays_path)
-        new = fresh if stored is None else fresh.join(stored.select("day", *PLAY_ID), ["day", *PLAY_ID], "left_anti")
+        if stored is None:
+            new = fresh
+        else:
+            seen = stored.join(touched, "day", "left_semi").select("day", *PLAY_ID)
+            new = fresh.join(seen, ["day", *PLAY_ID], "left_anti")
         new.write.mode("append").partitionBy("day").parquet(plays_path)
-        touched = fresh.select("day").distinct()
-        plays = spark.read.parquet(plays_path).join(F.broadcast(touched), "day", "left_semi")
+        plays = spark.read.parquet(plays_path).join(touched, "day", "left_semi")
         counts = plays.groupBy("day", "song", "artist").agg(F.count(F.lit(1)).alias("plays"))
         counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(counts_path)
     finally:

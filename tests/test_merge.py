@@ -112,3 +112,31 @@ def test_level_changes_across_days(spark):
     rows = music.level_changes(log).collect()
     assert [(r.user_id, r.from_level, r.to_level) for r in rows] == [(7, "free", "paid")]
     assert rows[0].changed_at == dt.datetime.fromtimestamp((BASE + DAY) / 1000, dt.timezone.utc).replace(tzinfo=None)
+
+
+def test_upsert_latest_last_write_wins(spark):
+    from tessera.operators.merge import upsert_latest
+
+    schema = "k string, v string, t long"
+    stored = spark.createDataFrame([("a", "old", 1), ("b", "keep", 5)], schema)
+    incoming = spark.createDataFrame([("a", "new", 2), ("a", "older", 0), ("c", "c1", 3)], schema)
+    once = upsert_latest(stored, incoming, ["k"], ["t"])
+    twice = upsert_latest(once, incoming, ["k"], ["t"])
+    expect = [("a", "new", 2), ("b", "keep", 5), ("c", "c1", 3)]
+    assert sorted(map(tuple, once.collect())) == expect
+    assert sorted(map(tuple, twice.select("k", "v", "t").collect())) == expect
+
+
+def test_reset_and_load_by_position(spark, scratch):
+    from pyspark.sql import types as T
+
+    from tessera.sources.sinks import load_by_position, reset_tables
+
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
+    reset_tables(spark, scratch, {"dim": schema})
+    rows = spark.createDataFrame([(1, "x"), (2, "y")], "a int, b string")
+    assert load_by_position(spark, rows, f"{scratch}/dim").count() == 2
+    assert load_by_position(spark, rows, f"{scratch}/dim").count() == 4
+    final = load_by_position(spark, rows, f"{scratch}/dim", overwrite=True)
+    assert sorted(map(tuple, final.collect())) == [(1, "x"), (2, "y")]
+    assert reset_tables(spark, scratch, {"dim": schema})["dim"].count() == 0

@@ -126,3 +126,14 @@ def test_sql_over_views(spark):
     df = spark.createDataFrame([("NextSong", 1), ("Home", 2)], "page string, n int")
     out = sql_over_views(spark, {"log_data": df}, "SELECT sum(n) AS n FROM log_data WHERE page = :page", {"page": "NextSong"})
     assert out.first().n == 1
+
+
+def test_stage_json_paths(spark, scratch):
+    from tessera.sources.staging import stage_json_paths
+
+    os.makedirs(f"{scratch}/j")
+    with open(f"{scratch}/j/a.json", "w") as f:
+        f.write('{"userId": "26", "ts": 1541106106796, "song": "x"}\n{"userId": "", "ts": "bad"}\n')
+    cols = [("user_id", "$.userId", "int"), ("start_time", "$.ts", "timestamp_ntz"), ("song", "$.song", "string")]
+    rows = sorted((tuple(r) for r in stage_json_paths(spark, f"{scratch}/j", cols, ("start_time",)).collect()), key=str)
+    assert rows == [(26, dt.datetime(2018, 11, 1, 21, 1, 46, 796000), "x"), (None, None, None)]
