@@ -43,23 +43,29 @@ from pyspark.sql import functions as F
 EXACT_BIN_WIDTH = 1e-4
 APPROX_BIN_WIDTH = 1e-3
 
+_NEG_INF_BIN = -(10**12)
 _NEG_BASE = 0
 _ZERO_BIN = 10**12
 _POS_BASE = 2 * 10**12
+_POS_INF_BIN = 2 * 10**12 + 10**11
+_NAN_BIN = 2 * 10**12 + 2 * 10**11
 _NULL_BIN = 3 * 10**12
 
 
 def value_bin(v: Column, rel_width: float = EXACT_BIN_WIDTH) -> Column:
-    """A LONG bin number that never decreases as the value grows.
-
-    Negative values come first, then zero, then positive values, then NULL.
-    A bin spans a factor of ``1 + rel_width`` in magnitude.
-    """
+    """A LONG bin number that never decreases as the value grows, in Spark's
+    sort order: -infinity, negative values, zero, positive values, +infinity,
+    NaN, then NULL.  A finite bin spans a factor of ``1 + rel_width`` in
+    magnitude (about 14 million bins cover every double of one sign)."""
     step = math.log1p(rel_width)
     pos = F.floor(F.log(v) / F.lit(step))
     neg = F.floor(F.log(-v) / F.lit(step))
+    inf = float("inf")
     return (
         F.when(v.isNull(), F.lit(_NULL_BIN))
+        .when(F.isnan(v), F.lit(_NAN_BIN))
+        .when(v == F.lit(inf), F.lit(_POS_INF_BIN))
+        .when(v == F.lit(-inf), F.lit(_NEG_INF_BIN))
         .when(v > 0, F.lit(_POS_BASE) + pos)
         .when(v == 0, F.lit(_ZERO_BIN))
         .otherwise(F.lit(_NEG_BASE) - neg)

@@ -83,7 +83,10 @@ def check_vendor_count_job(spark: SparkSession, folder: str, expected: int = 2)
     from tessera.operators import quality
 
     report = quality.distinct_count_report(_t(spark, folder, "cell_extract"), "vendor", expected)
-    return quality.raise_failures(report, "vendor count check", ["distinct_vendors"])
+    row = report.first()
+    if not row["passed"]:
+        raise quality.DataQualityError(f"vendor count check failed: {row['distinct_vendors']} distinct vendors, expected {expected}")
+    return report
 
 
 def kpi_report_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

@@ -22,7 +22,7 @@ VECTORS = [
 ]
 
 
-def reference_weighted(rows, p):
+def brute_force_weighted(rows, p):
     """Brute force: every row a knot, in (value nulls last, weight) order."""
     if any(w is None for _, w in rows):
         return None
@@ -87,7 +87,7 @@ def test_matches_brute_force(spark):
     assert len(out) == len(groups)
     for r in out:
         for p in PERCENTS:
-            exp = reference_weighted(groups[r["g"]], p)
+            exp = brute_force_weighted(groups[r["g"]], p)
             got = r[f"p{p}"]
             if exp is None:
                 assert got is None, (r["g"], p)
@@ -106,13 +106,13 @@ def test_approx_within_bounds(spark):
     out = approx_weighted_percentiles(_frame(spark, groups), ["g"], "v", "w", [5, 10, 15, 20]).collect()
     for r in out:
         for p in [5, 10, 15, 20]:
-            exact = reference_weighted(groups[r["g"]], p)
+            exact = brute_force_weighted(groups[r["g"]], p)
             got = r[f"p{p}"]
             if exact is None:
                 assert got is None
                 continue
-            lo = reference_weighted(groups[r["g"]], p - 1)
-            hi = reference_weighted(groups[r["g"]], p + 1)
+            lo = brute_force_weighted(groups[r["g"]], p - 1)
+            hi = brute_force_weighted(groups[r["g"]], p + 1)
             inside = lo is not None and hi is not None and min(lo, hi) - 1e-9 <= got <= max(lo, hi) + 1e-9
             close = abs(got - exact) <= 0.01 * abs(exact) + 1e-12
             assert inside or close, (r["g"], p, got, exact)
@@ -147,3 +147,11 @@ def test_cumulative_share(spark):
     assert out["c1"] == pytest.approx(1000 / 12)
     assert out["c4"] == pytest.approx(100.0)
     assert out["c5"] is None
+
+
+def test_non_finite_values_sort_like_spark(spark):
+    inf = float("inf")
+    df = spark.createDataFrame([("a", -inf, 2), ("a", 1.0, 1), ("a", inf, 1), ("b", 1e-320, 1), ("b", -0.0, 1)], "g string, v double, w long")
+    out = {r.g: r for r in weighted_percentiles(df, ["g"], "v", "w", [5, 100]).collect()}
+    assert out["a"].p5 == -inf and out["a"].p100 == inf
+    assert out["b"].p5 == 0.0 and out["b"].p100 == 1e-320
