@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from tessera.session import work_root
 from tessera.sources.files import CSV_TEXT_OPTIONS
 
 
@@ -51,6 +52,7 @@ def load_by_position(spark: SparkSession, rows: DataFrame, path: str, overwrite:
         raise ValueError(f"{len(rows.columns)} columns for a table of {len(target.columns)}")
     aligned = rows.select(*[F.col(f"`{src}`").cast(dst.dataType).alias(dst.name) for src, dst in zip(rows.columns, target.schema.fields)])
     if overwrite:
+        work_root(spark)
         aligned = aligned.checkpoint(eager=True)
     aligned.write.mode("overwrite" if overwrite else "append").parquet(path)
     return spark.read.parquet(path)
@@ -69,6 +71,7 @@ def replace_table(df: DataFrame, path: str, reads_itself: bool = False) -> DataF
     folder, so the overwrite never reads the files it is deleting."""
     spark = df.sparkSession
     if reads_itself:
+        work_root(spark)
         df = df.checkpoint(eager=True)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -140,3 +140,12 @@ def test_reset_and_load_by_position(spark, scratch):
     final = load_by_position(spark, rows, f"{scratch}/dim", overwrite=True)
     assert sorted(map(tuple, final.collect())) == [(1, "x"), (2, "y")]
     assert reset_tables(spark, scratch, {"dim": schema})["dim"].count() == 0
+
+
+def test_query_tables_rerun_unchanged(spark, small, scratch):
+    first = {r.table_name: r.row_count for r in music_jobs.query_tables_load_job(spark, small, out_dir=scratch).collect()}
+    tables = {t: sorted(map(tuple, spark.read.parquet(f"{scratch}/{t}").collect()), key=str) for t in first}
+    again = {r.table_name: r.row_count for r in music_jobs.query_tables_load_job(spark, small, out_dir=scratch).collect()}
+    assert first == again
+    for t, rows in tables.items():
+        assert sorted(map(tuple, spark.read.parquet(f"{scratch}/{t}").collect()), key=str) == rows
