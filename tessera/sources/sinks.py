@@ -111,8 +111,11 @@ def write_csv_quoted(df: DataFrame, path: str, single_file: bool = True) -> None
     """UTF-8 CSV with one header line, every field double-quoted, inner quotes
     doubled and no trimming of edge spaces.
 
-    ``single_file`` merges the output into one file (one writer task)."""
-    out = df.coalesce(1) if single_file else df
+    ``single_file`` merges the output into one file: the rows are shuffled
+    into one partition, so only the final write is a single task while the
+    work before it stays parallel (``coalesce(1)`` would pull that work into
+    the one task too)."""
+    out = df.repartition(1) if single_file else df
     (
         out.write.mode("overwrite")
         .options(**CSV_TEXT_OPTIONS)
@@ -125,7 +128,7 @@ def write_csv_quoted(df: DataFrame, path: str, single_file: bool = True) -> None
 def write_csv(df: DataFrame, path: str, single_file: bool = True, compression: str | None = None, partition_by: Sequence[str] = ()) -> None:
     """Plain CSV with a header; optionally compressed and one folder per value
     of ``partition_by``."""
-    out = df.coalesce(1) if single_file else (df.repartition(*partition_by) if partition_by else df)
+    out = df.repartition(1) if single_file else (df.repartition(*partition_by) if partition_by else df)
     writer = out.write.mode("overwrite").options(**CSV_TEXT_OPTIONS).option("header", True)
     if compression:
         writer = writer.option("compression", compression)

@@ -5,7 +5,24 @@ import re
 
 import pytest
 
-from tessera.plans import bikeshare, music_jobs, throughput_jobs
+from tessera.plans import bikeshare, music, music_jobs, throughput_jobs
+from tessera.plans import throughput as tp
+
+
+def _report(spark, folder):
+    return tp.kpi_report(throughput_jobs._extract(spark, folder))
+
+
+def _keyed_facts(spark, folder):
+    return music.songplays_keyed(music_jobs.load_catalog(spark, folder), music_jobs.load_log(spark, folder))
+
+
+def _checked_facts(spark, folder):
+    return music.songplays_checked(music_jobs.load_catalog(spark, folder), music_jobs.load_log(spark, folder))
+
+
+def _warehouse_facts(spark, folder):
+    return music.songplays_warehouse(music_jobs.load_catalog(spark, folder), music_jobs.stage_log_typed(music_jobs.load_log(spark, folder)))
 
 PURE_JOBS = {
     "plays_per_song": music_jobs.plays_per_song_job,
@@ -20,6 +37,12 @@ PURE_JOBS = {
     "weighted_percentiles": throughput_jobs.weighted_percentiles_job,
     "cumulative_share": throughput_jobs.cumulative_share_job,
     "kpi_percentiles_approx": throughput_jobs.kpi_percentiles_approx_job,
+    "kpi_report": _report,
+    "songplays_keyed": _keyed_facts,
+    "songplays_checked": _checked_facts,
+    "songplays_warehouse": _warehouse_facts,
+    "users_latest_level": lambda spark, folder: music.users_latest_level(music_jobs.load_log(spark, folder)),
+    "session_playlist_lookup": music_jobs.session_playlist_lookup_job,
 }
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "FlatMapGroupsInPandas", "MapInPandas")
