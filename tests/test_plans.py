@@ -99,3 +99,8 @@ def test_percentile_window_not_over_whole_group(spark, small):
     for a in row_level:
         spec = a.split("windowspecdefinition(")[1].split(" ASC")[0]
         assert "_bin" in spec, a
+
+
+def test_top_k_cut_before_shuffle(spark, small):
+    plan = _plan(music_jobs.top_songs_per_day_job(spark, small))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
