@@ -137,3 +137,13 @@ def test_stage_json_paths(spark, scratch):
     cols = [("user_id", "$.userId", "int"), ("start_time", "$.ts", "timestamp_ntz"), ("song", "$.song", "string")]
     rows = sorted((tuple(r) for r in stage_json_paths(spark, f"{scratch}/j", cols, ("start_time",)).collect()), key=str)
     assert rows == [(26, dt.datetime(2018, 11, 1, 21, 1, 46, 796000), "x"), (None, None, None)]
+
+
+def test_staging_matches_keys_by_exact_name(spark, scratch):
+    os.makedirs(f"{scratch}/c")
+    with open(f"{scratch}/c/a.json", "w") as f:
+        f.write('{"ts": 1, "userId": "5", "Page": "Home", "page": "NextSong", "SONG": "x"}\n')
+    staged, quarantine = stage_json(spark, f"{scratch}/c", LOG_SCHEMA, event_log_casts(), required=("ts",))
+    r = staged.first()
+    assert (r.page, r.song, r.userId) == ("NextSong", None, 5)
+    assert quarantine.count() == 0
