@@ -275,24 +275,33 @@ def star_checked_load_job(spark: SparkSession, folder: str, out_dir: str | None
     return star_checked_load(spark, catalog, log, out_dir or run_dir(spark, "star_checked"))
 
 
-def star_lake_load(spark: SparkSession, song_root: str, log_root: str, out_root: str) -> DataFrame:
+def star_lake_load(spark: SparkSession, song_root: str, log_root: str, out_root: str, all_events: bool = False, fact_key: bool = False) -> DataFrame:
     """Lake star from JSON: five Parquet tables, plays matched to songs by
     artist name only; songs, time and plays partitioned.  Each output is
-    overwritten on rerun."""
+    overwritten on rerun.
+
+    The JSON is parsed once: catalog and log are staged as Parquet and every
+    output reads the staged columns.  ``all_events`` takes the users and
+    time tables from all events instead of plays only; ``fact_key`` adds a
+    unique (not repeatable) ``songplay_id`` to the plays."""
     from tessera.sources.files import read_json_tree
     from tessera.sources.sinks import write_partitioned
 
     prepare(spark)
-    catalog = read_json_tree(spark, song_root, SONG_SCHEMA)
-    log = read_json_tree(spark, log_root, LOG_SCHEMA)
+    catalog = replace_table(read_json_tree(spark, song_root, SONG_SCHEMA), f"{out_root}/_staging/songs")
+    log = replace_table(read_json_tree(spark, log_root, LOG_SCHEMA), f"{out_root}/_staging/events")
     write_partitioned(catalog.select("song_id", "title", "artist_id", "year", "duration"), f"{out_root}/songs", ["year", "artist_id"])
     music.dim_artists(catalog).write.mode("overwrite").parquet(f"{out_root}/artists")
-    p = music.plays(log)
-    p.select(
+    events = log if all_events else music.plays(log)
+    events.select(
         F.col("userId").alias("user_id"), F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"), "gender", "level"
     ).distinct().write.mode("overwrite").parquet(f"{out_root}/users")
-    write_partitioned(music.dim_time(log, "sunday1"), f"{out_root}/time", ["year", "month"])
-    write_partitioned(music.songplays_by_artist(catalog, log), f"{out_root}/songplays", ["year", "month"])
+    times = music.time_parts(events.select(epoch_millis("ts").alias("start_time")).distinct(), "sunday1")
+    write_partitioned(times, f"{out_root}/time", ["year", "month"])
+    facts = music.songplays_by_artist(catalog, log)
+    if fact_key:
+        facts = facts.withColumn("songplay_id", F.monotonically_increasing_id())
+    write_partitioned(facts, f"{out_root}/songplays", ["year", "month"])
     stored = spark.read.parquet(f"{out_root}/songplays")
     return stored.select(
         F.col("year").cast("int").alias("year"),

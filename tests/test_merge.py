@@ -149,3 +149,21 @@ def test_query_tables_rerun_unchanged(spark, small, scratch):
     assert first == again
     for t, rows in tables.items():
         assert sorted(map(tuple, spark.read.parquet(f"{scratch}/{t}").collect()), key=str) == rows
+
+
+def test_lake_variant_options(spark, small, scratch):
+    import os
+
+    songs = spark.read.parquet(f"{small}/song_files.parquet")
+    log = spark.read.parquet(f"{small}/listen_log.parquet")
+    songs.write.mode("overwrite").option("ignoreNullFields", False).json(f"{scratch}/songs_json")
+    log.write.mode("overwrite").option("ignoreNullFields", False).json(f"{scratch}/log_json")
+    plain = music_jobs.star_lake_load(spark, f"{scratch}/songs_json", f"{scratch}/log_json", f"{scratch}/a")
+    keyed = music_jobs.star_lake_load(spark, f"{scratch}/songs_json", f"{scratch}/log_json", f"{scratch}/b", all_events=True, fact_key=True)
+    assert plain.count() == keyed.count()
+    ids = spark.read.parquet(f"{scratch}/b/songplays").select("songplay_id")
+    assert ids.distinct().count() == ids.count()
+    times_a = spark.read.parquet(f"{scratch}/a/time").count()
+    times_b = spark.read.parquet(f"{scratch}/b/time").count()
+    assert times_b > times_a == log.where("page = 'NextSong'").select("ts").distinct().count()
+    assert os.path.isdir(f"{scratch}/a/songs")
