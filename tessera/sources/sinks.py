@@ -107,6 +107,22 @@ def write_clustered(df: DataFrame, path: str, partition_key: Sequence[str], clus
     df.repartition(*partition_key).sortWithinPartitions(*partition_key, *clustering).write.mode(mode).parquet(path)
 
 
+def write_bucketed(df: DataFrame, table: str, path: str, keys: Sequence[str], clustering: Sequence[str], buckets: int) -> DataFrame:
+    """Save a query table as a bucketed catalog table at ``path``: rows are
+    hashed into ``buckets`` files by key and sorted by the clustering
+    columns, so joins and aggregations on the key skip their shuffle and a
+    lookup of one key can prune to one bucket (with
+    ``spark.sql.sources.bucketing.autoBucketedScan.enabled`` off)."""
+    (
+        df.write.mode("overwrite")
+        .bucketBy(buckets, *keys)
+        .sortBy(*keys, *clustering)
+        .option("path", path)
+        .saveAsTable(table)
+    )
+    return df.sparkSession.table(table)
+
+
 def write_csv_quoted(df: DataFrame, path: str, single_file: bool = True) -> None:
     """UTF-8 CSV with one header line, every field double-quoted, inner quotes
     doubled and no trimming of edge spaces.

@@ -147,3 +147,14 @@ def test_staging_matches_keys_by_exact_name(spark, scratch):
     r = staged.first()
     assert (r.page, r.song, r.userId) == ("NextSong", None, 5)
     assert quarantine.count() == 0
+
+
+def test_bucketed_table_joins_without_shuffle(spark, scratch):
+    from tessera.sources.sinks import write_bucketed
+
+    df = spark.range(1000).select((F.col("id") % 37).alias("session_id"), F.col("id").alias("item"))
+    t = write_bucketed(df, "tessera_test_session_items", f"{scratch}/bucketed", ["session_id"], ["item"], 4)
+    assert t.count() == 1000
+    plan = t.groupBy("session_id").count()._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan
+    assert len([f for f in os.listdir(f"{scratch}/bucketed") if f.endswith(".parquet")]) <= 4 * spark.sparkContext.defaultParallelism
