@@ -2,7 +2,6 @@
 exact ones on real tables."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.operators.percentiles import weighted_percentiles
 from tessera.plans import throughput as tp
