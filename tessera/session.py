@@ -25,14 +25,10 @@ def work_root(spark: SparkSession) -> str:
 
     Derived tables, stream checkpoints and lineage cuts live below it, so that
     any executor can read them after a task or executor is lost.  A session
-    with no such folder (a local test session) gets a fresh one.
-    """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    with no such folder (a local test session) gets a fresh local one."""
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="tessera-")
-        spark.conf.set(CHECKPOINT_CONF, root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
