@@ -181,13 +181,31 @@ def query_tables_load_job(spark: SparkSession, folder: str, out_dir: str | None
 # ---------------------------------------------------------------- star schemas
 
 
+def insert_new_by_day(spark: SparkSession, path: str, incoming: DataFrame, keys: list[str], time_col: str) -> None:
+    """Append incoming rows whose key the table lacks, to a table partitioned
+    by the UTC day of ``time_col`` (partition column ``start_date``).
+
+    A key always falls on the same day, so only the stored partitions of the
+    days the batch touches are read for the anti-join (the small set of days
+    is broadcast, which lets Spark prune the other partitions); the cost of a
+    batch does not grow with the history already stored."""
+    rows = incoming.withColumn("start_date", F.to_date(time_col))
+    stored = read_stored(spark, path)
+    if stored is not None:
+        touched = F.broadcast(rows.select("start_date").distinct())
+        stored = stored.join(touched, "start_date", "left_semi")
+    insert_ignore(stored, rows, keys).write.mode("append").partitionBy("start_date").parquet(path)
+
+
 def star_keyed_load(spark: SparkSession, catalog: DataFrame, log: DataFrame, root: str) -> DataFrame:
     """Keyed star: songplays keyed by play, upserted users, insert-once songs,
-    artists and times.  Reruns and batches in any order add nothing twice."""
-    fact = music.songplays_keyed(catalog, log)
+    artists and times.  Reruns and batches in any order add nothing twice.
+
+    Facts and times are partitioned by day, so a batch only reads the stored
+    days it touches."""
     fact_path = f"{root}/songplays"
-    stored = read_stored(spark, fact_path)
-    insert_ignore(stored, fact, ["songplay_id"]).write.mode("append").parquet(fact_path)
+    insert_new_by_day(spark, fact_path, music.songplays_keyed(catalog, log), ["songplay_id"], "start_time")
+    insert_new_by_day(spark, f"{root}/time", music.dim_time(log, "monday0"), ["start_time"], "start_time")
 
     users_path = f"{root}/users"
     stored_users = read_stored(spark, users_path)
@@ -196,7 +214,6 @@ def star_keyed_load(spark: SparkSession, catalog: DataFrame, log: DataFrame, roo
     for name, rows, key in [
         ("songs", music.dim_songs(catalog), "song_id"),
         ("artists", music.dim_artists(catalog), "artist_id"),
-        ("time", music.dim_time(log, "monday0"), "start_time"),
     ]:
         path = f"{root}/{name}"
         insert_ignore(read_stored(spark, path), rows, [key]).write.mode("append").parquet(path)

@@ -167,3 +167,14 @@ def test_lake_variant_options(spark, small, scratch):
     times_b = spark.read.parquet(f"{scratch}/b/time").count()
     assert times_b > times_a == log.where("page = 'NextSong'").select("ts").distinct().count()
     assert os.path.isdir(f"{scratch}/a/songs")
+
+
+def test_keyed_time_table_keeps_its_parts(spark, small, scratch):
+    catalog = spark.read.schema(SONG_SCHEMA).parquet(f"{small}/song_files.parquet")
+    log = spark.read.schema(LOG_SCHEMA).parquet(f"{small}/listen_log.parquet")
+    music_jobs.star_keyed_load(spark, catalog, log, scratch)
+    time = spark.read.parquet(f"{scratch}/time")
+    assert {"start_time", "hour", "day", "week", "month", "year", "weekday"} <= set(time.columns)
+    assert dict(time.dtypes)["day"] == "int"
+    expected = sorted(map(tuple, music.dim_time(log).collect()))
+    assert sorted(map(tuple, time.select(*music.dim_time(log).columns).collect())) == expected
