@@ -163,7 +163,8 @@ def query_tables_load_job(spark: SparkSession, folder: str, out_dir: str | None
     _, log = _inputs(spark, folder)
     root = out_dir or run_dir(spark, "query_tables")
     csv_path = f"{root}/event_datafile"
-    write_csv_quoted(music.compact_events(log, extra=("ts",)), csv_path)
+    # Written by every task in parallel, each part with its own header line.
+    write_csv_quoted(music.compact_events(log, extra=("ts",)), csv_path, single_file=False)
     schema = T.StructType(COMPACT_EVENT_SCHEMA.fields + [T.StructField("ts", T.LongType())])
     compact = read_csv(spark, csv_path, schema)
     counts = []
