@@ -19,7 +19,7 @@ from tessera.plans import music
 from tessera.schemas import COMPACT_EVENT_SCHEMA, LOG_SCHEMA, SONG_SCHEMA
 from tessera.session import prepare, run_dir
 from tessera.sources.files import read_csv
-from tessera.sources.sinks import ensure_table, read_stored, replace_table, write_clustered, write_csv_quoted
+from tessera.sources.sinks import ensure_table, read_stored, replace_table, write_clustered, write_csv_quoted, write_partitioned
 from tessera.tables import read_table
 
 SONG_TABLE_COLUMNS = ["song_id", "title", "artist_id", "year", "duration"]
@@ -195,7 +195,7 @@ def insert_new_by_day(spark: SparkSession, path: str, incoming: DataFrame, keys:
     if stored is not None:
         touched = F.broadcast(rows.select("start_date").distinct())
         stored = stored.join(touched, "start_date", "left_semi")
-    insert_ignore(stored, rows, keys).write.mode("append").partitionBy("start_date").parquet(path)
+    write_partitioned(insert_ignore(stored, rows, keys), path, ["start_date"], mode="append")
 
 
 def star_keyed_load(spark: SparkSession, catalog: DataFrame, log: DataFrame, root: str) -> DataFrame:
@@ -303,7 +303,6 @@ def star_lake_load(spark: SparkSession, song_root: str, log_root: str, out_root:
     time tables from all events instead of plays only; ``fact_key`` adds a
     unique (not repeatable) ``songplay_id`` to the plays."""
     from tessera.sources.files import read_json_tree
-    from tessera.sources.sinks import write_partitioned
 
     prepare(spark)
     catalog = replace_table(read_json_tree(spark, song_root, SONG_SCHEMA), f"{out_root}/_staging/songs")
