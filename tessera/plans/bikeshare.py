@@ -224,10 +224,12 @@ def _stations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rides_per_bike_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Lifetime rides per bike."""
     return rides_per_bike(_trips(spark, folder))
 
 
 def stations_per_city_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Docking stations per city."""
     prepare(spark)
     return stations_per_city(_stations(spark, folder))
 
@@ -251,14 +253,17 @@ def bike_rider_cohorts_job(spark: SparkSession, folder: str, out_dir: str | None
 
 
 def trips_unknown_stations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Station IDs used by trips but missing from the stations table."""
     return unknown_stations(_trips(spark, folder), _stations(spark, folder))
 
 
 def station_name_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations used under more than one name, with when each name was used."""
     return station_name_history(_trips(spark, folder))
 
 
 def check_constraints_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations of the declared keys, NOT NULL columns and text lengths."""
     return check_constraints(_trips(spark, folder), _stations(spark, folder))
 
 

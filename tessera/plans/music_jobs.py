@@ -26,10 +26,12 @@ SONG_TABLE_COLUMNS = ["song_id", "title", "artist_id", "year", "duration"]
 
 
 def load_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The song catalog table, with its declared schema."""
     return read_table(spark, folder, "song_files", SONG_SCHEMA)
 
 
 def load_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The event log table, with its declared schema."""
     return read_table(spark, folder, "listen_log", LOG_SCHEMA)
 
 
@@ -47,30 +49,37 @@ def plays_per_song_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_songs_per_day_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most played catalog songs of each UTC day."""
     return music.top_songs_per_day(*_inputs(spark, folder))
 
 
 def plays_by_level_hour_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays and active users per UTC day, hour and subscription level."""
     return music.plays_by_level_hour(_inputs(spark, folder)[1])
 
 
 def level_changes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every change of a user's subscription level between consecutive plays."""
     return music.level_changes(_inputs(spark, folder)[1])
 
 
 def play_match_quality_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct plays per best catalog match rule."""
     return music.play_match_quality(*_inputs(spark, folder))
 
 
 def play_surrogate_ids_job(spark: SparkSession, folder: str) -> DataFrame:
+    """A repeatable integer ID per play, in time order."""
     return music.play_surrogate_ids(_inputs(spark, folder)[1])
 
 
 def play_hash_key_collisions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Session-plus-second MD5 fact keys shared by several plays."""
     return music.play_hash_key_collisions(_inputs(spark, folder)[1])
 
 
 def catalog_key_conflicts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Song and artist IDs listed with differing attributes."""
     return music.catalog_key_conflicts(_inputs(spark, folder)[0])
 
 
@@ -78,18 +87,22 @@ def catalog_key_conflicts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_users_distinct_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (user, names, gender, level) over plays."""
     return music.dim_users_distinct(_inputs(spark, folder)[1])
 
 
 def dim_songs_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct catalog songs with a song_id."""
     return music.dim_songs(_inputs(spark, folder)[0])
 
 
 def dim_artists_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct catalog artists with an artist_id."""
     return music.dim_artists(_inputs(spark, folder)[0])
 
 
 def dim_time_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct play timestamp with its calendar parts (Monday = 0)."""
     return music.dim_time(_inputs(spark, folder)[1])
 
 
@@ -112,6 +125,7 @@ def songs_insert_ignore(spark: SparkSession, path: str, batch: DataFrame) -> Dat
 
 
 def songs_insert_ignore_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Load the catalog into an insert-once songs table and return it."""
     catalog, _ = _inputs(spark, folder)
     return songs_insert_ignore(spark, f"{out_dir or run_dir(spark, 'songs')}/songs", catalog)
 
@@ -136,14 +150,17 @@ def user_session_playlist_job(spark: SparkSession, folder: str, out_dir: str | N
 
 
 def song_listeners_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Who listened to each song: one row per (song, user)."""
     return music.song_listeners(_inputs(spark, folder)[1])
 
 
 def session_item_lookup_job(spark: SparkSession, folder: str, session_id: int = 338, item_in_session: int = 4) -> DataFrame:
+    """Artist, song and length at one (session, item): one row or none."""
     return music.session_item_lookup(_inputs(spark, folder)[1], session_id, item_in_session)
 
 
 def session_playlist_lookup_job(spark: SparkSession, folder: str, user: int = 26, session_id: int | None = None) -> DataFrame:
+    """One user session's playlist in item order."""
     return music.session_playlist_lookup(_inputs(spark, folder)[1], user, session_id)
 
 
@@ -222,6 +239,7 @@ def star_keyed_load(spark: SparkSession, catalog: DataFrame, log: DataFrame, roo
 
 
 def star_keyed_load_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The keyed star below a fresh run folder; returns its fact table."""
     catalog, log = _inputs(spark, folder)
     return star_keyed_load(spark, catalog, log, out_dir or run_dir(spark, "star_keyed"))
 
@@ -249,6 +267,7 @@ def star_warehouse_load(spark: SparkSession, catalog: DataFrame, log: DataFrame,
 
 
 def star_warehouse_load_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The warehouse star below a fresh run folder; returns its fact table."""
     catalog, log = _inputs(spark, folder)
     return star_warehouse_load(spark, catalog, log, out_dir or run_dir(spark, "star_warehouse"))
 
@@ -289,6 +308,7 @@ def star_checked_load(spark: SparkSession, catalog: DataFrame, log: DataFrame, r
 
 
 def star_checked_load_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The checked star below a fresh run folder; returns its fact table."""
     catalog, log = _inputs(spark, folder)
     return star_checked_load(spark, catalog, log, out_dir or run_dir(spark, "star_checked"))
 

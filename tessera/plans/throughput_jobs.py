@@ -39,41 +39,50 @@ def _extract(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def market_lookup_job(spark: SparkSession, folder: str, vendor: str = "A", since: dt.date = DIRECTORY_SINCE) -> DataFrame:
+    """Market and submarket of each cell of one vendor since a cutoff."""
     return tp.market_lookup(_feeds(spark, folder)[0], vendor, since)
 
 
 def cells_in_two_submarkets_job(spark: SparkSession, folder: str, since: dt.date = DIRECTORY_SINCE) -> DataFrame:
+    """Cells the lookup places in more than one submarket."""
     return tp.cells_in_two_submarkets(_feeds(spark, folder)[0], since)
 
 
 def normalize_feed_a_job(spark: SparkSession, folder: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END, since: dt.date = DIRECTORY_SINCE) -> DataFrame:
+    """Vendor A's daily cell metrics for the window."""
     directory, a, _ = _feeds(spark, folder)
     return tp.normalize_feed_a(directory, *a, start, end, since)
 
 
 def normalize_feed_b_job(spark: SparkSession, folder: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END, since: dt.date = DIRECTORY_SINCE) -> DataFrame:
+    """Vendor B's daily cell metrics for the window."""
     directory, _, b = _feeds(spark, folder)
     return tp.normalize_feed_b(directory, *b, start, end, since)
 
 
 def feed_join_gaps_job(spark: SparkSession, folder: str, since: dt.date = DIRECTORY_SINCE) -> DataFrame:
+    """Counter rows the feed normalisation's inner joins drop."""
     directory, a, b = _feeds(spark, folder)
     return tp.feed_join_gaps(directory, {"A": a, "B": b}, since)
 
 
 def cell_class_long_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily extract as one row per cell, day and service class."""
     return tp.class_rows(_extract(spark, folder)).select("day", "market", "submarket", "vendor", "cell", "qci", "num", "den", "rate", "weight")
 
 
 def weighted_percentiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Weighted rate percentiles per cell and class over all days."""
     return tp.cell_percentiles(_extract(spark, folder))
 
 
 def plain_percentiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Unweighted total-rate percentiles per market and submarket."""
     return tp.submarket_plain_percentiles(_extract(spark, folder))
 
 
 def cumulative_share_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Running weight share of each cell-day within its submarket and day (class 9)."""
     return tp.class9_cumulative_share(_extract(spark, folder))
 
 
@@ -124,6 +133,7 @@ def kpi_lagged_daily_refresh(spark: SparkSession, folder: str, store: str, run_d
 
 
 def kpi_lagged_daily_refresh_job(spark: SparkSession, folder: str, run_date: dt.date = LAGGED_RUN_DATE) -> DataFrame:
+    """The lagged daily refresh into a fresh stored report; returns the day rebuilt."""
     return kpi_lagged_daily_refresh(spark, folder, f"{run_dir(spark, 'kpi_daily')}/kpi_report", run_date)
 
 
@@ -139,4 +149,5 @@ def kpi_extract_archive_job(spark: SparkSession, folder: str, out_dir: str | Non
 
 
 def kpi_percentiles_approx_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The report's percentile KPIs from the approximate operator."""
     return tp.kpi_percentiles_approx(_extract(spark, folder))
