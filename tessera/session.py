@@ -37,3 +37,29 @@ def work_root(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of a job below the shared work root."""
     return f"{work_root(spark)}/tessera/{name}-{uuid.uuid4().hex[:12]}"
+
+
+# Settings these jobs are planned for on a large cluster: adaptive execution
+# sizes shuffle partitions at run time and splits skewed join partitions;
+# scans read splits of a size that keeps a task's input in executor memory.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.optimizer.dynamicPartitionPruning.enabled": "true",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def configure(builder: SparkSession.Builder, shuffle_partitions: int | None = None) -> SparkSession.Builder:
+    """Apply the cluster settings to a session builder; ``shuffle_partitions``
+    is the initial partition count before adaptive coalescing (size it to the
+    largest shuffle divided by about 200 MB)."""
+    for key, value in CLUSTER_SETTINGS.items():
+        builder = builder.config(key, value)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return builder

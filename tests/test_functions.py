@@ -63,3 +63,14 @@ def test_null_aware_arithmetic(spark):
     assert [r.r for r in rows] == [0.25, None, None]
     assert [r.s for r in rows] == [None, 5, None]
     assert [r.z for r in rows] == [1, 5, 0]
+
+
+def test_cluster_settings_apply_to_a_builder():
+    from pyspark.sql import SparkSession
+
+    from tessera.session import CLUSTER_SETTINGS, configure
+
+    builder = configure(SparkSession.builder, shuffle_partitions=400)
+    options = builder._options
+    assert options["spark.sql.shuffle.partitions"] == "400"
+    assert all(options[k] == v for k, v in CLUSTER_SETTINGS.items())
