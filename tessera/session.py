@@ -20,17 +20,30 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) keep the
+        # checkpoint folder in their configuration only.
+        return None
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Derived tables, stream checkpoints and lineage cuts live below it, so that
     any executor can read them after a task or executor is lost.  A session
     with no such folder (a local test session) gets a fresh local one."""
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_CONF, None) or _context_checkpoint_dir(spark)
     if not root:
         root = tempfile.mkdtemp(prefix="tessera-")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if _context_checkpoint_dir(spark) is None:
+        try:
+            spark.sparkContext.setCheckpointDir(root)
+        except Exception:
+            # Without a local SparkContext the configured folder is used as is.
+            return root.rstrip("/")
     return root.rstrip("/")
 
 
