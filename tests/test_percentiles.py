@@ -154,3 +154,16 @@ def test_non_finite_values_sort_like_spark(spark):
     out = {r.g: r for r in weighted_percentiles(df, ["g"], "v", "w", [5, 100]).collect()}
     assert out["a"].p5 == -inf and out["a"].p100 == inf
     assert out["b"].p5 == 0.0 and out["b"].p100 == 1e-320
+
+
+def test_properties_partitioning_and_monotone(spark):
+    groups = _random_groups(23, 40)
+    df = _frame(spark, groups)
+    ps = [1, 5, 10, 15, 20, 35, 50, 75, 99, 100]
+    a = {r.g: [r[f"p{p}"] for p in ps] for r in weighted_percentiles(df, ["g"], "v", "w", ps).collect()}
+    b = {r.g: [r[f"p{p}"] for p in ps] for r in weighted_percentiles(df.repartition(7, "v"), ["g"], "v", "w", ps).collect()}
+    assert a == b
+    for g, vals in a.items():
+        finite = [v for v in vals if v is not None]
+        if len(finite) == len(vals):
+            assert all(x <= y + 1e-9 for x, y in zip(finite, finite[1:])), (g, vals)
