@@ -158,3 +158,23 @@ def test_bucketed_table_joins_without_shuffle(spark, scratch):
     plan = t.groupBy("session_id").count()._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning" not in plan
     assert len([f for f in os.listdir(f"{scratch}/bucketed") if f.endswith(".parquet")]) <= 4 * spark.sparkContext.defaultParallelism
+
+
+def test_quoted_csv_round_trip_random_text(spark, scratch):
+    """Random text without line breaks survives the quoted CSV unchanged."""
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    text = st.text(alphabet=st.characters(blacklist_categories=("Cs",), blacklist_characters="\r\n\x00"), min_size=1, max_size=30)
+    schema = spark.createDataFrame([], "i int, a string, b string").schema
+    runs = iter(range(100))
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(st.lists(st.tuples(text, text), min_size=1, max_size=60))
+    def check(pairs):
+        rows = [(i, a, b) for i, (a, b) in enumerate(pairs)]
+        path = f"{scratch}/rand{next(runs)}"
+        write_csv_quoted(spark.createDataFrame(rows, schema), path)
+        assert sorted(map(tuple, read_csv(spark, path, schema).collect())) == rows
+
+    check()
