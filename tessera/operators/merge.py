@@ -19,11 +19,16 @@ def one_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.min(F.struct(*rest)).alias("_row")).select(*keys, "_row.*")
 
 
-def insert_ignore(stored: DataFrame | None, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+def insert_ignore(stored: DataFrame | None, incoming: DataFrame, keys: Sequence[str], unique: bool = False) -> DataFrame:
     """Rows to append so that only new keys are inserted: a stored row always
     wins, then the smallest incoming row per key.  Appending the result twice
-    adds nothing the second time."""
-    fresh = one_per_key(incoming.where(" AND ".join(f"`{k}` IS NOT NULL" for k in keys)), keys)
+    adds nothing the second time.
+
+    ``unique`` says the incoming rows already hold each key once (a distinct
+    or keyed derivation), which spares the per-key reduction and its shuffle."""
+    fresh = incoming.where(" AND ".join(f"`{k}` IS NOT NULL" for k in keys))
+    if not unique:
+        fresh = one_per_key(fresh, keys)
     if stored is None:
         return fresh
     return fresh.join(stored.select(*keys), list(keys), "left_anti")

@@ -199,7 +199,7 @@ def query_tables_load_job(spark: SparkSession, folder: str, out_dir: str | None
 # ---------------------------------------------------------------- star schemas
 
 
-def insert_new_by_day(spark: SparkSession, path: str, incoming: DataFrame, keys: list[str], time_col: str) -> None:
+def insert_new_by_day(spark: SparkSession, path: str, incoming: DataFrame, keys: list[str], time_col: str, unique: bool = False) -> None:
     """Append incoming rows whose key the table lacks, to a table partitioned
     by the UTC day of ``time_col`` (partition column ``start_date``).
 
@@ -212,7 +212,7 @@ def insert_new_by_day(spark: SparkSession, path: str, incoming: DataFrame, keys:
     if stored is not None:
         touched = F.broadcast(rows.select("start_date").distinct())
         stored = stored.join(touched, "start_date", "left_semi")
-    write_partitioned(insert_ignore(stored, rows, keys), path, ["start_date"], mode="append")
+    write_partitioned(insert_ignore(stored, rows, keys, unique), path, ["start_date"], mode="append")
 
 
 def star_keyed_load(spark: SparkSession, catalog: DataFrame, log: DataFrame, root: str) -> DataFrame:
@@ -222,8 +222,10 @@ def star_keyed_load(spark: SparkSession, catalog: DataFrame, log: DataFrame, roo
     Facts and times are partitioned by day, so a batch only reads the stored
     days it touches."""
     fact_path = f"{root}/songplays"
-    insert_new_by_day(spark, fact_path, music.songplays_keyed(catalog, log), ["songplay_id"], "start_time")
-    insert_new_by_day(spark, f"{root}/time", music.dim_time(log, "monday0"), ["start_time"], "start_time")
+    # One fact per distinct play and one time row per distinct timestamp, so
+    # both inputs already hold each key once.
+    insert_new_by_day(spark, fact_path, music.songplays_keyed(catalog, log), ["songplay_id"], "start_time", unique=True)
+    insert_new_by_day(spark, f"{root}/time", music.dim_time(log, "monday0"), ["start_time"], "start_time", unique=True)
 
     users_path = f"{root}/users"
     stored_users = read_stored(spark, users_path)
