@@ -203,9 +203,6 @@ def level_changes(log: DataFrame) -> DataFrame:
     )
 
 
-MATCH_CLASSES = ("exact", "whole_second", "title_artist", "artist_only", "none")
-
-
 def play_match_quality(catalog: DataFrame, log: DataFrame) -> DataFrame:
     """Distinct plays by the best catalog match rule that applies: exact
     (title, artist, duration), whole-second length, title and artist, artist

@@ -29,7 +29,7 @@ from tessera.operators.percentiles import (
     plain_percentiles,
     weighted_percentiles,
 )
-from tessera.operators.relational import melt, stack_groups, union_by_name
+from tessera.operators.relational import filter_time_window, melt, stack_groups, union_by_name
 from tessera.schemas import CELL_METRIC_COLUMNS, CLASSES
 
 # Directory values that mark a cell or submarket as unassigned.
@@ -42,7 +42,6 @@ HIDDEN_SUBMARKET = "-PART"
 HIDDEN_MARKET = "Unknown"
 
 QCI_TOTAL = "QCI 6+7+8+9"
-QCI_LABELS = [QCI_TOTAL] + [f"QCI {c}" for c in CLASSES]
 REPORT_PERCENTS = (5, 10, 15, 20)
 # KPI names of the long report, in report order.
 KPI_NAMES = [
@@ -98,7 +97,7 @@ def cells_in_two_submarkets(directory: DataFrame, since: dt.date, vendors=("A",
 
 
 def _window(df: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    return df.where((F.col("ts") >= _ntz(start)) & (F.col("ts") < _ntz(end)))
+    return filter_time_window(df, "ts", _ntz(start), _ntz(end))
 
 
 def normalize_feed_a(directory: DataFrame, totals: DataFrame, classes: DataFrame, setups: DataFrame, start: dt.date, end: dt.date, since: dt.date) -> DataFrame:
