@@ -241,12 +241,19 @@ def _expand_levels(rows: DataFrame) -> DataFrame:
 def _modal_vendors(metrics: DataFrame) -> DataFrame:
     """Most frequent non-NULL vendor (ties to the smallest) of each
     submarket-level and market-level group, from the cell rows (every cell
-    row stands for the same five class rows, so the mode is the same)."""
+    row stands for the same five class rows, so the mode is the same).  Both
+    levels come from one grouping-sets aggregation, one scan."""
     m = metrics.where(F.col("market").isNotNull())
-    sub = m.where(F.col("submarket").isNotNull()).groupBy("day", "market", "submarket").agg(F.mode("vendor", deterministic=True).alias("_mode"))
-    mkt = m.groupBy("day", "market").agg(F.mode("vendor", deterministic=True).alias("_mode"))
-    return sub.select("day", F.lit(1).alias("_level"), "market", "submarket", "_mode").unionByName(
-        mkt.select("day", F.lit(2).alias("_level"), "market", F.lit(ALL).alias("submarket"), "_mode")
+    modes = m.groupingSets([["day", "market", "submarket"], ["day", "market"]], "day", "market", "submarket").agg(
+        F.mode("vendor", deterministic=True).alias("_mode"), F.grouping_id().alias("_gid")
+    )
+    modes = modes.where((F.col("_gid") == 1) | F.col("submarket").isNotNull())
+    return modes.select(
+        "day",
+        F.when(F.col("_gid") == 0, F.lit(1)).otherwise(F.lit(2)).alias("_level"),
+        "market",
+        F.when(F.col("_gid") == 0, F.col("submarket")).otherwise(F.lit(ALL)).alias("submarket"),
+        "_mode",
     )
 
 
