@@ -149,14 +149,14 @@ def _exact_runs(df: DataFrame, keys: Sequence[str], value: str, weight: str, car
     (_cs), its group total (_tw) and the group's NULL-weight flag (_bad).
     ``carry`` columns are summed per run, to be summed again per group."""
     keys, carry = list(keys), list(carry)
-    runs = (
-        df.select(*keys, F.col(value).cast("double").alias("_v"), F.col(weight).cast("long").alias("_w"), *carry)
-        .withColumn("_bin", value_bin(F.col("_v")))
-        .groupBy(*keys, "_bin", "_v", "_w")
-        .agg(F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(c) for c in carry])
+    rows = df.select(*keys, F.col(value).cast("double").alias("_v"), F.col(weight).cast("long").alias("_w"), *carry).withColumn(
+        "_bin", value_bin(F.col("_v"))
     )
-    bins = runs.groupBy(*keys, "_bin").agg(
-        F.coalesce(F.sum(F.col("_n") * F.col("_w")), F.lit(0)).alias("_bw"),
+    runs = rows.groupBy(*keys, "_bin", "_v", "_w").agg(F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(c) for c in carry])
+    # Bin totals straight from the rows: a coarser aggregation than the runs,
+    # so its map-side combine leaves one row per bin and task.
+    bins = rows.groupBy(*keys, "_bin").agg(
+        F.coalesce(F.sum("_w"), F.lit(0)).alias("_bw"),
         F.max(F.col("_w").isNull()).alias("_nullw"),
     )
     bins = _bin_offsets(bins, keys, ["_bin"], "_bw").drop("_bw", "_nullw")
