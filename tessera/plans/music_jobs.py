@@ -183,7 +183,8 @@ def query_tables_load_job(spark: SparkSession, folder: str, out_dir: str | None
     # Written by every task in parallel, each part with its own header line.
     write_csv_quoted(music.compact_events(log, extra=("ts",)), csv_path, single_file=False)
     schema = T.StructType(COMPACT_EVENT_SCHEMA.fields + [T.StructField("ts", T.LongType())])
-    compact = read_csv(spark, csv_path, schema)
+    # Parsed once into Parquet; the three tables read the typed columns.
+    compact = replace_table(read_csv(spark, csv_path, schema), f"{root}/compact_typed")
     counts = []
     for name, (key, clustering, _) in music.QUERY_TABLES.items():
         path = f"{root}/{name}"
