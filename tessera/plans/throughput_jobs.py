@@ -141,8 +141,9 @@ def kpi_extract_archive_job(spark: SparkSession, folder: str, out_dir: str | Non
     """Stack both vendors' metrics for the window and archive them as one
     plain CSV and as gzip CSV with one folder per day."""
     directory, a, b = _feeds(spark, folder)
-    metrics = tp.extract_from_feeds(directory, a, b, start, end, since)
     root = out_dir or run_dir(spark, "extract")
+    # Joined once and stored; both archives and the result read the stored rows.
+    metrics = replace_table(tp.extract_from_feeds(directory, a, b, start, end, since), f"{root}/cell_metrics")
     write_csv(metrics, f"{root}/cell_metrics.csv")
     write_csv(metrics, f"{root}/cell_metrics_daily", single_file=False, compression="gzip", partition_by=["day"])
     return metrics
