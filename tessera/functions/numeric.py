@@ -13,6 +13,7 @@ def _col(c) -> Column:
 
 
 def zero_if_null(c) -> Column:
+    """The value, or 0 when it is NULL."""
     return F.coalesce(_col(c), F.lit(0))
 
 

@@ -17,6 +17,7 @@ def is_blank(c) -> Column:
 
 
 def not_blank(c) -> Column:
+    """True for text with at least one non-space character."""
     c = _col(c)
     return c.isNotNull() & (F.trim(c) != "")
 

@@ -19,6 +19,7 @@ def sql(name: str) -> str:
 
 
 def all_sql() -> dict[str, str]:
+    """Reference SQL of every query that has one, by query name."""
     out = {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
     out.update(throughput_sql.ORACLE_SQL)
     return out

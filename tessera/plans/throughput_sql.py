@@ -23,6 +23,7 @@ def _window(table: str, start: str, end: str) -> str:
 
 
 def feed_a_sql(start: str = "2026-03-01", end: str = "2026-03-08", since: str = "2026-02-01") -> str:
+    """Vendor A's daily cell metrics for a window."""
     cols = [
         "CAST(t.ts AS DATE) AS day", "lk.market", "lk.submarket", "'A' AS vendor", "t.cell",
         "t.conn_sum AS conn_num", "NULLIF(t.conn_samples, 0) AS conn_den",
@@ -45,6 +46,7 @@ def feed_a_sql(start: str = "2026-03-01", end: str = "2026-03-08", since: str =
 
 
 def feed_b_sql(start: str = "2026-03-01", end: str = "2026-03-08", since: str = "2026-02-01") -> str:
+    """Vendor B's daily cell metrics for a window."""
     v = " + ".join(f"coalesce(c.vol_{k}, 0)" for k in CLASSES)
     m = " + ".join(f"coalesce(c.time_{k}, 0)" for k in CLASSES)
     cols = [
@@ -69,6 +71,7 @@ def feed_b_sql(start: str = "2026-03-01", end: str = "2026-03-08", since: str =
 
 
 def stacked_feeds_sql(start: str = "2026-03-01", end: str = "2026-03-08", since: str = "2026-02-01") -> str:
+    """Both vendors' metrics stacked by column name."""
     return f"SELECT * FROM ({feed_a_sql(start, end, since)}) UNION ALL BY NAME SELECT * FROM ({feed_b_sql(start, end, since)})"
 
 
@@ -77,6 +80,7 @@ PARSED_EXTRACT = """SELECT * REPLACE (make_date(CAST(split_part(day, '/', 3) AS
 
 
 def class_rows_sql(metrics: str, with_total: bool = True) -> str:
+    """One row per cell, day and service class of a metrics query."""
     parts = []
     if with_total:
         parts.append(
@@ -118,6 +122,7 @@ FROM agg"""
 
 
 def kpi_report_sql(metrics: str, kpis: tuple[str, ...] = ("TRAFFIC", "DL Throughput Mean", "P5", "P10", "P15", "P20")) -> str:
+    """The long KPI report of a metrics query."""
     cls = class_rows_sql(metrics)
     levels = f"""SELECT day, 1 AS lvl, market, submarket, '' AS vkey, qci, num, den, rate, weight, vendor FROM cls WHERE market IS NOT NULL AND submarket IS NOT NULL
   UNION ALL SELECT day, 2, market, 'ALL', '', qci, num, den, rate, weight, vendor FROM cls WHERE market IS NOT NULL

@@ -30,4 +30,5 @@ def run_ingest(spark: SparkSession, source: str, catalog: DataFrame, checkpoint:
 
 
 def ingested(spark: SparkSession, table: str) -> DataFrame:
+    """The fact rows appended so far."""
     return spark.read.parquet(table).select(*FACT_COLUMNS)

@@ -20,6 +20,7 @@ RAW_TABLES = MUSIC_TABLES + BIKE_TABLES + CELL_TABLES
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of one table's Parquet data in a folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
