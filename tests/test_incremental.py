@@ -44,3 +44,18 @@ def test_backfill_replaces_only_loaded_months(spark, scratch):
     assert counts == {(2025, 1): 1, (2025, 2): 2, (2025, 3): 3}
     one = bikeshare.load_trips_for_month(spark, src, dt.date(2025, 3, 31)).collect()
     assert sorted(r.trip_id for r in one) == [30, 31, 32]
+
+
+def test_report_csv_has_three_decimals_and_no_index(spark, small, scratch):
+    import glob
+    import re
+
+    report = throughput_jobs.kpi_report_job(spark, small, out_dir=scratch)
+    files = glob.glob(f"{scratch}/kpi_report.csv/*.csv")
+    assert len(files) == 1
+    lines = open(files[0], encoding="utf-8").read().splitlines()
+    assert lines[0] == "day,market,submarket,vendor,qci,kpi,value"
+    assert len(lines) - 1 == report.count()
+    values = [line.rsplit(",", 1)[1] for line in lines[1:]]
+    assert all(v == "" or re.fullmatch(r"-?\d+\.\d{3}", v) for v in values)
+    assert all(re.fullmatch(r"\d{1,2}/\d{1,2}/\d{4}", line.split(",", 1)[0]) for line in lines[1:])
