@@ -59,3 +59,18 @@ def test_report_csv_has_three_decimals_and_no_index(spark, small, scratch):
     values = [line.rsplit(",", 1)[1] for line in lines[1:]]
     assert all(v == "" or re.fullmatch(r"-?\d+\.\d{3}", v) for v in values)
     assert all(re.fullmatch(r"\d{1,2}/\d{1,2}/\d{4}", line.split(",", 1)[0]) for line in lines[1:])
+
+
+def test_extract_archive_files(spark, small, scratch):
+    import glob
+
+    rows = throughput_jobs.kpi_extract_archive_job(spark, small, out_dir=scratch)
+    n = rows.count()
+    plain = glob.glob(f"{scratch}/cell_metrics.csv/*.csv")
+    assert len(plain) == 1
+    assert len(open(plain[0], encoding="utf-8").read().splitlines()) == n + 1
+    days = sorted(p.rsplit("=", 1)[1] for p in glob.glob(f"{scratch}/cell_metrics_daily/day=*"))
+    assert days == sorted(str(r.day) for r in rows.select("day").distinct().collect())
+    assert glob.glob(f"{scratch}/cell_metrics_daily/day=*/*.csv.gz")
+    back = spark.read.option("header", True).csv(f"{scratch}/cell_metrics_daily")
+    assert back.count() == n
