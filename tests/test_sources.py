@@ -178,3 +178,17 @@ def test_quoted_csv_round_trip_random_text(spark, scratch):
         assert sorted(map(tuple, read_csv(spark, path, schema).collect())) == rows
 
     check()
+
+
+def test_compact_event_file_on_real_rows(spark, small, scratch):
+    import glob
+
+    from tessera.plans import music_jobs
+
+    back = music_jobs.events_compact_csv_job(spark, small, out_dir=scratch)
+    files = glob.glob(f"{scratch}/event_datafile/*.csv")
+    assert len(files) == 1
+    lines = open(files[0], encoding="utf-8").read().splitlines()
+    assert lines[0] == '"artist","firstName","gender","itemInSession","lastName","length","level","location","sessionId","song","userId"'
+    assert len(lines) - 1 == back.count()
+    assert all(line.startswith('"') and line.endswith('"') for line in lines)
