@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import mixing, pseudonyms, secrets, topk, warc
+from tessera.llm import decontaminate, jaccard, langid, mixing, pseudonyms, secrets, topk, warc
 from tessera.session import run_dir
 from tessera.tables import read_table
 
@@ -53,3 +53,21 @@ def scan_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(spans, 256).alias("base_sha256"),
         spans.alias("spans"),
     )
+
+
+def link_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word runs."""
+    return jaccard.similar_documents(read_table(spark, folder, "documents"), n=3, percent=90)
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; a quarter of the ids is held out of training."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = langid.train(docs.where(~held_out))
+    return langid.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages")
+
+
+def find_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark items, edited or not."""
+    return decontaminate.find_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
