@@ -5,8 +5,9 @@ each word sequence is stretched to three times its length by repeating words
 at random, with the same random choices for both sides.  Sequences within a
 small edit distance then agree at most places, because the walks fall back
 into step after an insertion or deletion.  Samples of a few places are compared
-repeatedly; pairs that agree on all places of any sample are candidates, and
-the number of samples is set by the recall they reach on randomly edited items.
+repeatedly; pairs that agree on all places of any sample are candidates.  Now
+and then two walks part for good, so several independent ones are tried, as
+many as it takes to reach the wanted recall on randomly edited items.
 Candidates are confirmed by their exact edit distance in words.
 
 Windows are placed where three consecutive words of an item occur.  With at
@@ -29,10 +30,12 @@ from tessera.llm.words import byte_codes, hash_words, mix, slices
 SEED = 3  # words in a row that place a window
 EDITS = 0.2  # edits per word of the item, at most
 STRETCH = 3
-PLACES = 4  # places per sample
+SAMPLED = 1.6  # of which this part is sampled; few walks end before it
+PLACES = 2  # places per sample
+SAMPLES = 64  # samples per walk
 RECALL = 0.99
-MAX_SAMPLES = 512
-TRIALS = 2000  # edited items that the number of samples is measured on
+MAX_WALKS = 16
+TRIALS = 1000  # edited items that the number of walks is measured on
 BLOCK_BYTES = 16 << 20  # item text that one pass over the documents looks for
 PAIRS = 50_000
 FILTER_BITS = 20
@@ -48,7 +51,7 @@ class Items(NamedTuple):
     seeds: np.ndarray  # sorted hashes
     seed_item: np.ndarray
     seed_place: np.ndarray
-    samples: int
+    walks: int
 
 
 def word_characters() -> np.ndarray:
@@ -67,15 +70,28 @@ def seed_hashes(words: np.ndarray) -> np.ndarray:
     return out
 
 
-def stretch(words: np.ndarray, begin: np.ndarray, size: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """Random walk over each sequence ``words[begin : begin + size]``: one
-    column per step, 0 past the end and outside of [low, high)."""
+class Windows(NamedTuple):
+    """Word sequences ``words[begin : begin + size]``, cut to [low, high)."""
+
+    words: np.ndarray
+    begin: np.ndarray
+    size: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    def of(self, rows: np.ndarray) -> Windows:
+        return Windows(self.words, *(x[rows] for x in self[1:]))
+
+
+def stretch(windows: Windows, walk: int) -> np.ndarray:
+    """Random walk over each sequence: one column per step, 0 past its end."""
+    words, begin, size, low, high = windows
     steps = STRETCH * int(size.max(initial=0))
     out = np.zeros((len(begin), steps), np.uint32)
     at = np.zeros(len(begin), np.int64)
     for j in range(steps):
         if j % 64 == 0:
-            moves = mix(words ^ np.uint64(0xA5A5 + j))
+            moves = mix(words ^ mix(np.array([walk << 32 | j + 1]))[0])
         place = begin + at
         valid = (at < size) & (place >= low) & (place < high)
         safe = np.where(valid, place, 0)
@@ -85,20 +101,30 @@ def stretch(words: np.ndarray, begin: np.ndarray, size: np.ndarray, low: np.ndar
     return out
 
 
-def agree(one: np.ndarray, two: np.ndarray, size: np.ndarray, samples: int) -> np.ndarray:
-    """Whether two stretched sequences agree on all places of any sample."""
-    draws = np.random.default_rng(7).random((MAX_SAMPLES, PLACES))[:samples]
-    equal = one == two
-    rows = np.arange(len(one))
-    hit = np.zeros(len(one), bool)
-    for draw in draws:
-        same = np.ones(len(one), bool)
+def agree(one: Windows, two: Windows, walk: int) -> np.ndarray:
+    """Whether a walk over two sequences agrees on all places of any sample."""
+    left, right = stretch(one, walk), stretch(two, walk)
+    equal = (left == right) & (left != 0)
+    rows = np.arange(len(equal))
+    hit = np.zeros(len(equal), bool)
+    for draw in np.random.default_rng(walk).random((SAMPLES, PLACES)):
+        same = np.ones(len(equal), bool)
         for x in draw:
-            same &= equal[rows, (x * STRETCH * size).astype(np.int64)]
+            same &= equal[rows, (x * SAMPLED * one.size).astype(np.int64)]
         hit |= same
     return hit
 
 
+def candidates(one: Windows, two: Windows, walks: int) -> np.ndarray:
+    """Whether any of several walks finds two sequences alike; both are given
+    the same size."""
+    found = np.zeros(len(one.begin), bool)
+    for walk in range(walks):
+        left = np.flatnonzero(~found)
+        found[left] = agree(one.of(left), two.of(left), walk)
+    return found
+
+
 def edit_distance(words: np.ndarray, items: Items, item: np.ndarray, begin: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """Fewest word edits that turn each item into some part of the text around
     its window, which may start and end earlier or later by the allowed edits."""
@@ -129,23 +155,23 @@ def edited(rng: np.random.Generator, words: np.ndarray) -> np.ndarray:
     return np.array(out, np.uint64)
 
 
-def samples_needed(words: np.ndarray, first: np.ndarray, size: np.ndarray) -> int:
-    """Samples that find ``RECALL`` of items with the most edits allowed."""
+def walks_needed(words: np.ndarray, first: np.ndarray, size: np.ndarray) -> int:
+    """Walks that find ``RECALL`` of items with the most edits allowed."""
     usable = np.flatnonzero(size >= SEED)
     if not len(usable):
         return 1
     rng = np.random.default_rng(11)
-    picked = usable[rng.integers(len(usable), size=min(TRIALS, 20 * len(usable)))]
+    picked = usable[rng.integers(len(usable), size=TRIALS)]
     copies = [edited(rng, words[first[i] : first[i] + size[i]]) for i in picked]
-    copy_size = np.fromiter(map(len, copies), np.int64, len(copies))
-    copy_first = np.cumsum(copy_size) - copy_size
-    one = stretch(words, first[picked], size[picked], first[picked], first[picked] + size[picked])
-    joined = np.concatenate([*copies, np.zeros(int(size.max()), np.uint64)])
-    two = stretch(joined, copy_first, size[picked], copy_first, copy_first + copy_size)
-    samples = 16
-    while samples < MAX_SAMPLES and agree(one, two, size[picked], samples).mean() < RECALL:
-        samples *= 2
-    return samples
+    ends = np.cumsum([len(c) for c in copies])
+    begins = np.append(0, ends[:-1])
+    one = Windows(words, first[picked], size[picked], first[picked], first[picked] + size[picked])
+    two = Windows(np.concatenate(copies), begins, size[picked], begins, ends)
+    found, walks = np.zeros(TRIALS, bool), 0
+    while walks < MAX_WALKS and found.mean() < RECALL:
+        found |= agree(one, two, walks)
+        walks += 1
+    return walks
 
 
 def prepare_items(ids: list[int], texts: list[str]) -> Items:
@@ -165,11 +191,11 @@ def prepare_items(ids: list[int], texts: list[str]) -> Items:
         seeds[whole][order],
         item[: len(seeds)][whole][order],
         place[whole][order],
-        samples_needed(words, first, size),
+        walks_needed(words, first, size),
     )
 
 
-def windows(words: np.ndarray, begins: np.ndarray, items: Items, maybe: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def place_windows(words: np.ndarray, begins: np.ndarray, items: Items, maybe: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text number, item and first word of every window that a seed places."""
     hashes = seed_hashes(words)
     hits = np.flatnonzero(maybe[hashes & np.uint64((1 << FILTER_BITS) - 1)])
@@ -194,12 +220,12 @@ def _search(items: Items):
             doc_ids = batch["doc_id"].to_numpy()
             for a, b in slices(texts):
                 words, begins = hash_words(texts[a:b], codes, inside)
-                text, item, start = windows(words, begins, items, maybe)
+                text, item, start = place_windows(words, begins, items, maybe)
                 for i in range(0, len(text), PAIRS):
                     t, m, s = text[i : i + PAIRS], item[i : i + PAIRS], start[i : i + PAIRS]
                     low, high, size = begins[t], begins[t + 1], items.size[m]
-                    known = stretch(items.words, items.first[m], size, items.first[m], items.first[m] + size)
-                    near = agree(stretch(words, s, size, low, high), known, size, items.samples)
+                    known = Windows(items.words, items.first[m], size, items.first[m], items.first[m] + size)
+                    near = candidates(Windows(words, s, size, low, high), known, items.walks)
                     t, m, s, low, high, size = (x[near] for x in (t, m, s, low, high, size))
                     edits = edit_distance(words, items, m, s, low, high)
                     good = edits <= size * EDITS
