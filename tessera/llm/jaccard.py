@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.chunks import chunk_texts, pack_sorted, read_totals, store_chunks, unpack_sorted, with_totals
 from tessera.llm.components import connected
-from tessera.llm.words import byte_codes, mix, word_bytes, words_by_text
+from tessera.llm.words import byte_codes, hash_words, mix, slices, word_bytes
 from tessera.session import run_dir
 
 BINS = 64
@@ -39,14 +39,22 @@ SETS = (
 
 
 def shingles(words: np.ndarray, n: int) -> np.ndarray:
-    """Distinct hashes of all runs of n words; of the whole text if shorter."""
-    n = min(n, len(words))
-    if not n:
-        return words
-    hashed = np.full(len(words) - n + 1, n, np.uint64)
+    """Hashes of all runs of n words."""
+    count = max(0, len(words) - n + 1)
+    hashed = np.full(count, n, np.uint64)
     for i in range(n):
-        hashed = mix(hashed * np.uint64(31) + words[i : len(words) - n + 1 + i])
-    return np.unique(hashed)
+        hashed = mix(hashed * np.uint64(31) + words[i : i + count])
+    return hashed
+
+
+def shingle_sets(texts: list[bytes], n: int, codes: np.ndarray, inside: np.ndarray) -> Iterator[np.ndarray]:
+    """Distinct n-grams of each text in turn, sorted; a text with fewer than n
+    words is one n-gram as a whole."""
+    for a, b in slices(texts):
+        words, begins = hash_words(texts[a:b], codes, inside)
+        runs = shingles(words, n)
+        for i, j in zip(begins, begins[1:]):
+            yield np.unique(runs[i : j - n + 1]) if j - i >= n else shingles(words[i:j], j - i) if j > i else runs[:0]
 
 
 def prefix_length(size: int, percent: int) -> int:
@@ -57,20 +65,21 @@ def prefix_length(size: int, percent: int) -> int:
 def _set_rows(n: int, percent: int):
     codes, inside = byte_codes(), word_bytes()
 
-    def keys_of(doc_ids: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        held = [np.unique(shingles(w, n) >> np.uint64(ORDER_BITS)) for w in words_by_text(texts, codes, inside)]
-        keys, counts = np.unique(np.concatenate(held), return_counts=True)
+    def count_keys(held: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        keys, counts = np.unique(np.concatenate(held) >> np.uint64(ORDER_BITS), return_counts=True)
         return keys << np.uint64(ORDER_BITS), counts
 
+    def keys_of(doc_ids: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        return count_keys(list(shingle_sets(texts, n, codes, inside)))
+
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
-                texts = chunk_texts(row.sizes, row.data)
-                keys, _ = keys_of(row.doc_ids, texts)
+                held = list(shingle_sets(chunk_texts(row.sizes, row.data), n, codes, inside))
+                keys, _ = count_keys(held)
                 totals = read_totals(row.totals)
                 out = []
-                for doc_id, words in zip(row.doc_ids, words_by_text(texts, codes, inside)):
-                    own = shingles(words, n)
+                for doc_id, own in zip(row.doc_ids, held):
                     cut = own >> np.uint64(ORDER_BITS) << np.uint64(ORDER_BITS)
                     count = totals[np.searchsorted(keys, cut)]
                     order = np.lexsort((own, count))[: prefix_length(len(own), percent)]

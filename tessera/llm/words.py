@@ -42,22 +42,32 @@ def word_bytes() -> np.ndarray:
     return inside
 
 
-def hash_words(texts: Sequence[bytes], codes: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and where each text's words begin (with
-    the total at the end)."""
+def word_spans(texts: Sequence[bytes], inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts as one byte array, the start and end of every word in it, and
+    the number of the word that each text begins with (with the total at the
+    end)."""
     data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
     edges = np.flatnonzero(np.diff(inside[data], prepend=False, append=False))
     starts, ends = edges[::2], edges[1::2]
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
+    return data, starts, ends, np.searchsorted(starts, np.concatenate(([0], np.cumsum(sizes))))
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """A hash of every span of bytes: equal spans have equal hashes."""
     powers = np.full(len(data), BASE, np.uint64)
     np.cumprod(powers, out=powers)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(codes[data] * powers, out=total[1:])
     powers[:] = pow(BASE, -1, 1 << 64)
     np.cumprod(powers, out=powers)
-    hashes = mix((total[ends] - total[starts]) * powers[starts])
-    sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
-    begins = np.searchsorted(starts, np.concatenate(([0], np.cumsum(sizes))))
-    return hashes, begins
+    return mix((total[ends] - total[starts]) * powers[starts])
+
+
+def hash_words(texts: Sequence[bytes], codes: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and the number of each text's first word."""
+    data, starts, ends, begins = word_spans(texts, inside)
+    return hash_spans(data, starts, ends, codes), begins
 
 
 def slices(texts: Sequence[bytes], limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
@@ -72,10 +82,3 @@ def slices(texts: Sequence[bytes], limit: int = SLICE_BYTES) -> Iterator[tuple[i
     if first < len(texts):
         yield first, len(texts)
 
-
-def words_by_text(texts: Sequence[bytes], codes: np.ndarray, inside: np.ndarray) -> Iterator[np.ndarray]:
-    """Word hashes of each text in turn."""
-    for a, b in slices(texts):
-        hashes, begins = hash_words(texts[a:b], codes, inside)
-        for i, j in zip(begins, begins[1:]):
-            yield hashes[i:j]
