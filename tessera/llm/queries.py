@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontaminate, jaccard, langid, mixing, pseudonyms, secrets, topk, warc
+from tessera.llm import decontaminate, jaccard, langid, lm, mixing, pseudonyms, secrets, topk, warc
 from tessera.session import run_dir
 from tessera.tables import read_table
 
@@ -71,3 +71,8 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
 def find_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold benchmark items, edited or not."""
     return decontaminate.find_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model of nine tenths of them."""
+    return lm.score_documents(read_table(spark, folder, "documents"))
