@@ -86,10 +86,10 @@ def chunk_texts(sizes: np.ndarray, data: bytes) -> list[bytes]:
     return [joined[a:b] for a, b in zip(ends - sizes, ends)]
 
 
-def with_totals(chunks: DataFrame, keys_of: Callable[[np.ndarray, list[bytes]], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+def with_totals(chunks: DataFrame, keys_of: Callable[..., tuple[np.ndarray, np.ndarray]]) -> DataFrame:
     """Add ``totals`` to stored chunks: the corpus-wide counts of its keys.
 
-    ``keys_of(doc_ids, texts)`` returns a chunk's distinct keys, sorted, as
+    ``keys_of(chunk row)`` returns its distinct keys, sorted, as
     64-bit hashes and how often it counts each.  ``totals`` holds packed
     32-bit counts in pieces; ``read_totals`` joins them, in the keys' order.
     """
@@ -100,7 +100,7 @@ def with_totals(chunks: DataFrame, keys_of: Callable[[np.ndarray, list[bytes]],
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
-                keys, counts = keys_of(row.doc_ids, chunk_texts(row.sizes, row.data))
+                keys, counts = keys_of(row)
                 cuts = [0, *np.searchsorted(keys, edges), len(keys)]
                 pieces = [(p, row.chunk, pack_sorted(keys[a:b]), pack(counts[a:b].astype(np.uint32))) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
                 yield pd.DataFrame(pieces, columns=["part", "chunk", "keys", "counts"])
@@ -120,8 +120,7 @@ def with_totals(chunks: DataFrame, keys_of: Callable[[np.ndarray, list[bytes]],
         )
 
     totals = (
-        chunks.select("chunk", "doc_ids", "sizes", "data")
-        .mapInPandas(split, "part long, chunk long, keys binary, counts binary")
+        chunks.mapInPandas(split, "part long, chunk long, keys binary, counts binary")
         .groupBy("part")
         .applyInPandas(add_up, "part long, chunk long, totals binary")
         .groupBy("chunk")

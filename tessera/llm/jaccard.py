@@ -69,8 +69,8 @@ def _set_rows(n: int, percent: int):
         keys, counts = np.unique(np.concatenate(held) >> np.uint64(ORDER_BITS), return_counts=True)
         return keys << np.uint64(ORDER_BITS), counts
 
-    def keys_of(doc_ids: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        return count_keys(list(shingle_sets(texts, n, codes, inside)))
+    def keys_of(row) -> tuple[np.ndarray, np.ndarray]:
+        return count_keys(list(shingle_sets(chunk_texts(row.sizes, row.data), n, codes, inside)))
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

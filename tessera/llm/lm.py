@@ -64,22 +64,22 @@ def word_codes(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.
 
 
 def _coding(held_out: Callable[[int], bool]):
-    def coded(doc_ids, texts):
-        parts = list(word_codes(texts))
+    def coded(row):
+        parts = list(word_codes(chunk_texts(row.sizes, row.data)))
         hashes, classes, sizes = (np.concatenate(x) for x in zip(*parts))
-        held = np.fromiter(map(held_out, doc_ids), bool, len(doc_ids))
+        held = np.fromiter(map(held_out, row.doc_ids), bool, len(row.doc_ids))
         words, index = np.unique(hashes, return_inverse=True)
         counts = np.bincount(index, np.repeat(~held, sizes), len(words))
         return words, index, counts, classes, sizes, held
 
-    def keys_of(doc_ids, texts):
-        words, _, counts, *_ = coded(doc_ids, texts)
+    def keys_of(row):
+        words, _, counts, *_ = coded(row)
         return words, counts
 
     def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
-                words, index, counts, classes, sizes, held = coded(row.doc_ids, chunk_texts(row.sizes, row.data))
+                words, index, counts, classes, sizes, held = coded(row)
                 totals = read_totals(row.totals).astype(float)
                 ends = np.append(0, np.cumsum(sizes))
                 sums = lambda x: np.diff(np.append(0.0, np.cumsum(x))[ends])

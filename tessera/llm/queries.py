@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontaminate, jaccard, langid, lm, mixing, pseudonyms, secrets, topk, warc
+from tessera.llm import decontaminate, jaccard, langid, lm, mixing, pseudonyms, repeats, secrets, topk, warc
 from tessera.session import run_dir
 from tessera.tables import read_table
 
@@ -76,3 +76,9 @@ def find_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under a model of nine tenths of them."""
     return lm.score_documents(read_table(spark, folder, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that occur elsewhere."""
+    kept = repeats.remove_repeats(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
