@@ -149,7 +149,7 @@ def _exact_runs(df: DataFrame, keys: Sequence[str], value: str, weight: str, car
     (_cs), its group total (_tw) and the group's NULL-weight flag (_bad).
     ``carry`` columns are summed per run, to be summed again per group."""
     keys, carry = list(keys), list(carry)
-    rows = df.select(*keys, F.col(value).cast("double").alias("_v"), F.col(weight).cast("long").alias("_w"), *carry).withColumn(
+    rows = df.select(*keys, F.col(value).cast("double").alias("_v"), F.col(weight).alias("_w"), *carry).withColumn(
         "_bin", value_bin(F.col("_v"))
     )
     runs = rows.groupBy(*keys, "_bin", "_v", "_w").agg(F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(c) for c in carry])
@@ -182,7 +182,7 @@ def _exact_runs(df: DataFrame, keys: Sequence[str], value: str, weight: str, car
 def _approx_runs(df: DataFrame, keys: Sequence[str], value: str, weight: str, rel_width: float) -> DataFrame:
     """Two knots per value bin: the bin's first row and the bin's end."""
     keys = list(keys)
-    rows = df.select(*keys, F.col(value).cast("double").alias("_v"), F.col(weight).cast("long").alias("_w"))
+    rows = df.select(*keys, F.col(value).cast("double").alias("_v"), F.col(weight).alias("_w"))
     bins = (
         rows.withColumn("_bin", value_bin(F.col("_v"), rel_width))
         .groupBy(*keys, "_bin")

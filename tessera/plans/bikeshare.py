@@ -190,15 +190,18 @@ def backfill_trips(spark: SparkSession, root: str, first: dt.date, last: dt.date
     (year, month), replacing only the loaded months' partitions.
 
     All months are read and written in one job; dynamic partition overwrite
-    leaves other months untouched, so reruns neither duplicate nor erase."""
-    frames = [
-        load_trips_for_month(spark, root, m, template).withColumn("year", F.lit(m.year)).withColumn("month", F.lit(m.month))
-        for m in months_between(first, last)
-    ]
+    leaves other months untouched, so reruns neither duplicate nor erase.  It
+    also skips months without rows, so these are emptied one by one."""
+    months = months_between(first, last)
+    trips = [load_trips_for_month(spark, root, m, template) for m in months]
+    frames = [t.withColumn("year", F.lit(m.year)).withColumn("month", F.lit(m.month)) for t, m in zip(trips, months)]
     batch = frames[0]
     for f in frames[1:]:
         batch = batch.unionByName(f)
     write_partitioned(batch, target, ["year", "month"], mode="overwrite", dynamic=True)
+    for t, m in zip(trips, months):
+        if t.isEmpty():
+            t.write.mode("overwrite").parquet(f"{target}/year={m.year}/month={m.month}")
     return spark.read.parquet(target)
 
 

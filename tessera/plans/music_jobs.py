@@ -287,7 +287,8 @@ STAR_KEY_CHECKS = [
 def star_checked_load(spark: SparkSession, catalog: DataFrame, log: DataFrame, root: str) -> DataFrame:
     """Checked star: stage, append the MD5-keyed fact, load the dimensions,
     then fail once, naming every key column that holds NULLs."""
-    staged_log = replace_table(log, f"{root}/staging_events")
+    typed = log.withColumn("userId", F.expr("try_cast(nullif(userId, '') AS INT)"))
+    staged_log = replace_table(typed, f"{root}/staging_events")
     staged_songs = replace_table(catalog, f"{root}/staging_songs")
     fact_path = f"{root}/songplays"
     fact_schema = music.songplays_checked(staged_songs, staged_log).schema

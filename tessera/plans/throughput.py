@@ -166,7 +166,7 @@ def normalize_feed_b(directory: DataFrame, connections: DataFrame, classes: Data
 
 
 def feed_join_gaps(directory: DataFrame, tables: dict[str, tuple[DataFrame, DataFrame, DataFrame]], since: dt.date) -> DataFrame:
-    """Counter rows the normalisation's inner joins drop: (day, site, cell)
+    """Counter rows the normalisation's inner joins drop: (time, site, cell)
     missing from one of its vendor's three tables or from the lookup.
 
     Keys of the three tables are flagged and unioned, then reduced with one
@@ -175,16 +175,16 @@ def feed_join_gaps(directory: DataFrame, tables: dict[str, tuple[DataFrame, Data
     for vendor, (first, second, third) in tables.items():
         keys = union_by_name(
             *[
-                t.select(F.to_date("ts").alias("day"), "site", "cell", *[F.lit(i == j).alias(f"_in{j}") for j in range(3)])
+                t.select("ts", "site", "cell", *[F.lit(i == j).alias(f"_in{j}") for j in range(3)])
                 for i, t in enumerate((first, second, third))
             ]
         )
-        present = keys.groupBy("day", "site", "cell").agg(*[F.max(f"_in{j}").alias(n) for j, n in enumerate(("in_first", "in_second", "in_third"))])
+        present = keys.groupBy("ts", "site", "cell").agg(*[F.max(f"_in{j}").alias(n) for j, n in enumerate(("in_first", "in_second", "in_third"))])
         looked_up = market_lookup(directory, vendor, since).select("cell").distinct().withColumn("in_lookup", F.lit(True))
         flagged = present.join(looked_up, "cell", "left").withColumn("in_lookup", F.coalesce("in_lookup", F.lit(False)))
         out.append(
             flagged.where(~(F.col("in_first") & F.col("in_second") & F.col("in_third") & F.col("in_lookup"))).select(
-                F.lit(vendor).alias("vendor"), "day", "site", "cell", "in_first", "in_second", "in_third", "in_lookup"
+                F.lit(vendor).alias("vendor"), F.to_date("ts").alias("day"), "site", "cell", "in_first", "in_second", "in_third", "in_lookup"
             )
         )
     return union_by_name(*out)

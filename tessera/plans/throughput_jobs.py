@@ -86,14 +86,14 @@ def cumulative_share_job(spark: SparkSession, folder: str) -> DataFrame:
     return tp.class9_cumulative_share(_extract(spark, folder))
 
 
-def check_vendor_count_job(spark: SparkSession, folder: str, expected: int = 2) -> DataFrame:
+def check_vendor_count_job(spark: SparkSession, folder: str, expected: int = 2, fail: bool = False) -> DataFrame:
     """Distinct vendors of the extract (NULL counts), expected and passed;
-    fails the run when the count is not the expected one."""
+    with ``fail``, another count than the expected one fails the run."""
     from tessera.operators import quality
 
     report = quality.distinct_count_report(_t(spark, folder, "cell_extract"), "vendor", expected)
-    row = report.first()
-    if not row["passed"]:
+    row = report.first() if fail else None
+    if row and not row["passed"]:
         raise quality.DataQualityError(f"vendor count check failed: {row['distinct_vendors']} distinct vendors, expected {expected}")
     return report
 

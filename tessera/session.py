@@ -33,10 +33,13 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Derived tables, stream checkpoints and lineage cuts live below it, so that
-    any executor can read them after a task or executor is lost.  A session
-    with no such folder (a local test session) gets a fresh local one."""
+    any executor can read them after a task or executor is lost.  A local
+    session with no such folder gets a fresh temporary one; on a cluster, where
+    executors do not share temporary folders, a missing one is an error."""
     root = spark.conf.get(CHECKPOINT_CONF, None) or _context_checkpoint_dir(spark)
     if not root:
+        if not spark.conf.get("spark.master", "").startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tessera-")
     if _context_checkpoint_dir(spark) is None:
         try:

@@ -83,19 +83,15 @@ def write_partitioned(
     cols: Sequence[str],
     mode: str = "overwrite",
     dynamic: bool = False,
-    spread: int = 8,
 ) -> None:
     """Write partitioned by ``cols``.
 
-    Rows are shuffled by the partition columns plus a hash of the whole row
-    modulo ``spread``, so one partition value is written by up to ``spread``
-    tasks (a busy month is not one task) while a task still writes few
-    folders.  The hash is of the row itself, so a retried task gets the same
-    rows.  With ``dynamic`` an overwrite replaces only the partitions present
+    Rows are rebalanced by the partition columns: adaptive execution splits a
+    large partition value over as many tasks, and files, as its size needs and
+    writes a small one as one file.  With ``dynamic`` an overwrite replaces only the partitions present
     in ``df`` and leaves the others untouched, which makes period loads safe
     to rerun."""
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
-    writer = df.repartition(*[F.col(c) for c in cols], salt).write.mode(mode).partitionBy(*cols)
+    writer = df.hint("rebalance", *cols).write.mode(mode).partitionBy(*cols)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
@@ -103,8 +99,9 @@ def write_partitioned(
 
 def write_clustered(df: DataFrame, path: str, partition_key: Sequence[str], clustering: Sequence[str], mode: str = "overwrite") -> None:
     """Lay a query table out by its partition key and sort each file by the
-    clustering columns, so a lookup of one key touches few row groups."""
-    df.repartition(*partition_key).sortWithinPartitions(*partition_key, *clustering).write.mode(mode).parquet(path)
+    clustering columns, so a lookup of one key touches few row groups.  A key
+    too large for one task is split over several files."""
+    df.hint("rebalance", *partition_key).sortWithinPartitions(*partition_key, *clustering).write.mode(mode).parquet(path)
 
 
 def write_bucketed(df: DataFrame, table: str, path: str, keys: Sequence[str], clustering: Sequence[str], buckets: int) -> DataFrame:

@@ -14,9 +14,12 @@ from tessera.plans.music import FACT_COLUMNS, songplays_checked
 from tessera.schemas import LOG_SCHEMA
 
 
-def run_ingest(spark: SparkSession, source: str, catalog: DataFrame, checkpoint: str, table: str, files_per_batch: int = 1, fmt: str = "json") -> None:
+def run_ingest(spark: SparkSession, source: str, catalog: DataFrame, checkpoint: str, table: str, files_per_batch: int | None = None, fmt: str = "json") -> None:
     """Append the fact rows of every not yet ingested file, then stop."""
-    events = spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", files_per_batch).format(fmt).load(source)
+    reader = spark.readStream.schema(LOG_SCHEMA).format(fmt)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    events = reader.load(source)
     facts = songplays_checked(catalog, events).select(*FACT_COLUMNS)
     query = (
         facts.writeStream.format("parquet")

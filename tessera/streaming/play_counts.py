@@ -59,11 +59,14 @@ def merge_batch(spark: SparkSession, events: DataFrame, plays_path: str, counts_
         fresh.unpersist()
 
 
-def run_play_counts(spark: SparkSession, source: str, checkpoint: str, root: str, files_per_batch: int = 1, fmt: str = "parquet") -> None:
+def run_play_counts(spark: SparkSession, source: str, checkpoint: str, root: str, files_per_batch: int | None = None, fmt: str = "parquet") -> None:
     """Process every file of ``source`` not yet processed, then stop.
 
     ``root`` holds the stored plays (``plays``) and the counts (``counts``)."""
-    events = spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", files_per_batch).format(fmt).load(source)
+    reader = spark.readStream.schema(LOG_SCHEMA).format(fmt)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    events = reader.load(source)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_batch(batch.sparkSession, batch, f"{root}/plays", f"{root}/counts")

@@ -1,15 +1,16 @@
 """The library stands alone: every module imports without the entry file
 or the check helpers."""
 
-import importlib
-import pkgutil
+import subprocess
 import sys
 
-import tessera
+CODE = """
+import importlib, pkgutil, sys, tessera
+for mod in pkgutil.walk_packages(tessera.__path__, "tessera."):
+    importlib.import_module(mod.name)
+assert not {m.split(".")[0] for m in sys.modules} & {"__spark_entry__", "_checks"}
+"""
 
 
 def test_library_imports_alone():
-    for mod in pkgutil.walk_packages(tessera.__path__, "tessera."):
-        importlib.import_module(mod.name)
-    assert "__spark_entry__" not in sys.modules
-    assert not any(name == "_checks" or name.startswith("_checks.") for name in sys.modules)
+    subprocess.run([sys.executable, "-c", CODE], check=True)

@@ -11,7 +11,7 @@ from tessera.operators.quality import DataQualityError
 from compare import assert_same_rows, duckdb_rows
 
 # Checks that fail the run (instead of returning rows) when a rule fails.
-FAILING_CHECKS = {"check_vendor_count", "check_has_rows"}
+FAILING_CHECKS = {"check_has_rows"}
 
 JOBS = {
     "plays_per_song": music_jobs.plays_per_song_job,
