@@ -66,7 +66,7 @@ def share_targets(sizes: Sequence[int], weights: Sequence[float], max_repeat: fl
                 targets[i] = left * weights[i] / total
             break
         for i in full:
-            targets[i] = max_repeat * sizes[i]
+            targets[i] = float(max_repeat * sizes[i])
             left -= targets[i]
         open_ = [i for i in open_ if i not in full]
     return targets
