@@ -226,10 +226,11 @@ def archived_pages(pages: DataFrame, folder: str | None = None) -> DataFrame:
         F.col("payload_bytes").alias("original_bytes"),
         F.col("payload_digest").alias("original_digest"),
     ).dropDuplicates(["refers_to"])
-    return records.join(originals, "refers_to", "left").select(
-        "page_id",
-        F.coalesce("payload_bytes", "original_bytes").alias("payload_bytes"),
-        F.coalesce("payload_digest", "original_digest").alias("payload_digest"),
-        "record_type",
-        "refers_to",
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    revisits = (
+        records.where("record_type = 'revisit'")
+        .drop("payload_bytes", "payload_digest")
+        .join(originals, "refers_to")
+        .withColumnsRenamed({"original_bytes": "payload_bytes", "original_digest": "payload_digest"})
     )
+    return records.where("record_type = 'response'").select(columns).union(revisits.select(columns))
