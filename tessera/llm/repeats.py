@@ -3,9 +3,10 @@
 A byte is removed if it lies in a string of ``SPAN`` bytes that also starts
 anywhere else, in the same document or another.  Two equal strings have the
 same smallest 32-byte hash at the same place, so only strings whose smallest
-hash occurs twice can repeat.  Those are settled in two steps, each a
-corpus-wide count: stretches of text that repeat as a whole, and then, near
-the edges of repeated passages, every single string by its hash.
+hash occurs twice can repeat.  A first corpus-wide count finds those, and the
+stretches of text that repeat as a whole.  The strings left, near the edges of
+repeated passages, are sorted as suffixes chunk by chunk; equal ones form a
+class, and a second count adds up equal classes of all chunks.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from tessera.llm.chunks import CHUNKS, chunk_texts, pack_sorted, read_totals, store_chunks, unpack_sorted, with_totals
+from tessera.llm.chunks import CHUNKS, chunk_texts, pack, pack_sorted, read_totals, store_chunks, unpack, unpack_sorted, with_totals
+from tessera.llm.suffixes import sort_suffixes
 from tessera.llm.words import BASE, byte_codes, mix, slices
 from tessera.session import run_dir
 
@@ -96,23 +98,47 @@ def stretch_keys(row) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(np.concatenate([places, ~whole]), return_counts=True)
 
 
-def span_keys(row) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the second count: the spans that the first left open."""
-    return np.unique(span_hashes(row), return_counts=True)
-
-
-def span_hashes(row) -> np.ndarray:
-    """Hash of every open span of a chunk."""
-    open_ = unpack_sorted(row.open).astype(np.int64)
-    texts = chunk_texts(row.sizes, row.data)
-    offset, out = 0, [np.zeros(0, np.uint64)]
+def joined_slices(texts: list[bytes]) -> Iterator[tuple[int, np.ndarray]]:
+    """A chunk's texts as a few byte arrays, each with its place in the chunk."""
+    offset = 0
     for a, b in slices(texts):
         joined = np.frombuffer(b"".join(texts[a:b]), np.uint8)
+        yield offset, joined
+        offset += len(joined)
+
+
+def sort_open(texts: list[bytes], open_: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort the spans at ``open_`` of a chunk's texts, slice by slice: their
+    places class by class, and the size of each class."""
+    places, members = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for offset, joined in joined_slices(texts):
         at = open_[np.searchsorted(open_, offset) : np.searchsorted(open_, offset + len(joined))] - offset
         if len(at):
-            out.append(Rolling(joined).of(at, at + SPAN))
-        offset += len(joined)
-    return np.concatenate(out)
+            order, new = sort_suffixes(joined, at, SPAN)
+            places.append(order + offset)
+            members.append(np.diff(np.append(np.flatnonzero(new), len(order))))
+    return np.concatenate(places), np.concatenate(members)
+
+
+def sorted_classes(row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A chunk's sorted spans, and the size and hash of each class of them."""
+    spans, members = unpack(row.spans, np.uint32).astype(np.int64), unpack(row.members, np.uint32).astype(np.int64)
+    firsts = spans[np.cumsum(members) - members]
+    hashes = np.zeros(len(firsts), np.uint64)
+    if len(firsts):
+        for offset, joined in joined_slices(chunk_texts(row.sizes, row.data)):
+            here = np.flatnonzero((firsts >= offset) & (firsts < offset + len(joined)))
+            if len(here):
+                at = firsts[here] - offset
+                hashes[here] = Rolling(joined).of(at, at + SPAN)
+    return spans, members, hashes
+
+
+def class_keys(row) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the second count: the classes of equal spans."""
+    _, members, hashes = sorted_classes(row)
+    keys, index = np.unique(hashes, return_inverse=True)
+    return keys, np.bincount(index, members, len(keys))
 
 
 def _settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -127,6 +153,7 @@ def _settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             # Unless all places with this hash lie in copies of the stretch,
             # parts of it may repeat elsewhere and each span counts.
             open_ = (count(least) > 1) & (count(least) > count(~whole))
+            spans, members = sort_open(chunk_texts(row.sizes, row.data), runs_to_places(first[open_], last[open_]))
             yield pd.DataFrame(
                 {
                     "chunk": [row.chunk],
@@ -134,7 +161,8 @@ def _settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     "sizes": [row.sizes],
                     "data": [row.data],
                     "repeated": [pack_sorted(runs_to_places(first[again], last[again]).astype(np.uint64))],
-                    "open": [pack_sorted(runs_to_places(first[open_], last[open_]).astype(np.uint64))],
+                    "spans": [pack(spans.astype(np.uint32))],
+                    "members": [pack(members.astype(np.uint32))],
                 }
             )
 
@@ -142,10 +170,10 @@ def _settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for row in batch.itertuples(index=False):
-            hashes, totals = span_hashes(row), read_totals(row.totals)
-            found = unpack_sorted(row.open).astype(np.int64)
+            (found, members, hashes), totals = sorted_classes(row), read_totals(row.totals)
             if len(hashes):
-                found = found[totals[np.searchsorted(np.unique(hashes), hashes)] > 1]
+                again = totals[np.searchsorted(np.unique(hashes), hashes)] > 1
+                found = found[np.repeat(again, members)]
             starts = np.concatenate([found, unpack_sorted(row.repeated).astype(np.int64)])
             texts = chunk_texts(row.sizes, row.data)
             change = np.zeros(int(row.sizes.sum()) + 1, np.int32)
@@ -173,7 +201,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "repeats")
-    settled = f"{CHUNKS}, repeated binary, open binary"
+    settled = f"{CHUNKS}, repeated binary, spans binary, members binary"
     (
         with_totals(store_chunks(docs, f"{folder}/chunks"), stretch_keys)
         .select("chunk", "doc_ids", "sizes", "data", "totals")
@@ -181,5 +209,5 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         .write.option("compression", "uncompressed")
         .parquet(f"{folder}/settled")
     )
-    chunks = with_totals(spark.read.parquet(f"{folder}/settled"), span_keys)
-    return chunks.select("doc_ids", "sizes", "data", "repeated", "open", "totals").mapInPandas(_remove, REMOVED)
+    chunks = with_totals(spark.read.parquet(f"{folder}/settled"), class_keys)
+    return chunks.select("doc_ids", "sizes", "data", "repeated", "spans", "members", "totals").mapInPandas(_remove, REMOVED)
