@@ -5,8 +5,9 @@ anywhere else, in the same document or another.  Two equal strings have the
 same smallest 32-byte hash at the same place, so only strings whose smallest
 hash occurs twice can repeat.  A first corpus-wide count finds those, and the
 stretches of text that repeat as a whole.  The strings left, near the edges of
-repeated passages, are sorted as suffixes chunk by chunk; equal ones form a
-class, and a second count adds up equal classes of all chunks.
+repeated passages, are sorted as suffixes chunk by chunk.  Those with an equal
+beside them repeat; a second count, of one string per class of equals, finds
+those whose equals are in other chunks.
 """
 
 from __future__ import annotations
@@ -107,38 +108,48 @@ def joined_slices(texts: list[bytes]) -> Iterator[tuple[int, np.ndarray]]:
         offset += len(joined)
 
 
-def sort_open(texts: list[bytes], open_: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sort the spans at ``open_`` of a chunk's texts, slice by slice: their
-    places class by class, and the size of each class."""
-    places, members = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+def sort_open(texts: list[bytes], open_: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sort the spans at ``open_`` of a chunk's texts, slice by slice: those
+    without an equal, those with one, and the first of each class of equals."""
+    single, equal, firsts = ([np.zeros(0, np.int64)] for _ in range(3))
     for offset, joined in joined_slices(texts):
         at = open_[np.searchsorted(open_, offset) : np.searchsorted(open_, offset + len(joined))] - offset
-        if len(at):
-            order, new = sort_suffixes(joined, at, SPAN)
-            places.append(order + offset)
-            members.append(np.diff(np.append(np.flatnonzero(new), len(order))))
-    return np.concatenate(places), np.concatenate(members)
-
-
-def sorted_classes(row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A chunk's sorted spans, and the size and hash of each class of them."""
-    spans, members = unpack(row.spans, np.uint32).astype(np.int64), unpack(row.members, np.uint32).astype(np.int64)
-    firsts = spans[np.cumsum(members) - members]
-    hashes = np.zeros(len(firsts), np.uint64)
-    if len(firsts):
+        order, new = sort_suffixes(joined, at, SPAN)
+        alone = new & np.append(new[1:], True)[: len(new)]
+        single.append(order[alone] + offset)
+        equal.append(order[~alone] + offset)
+        firsts.append(order[new & ~alone] + offset)
+    return tuple(np.sort(np.concatenate(x)) for x in (single, equal, firsts))
+
+
+def span_hashes(row, places: np.ndarray) -> np.ndarray:
+    """Hashes of the spans at sorted places of a chunk."""
+    out = [np.zeros(0, np.uint64)]
+    if len(places):
         for offset, joined in joined_slices(chunk_texts(row.sizes, row.data)):
-            here = np.flatnonzero((firsts >= offset) & (firsts < offset + len(joined)))
-            if len(here):
-                at = firsts[here] - offset
-                hashes[here] = Rolling(joined).of(at, at + SPAN)
-    return spans, members, hashes
+            at = places[np.searchsorted(places, offset) : np.searchsorted(places, offset + len(joined))] - offset
+            if len(at):
+                out.append(Rolling(joined).of(at, at + SPAN))
+    return np.concatenate(out)
+
+
+def class_hashes(row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of a chunk's single spans, and the hashes of all its classes:
+    the single spans' first, and whether a class has several spans."""
+    single, firsts = (unpack_sorted(x).astype(np.int64) for x in (row.single, row.firsts))
+    places = np.concatenate([single, firsts])
+    by = np.argsort(places, kind="stable")
+    hashes = np.empty(len(places), np.uint64)
+    hashes[by] = span_hashes(row, places[by])
+    return single, hashes, np.arange(len(places)) >= len(single)
 
 
 def class_keys(row) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the second count: the classes of equal spans."""
-    _, members, hashes = sorted_classes(row)
+    """Keys of the second count: the classes of equal spans; several in one
+    chunk count as two."""
+    _, hashes, several = class_hashes(row)
     keys, index = np.unique(hashes, return_inverse=True)
-    return keys, np.bincount(index, members, len(keys))
+    return keys, np.bincount(index, 1 + several, len(keys))
 
 
 def _settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -153,16 +164,16 @@ def _settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             # Unless all places with this hash lie in copies of the stretch,
             # parts of it may repeat elsewhere and each span counts.
             open_ = (count(least) > 1) & (count(least) > count(~whole))
-            spans, members = sort_open(chunk_texts(row.sizes, row.data), runs_to_places(first[open_], last[open_]))
+            single, equal, firsts = sort_open(chunk_texts(row.sizes, row.data), runs_to_places(first[open_], last[open_]))
             yield pd.DataFrame(
                 {
                     "chunk": [row.chunk],
                     "doc_ids": [row.doc_ids],
                     "sizes": [row.sizes],
                     "data": [row.data],
-                    "repeated": [pack_sorted(runs_to_places(first[again], last[again]).astype(np.uint64))],
-                    "spans": [pack(spans.astype(np.uint32))],
-                    "members": [pack(members.astype(np.uint32))],
+                    "repeated": [pack_sorted(np.union1d(runs_to_places(first[again], last[again]), equal).astype(np.uint64))],
+                    "single": [pack_sorted(single.astype(np.uint64))],
+                    "firsts": [pack_sorted(firsts.astype(np.uint64))],
                 }
             )
 
@@ -170,10 +181,9 @@ def _settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for row in batch.itertuples(index=False):
-            (found, members, hashes), totals = sorted_classes(row), read_totals(row.totals)
-            if len(hashes):
-                again = totals[np.searchsorted(np.unique(hashes), hashes)] > 1
-                found = found[np.repeat(again, members)]
+            (found, hashes, _), totals = class_hashes(row), read_totals(row.totals)
+            if len(found):
+                found = found[totals[np.searchsorted(np.unique(hashes), hashes[: len(found)])] > 1]
             starts = np.concatenate([found, unpack_sorted(row.repeated).astype(np.int64)])
             texts = chunk_texts(row.sizes, row.data)
             change = np.zeros(int(row.sizes.sum()) + 1, np.int32)
@@ -201,7 +211,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "repeats")
-    settled = f"{CHUNKS}, repeated binary, spans binary, members binary"
+    settled = f"{CHUNKS}, repeated binary, single binary, firsts binary"
     (
         with_totals(store_chunks(docs, f"{folder}/chunks"), stretch_keys)
         .select("chunk", "doc_ids", "sizes", "data", "totals")
@@ -210,4 +220,4 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         .parquet(f"{folder}/settled")
     )
     chunks = with_totals(spark.read.parquet(f"{folder}/settled"), class_keys)
-    return chunks.select("doc_ids", "sizes", "data", "repeated", "spans", "members", "totals").mapInPandas(_remove, REMOVED)
+    return chunks.select("doc_ids", "sizes", "data", "repeated", "single", "firsts", "totals").mapInPandas(_remove, REMOVED)
