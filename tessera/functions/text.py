@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,3 +52,16 @@ def hash_key(session_id, start_time) -> Column:
     return F.md5(
         F.concat(_col(session_id).cast("string"), F.date_format(_col(start_time), "yyyy-MM-dd HH:mm:ss"))
     )
+
+
+def spelling_key(col: str) -> Column:
+    """Text without differences of case, white space or accent encoding:
+    composed, in upper case, each run of white space as one space, none at the
+    ends.  Spark has no function for Unicode normal forms, so this one runs on
+    Arrow batches; apply it to distinct names."""
+
+    @F.pandas_udf("string")
+    def key(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: unicodedata.normalize("NFC", " ".join(unicodedata.normalize("NFC", t).upper().split())), na_action="ignore")
+
+    return key(F.col(col))

@@ -83,6 +83,49 @@ def station_traffic(trips: DataFrame) -> DataFrame:
     return names.join(deps, "station_id").join(arrs, "station_id").select("station_id", "station_name", "num_departures", "num_arrivals")
 
 
+def dock_balance(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """How far each station fills up and runs empty within a month, and
+    whether that exceeds its docks, so that bikes must be moved by truck.
+
+    Balances run within a station's day; a month then adds up its days, so no
+    task sorts more than one day of a station."""
+    moved = trips.dropDuplicates(["trip_id"]).select(
+        F.inline(
+            F.array(
+                F.struct(F.col("from_station_id").alias("station_id"), F.col("start_time").alias("at"), F.lit(1).alias("taken"), F.lit(0).alias("returned")),
+                F.struct(F.col("to_station_id").alias("station_id"), F.col("end_time").alias("at"), F.lit(0).alias("taken"), F.lit(1).alias("returned")),
+            )
+        )
+    )
+    instants = moved.groupBy("station_id", F.to_date("at").alias("day"), "at").agg(F.sum("taken").alias("taken"), F.sum("returned").alias("returned"))
+    change = F.col("returned") - F.col("taken")
+    within_day = Window.partitionBy("station_id", "day").orderBy("at")
+    days = (
+        instants.withColumn("balance", F.sum(change).over(within_day))
+        .groupBy("station_id", "day")
+        .agg(F.sum("taken").alias("taken"), F.sum("returned").alias("returned"), F.min("balance").alias("low"), F.max("balance").alias("high"))
+        .withColumn("month", F.trunc("day", "month").cast("date"))
+    )
+    earlier = Window.partitionBy("station_id", "month").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.sum(change).over(earlier), F.lit(0))
+    months = (
+        days.withColumn("start", start)
+        .groupBy("station_id", "month")
+        .agg(
+            F.sum("taken").alias("taken"),
+            F.sum("returned").alias("returned"),
+            F.least(F.lit(0), F.min(F.col("start") + F.col("low"))).alias("lowest"),
+            F.greatest(F.lit(0), F.max(F.col("start") + F.col("high"))).alias("highest"),
+        )
+    )
+    docks = stations.select(F.col("id").cast("long").alias("station_id"), F.col("dpcapacity").cast("int").alias("capacity"))
+    return (
+        months.withColumn("station_id", F.col("station_id").cast("long"))
+        .join(docks, "station_id", "left")
+        .withColumn("needs_truck", F.col("highest") - F.col("lowest") > F.col("capacity"))
+    )
+
+
 def _station_uses(trips: DataFrame) -> DataFrame:
     """Each trip as two uses: its origin at start and its destination at end."""
     return trips.select(
@@ -273,3 +316,9 @@ def check_constraints_job(spark: SparkSession, folder: str) -> DataFrame:
 def station_traffic_job(spark: SparkSession, folder: str) -> DataFrame:
     """Departures and arrivals per station, from the trips table."""
     return station_traffic(_trips(spark, folder))
+
+
+def station_dock_balance_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly dock balance of every station."""
+    prepare(spark)
+    return dock_balance(read_table(spark, folder, "bike_trips"), read_table(spark, folder, "bike_stations"))

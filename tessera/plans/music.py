@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.text import hash_key, not_blank
+from tessera.functions.text import hash_key, not_blank, spelling_key
 from tessera.functions.time import calendar_parts, epoch_millis, epoch_whole_seconds
 from tessera.operators.merge import first_last_upsert, latest_per_key, sequence_ids
 
@@ -438,3 +438,47 @@ def songplays_checked(catalog: DataFrame, log: DataFrame) -> DataFrame:
     p = plays(log).withColumn("_len", F.floor("length")).join(cat, ["song", "artist", "_len"], "left")
     start = epoch_whole_seconds("ts")
     return _fact_columns(p, start, hash_key("sessionId", start))
+
+
+def resolve_plays(catalog: DataFrame, log: DataFrame) -> DataFrame:
+    """The catalog song of each play, however title and artist are spelled:
+    among equal names the one closest in length, then the lowest song_id.
+
+    Names are compared once per distinct (song, artist, length), so a popular
+    song costs one comparison; plays without a match keep their row."""
+    played = distinct_plays(log).select(*PLAY_ID, "song", "artist", "length")
+    names = played.select("song", "artist", "length").distinct()
+    names = names.select("*", spelling_key("song").alias("_song"), spelling_key("artist").alias("_artist"))
+    songs = catalog.select("title", "artist_name", "duration", "song_id", "artist_id").distinct()
+    songs = songs.select(spelling_key("title").alias("_song"), spelling_key("artist_name").alias("_artist"), "duration", "song_id", "artist_id")
+    gap = F.abs(F.col("duration") - F.col("length")).alias("length_gap")
+    best = names.join(songs, ["_song", "_artist"]).groupBy("song", "artist", "length").agg(F.min(F.struct(gap, "song_id", "artist_id")).alias("_m"))
+    p, b = played.alias("p"), best.alias("b")
+    same = (F.col("p.song") == F.col("b.song")) & (F.col("p.artist") == F.col("b.artist")) & F.col("p.length").eqNullSafe(F.col("b.length"))
+    return p.join(b, same, "left").select(
+        F.col("sessionId").alias("session_id"),
+        F.col("itemInSession").alias("item_in_session"),
+        "_m.song_id",
+        "_m.artist_id",
+        "_m.length_gap",
+    )
+
+
+def songs_heard_together(catalog: DataFrame, log: DataFrame, top: int = 10) -> DataFrame:
+    """For each song the ``top`` others that share most sessions with it.
+
+    Each pair is counted once and then listed for both of its songs."""
+    length = F.floor("length").alias("_len")
+    heard = plays(log).select("sessionId", "song", "artist", length).distinct().join(catalog_keys(catalog), ["song", "artist", "_len"])
+    heard = heard.select("sessionId", "song_id").distinct()
+    pairs = (
+        heard.join(heard.withColumnRenamed("song_id", "other_song_id"), "sessionId")
+        .where("song_id < other_song_id")
+        .groupBy("song_id", "other_song_id")
+        .agg(F.count(F.lit(1)).alias("sessions"))
+    )
+    one_way = F.struct("song_id", "other_song_id", "sessions")
+    other_way = F.struct(F.col("other_song_id").alias("song_id"), F.col("song_id").alias("other_song_id"), "sessions")
+    best_first = Window.partitionBy("song_id").orderBy(F.desc("sessions"), "other_song_id")
+    both = pairs.select(F.inline(F.array(one_way, other_way)))
+    return both.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= top).select("song_id", "rank", "other_song_id", "sessions")

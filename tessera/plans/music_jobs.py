@@ -19,7 +19,7 @@ from tessera.plans import music
 from tessera.schemas import COMPACT_EVENT_SCHEMA, LOG_SCHEMA, SONG_SCHEMA
 from tessera.session import prepare, run_dir
 from tessera.sources.files import read_csv
-from tessera.sources.sinks import ensure_table, read_stored, replace_table, write_clustered, write_csv_quoted, write_partitioned
+from tessera.sources.sinks import ensure_table, load_by_position, read_stored, replace_table, reset_tables, write_clustered, write_csv_quoted, write_partitioned
 from tessera.tables import read_table
 
 SONG_TABLE_COLUMNS = ["song_id", "title", "artist_id", "year", "duration"]
@@ -357,3 +357,33 @@ def star_lake_load(spark: SparkSession, song_root: str, log_root: str, out_root:
         "user_agent",
     )
 
+
+
+def play_song_resolution_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog song of each play, tolerant of spelling and track length."""
+    return music.resolve_plays(*_inputs(spark, folder))
+
+
+def songs_heard_together_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Listeners of a song also played: ten songs per song, by shared sessions."""
+    return music.songs_heard_together(*_inputs(spark, folder))
+
+
+def star_dimensions_reload_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Recreate the four dimension tables and load them three times: first,
+    again appending, again replacing.  Returns each table's rows after each
+    load, which shows what a rerun of either kind leaves behind."""
+    catalog, log = _inputs(spark, folder)
+    root = out_dir or run_dir(spark, "star_dimensions")
+    rows = {
+        "users": music.dim_users_distinct(log),
+        "songs": music.dim_songs(catalog),
+        "artists": music.dim_artists(catalog),
+        "time": music.dim_time(log),
+    }
+    reset_tables(spark, root, {name: df.schema for name, df in rows.items()})
+    counts = [
+        (name, *(load_by_position(spark, df, f"{root}/{name}", overwrite).count() for overwrite in (False, False, True)))
+        for name, df in rows.items()
+    ]
+    return spark.createDataFrame(counts, "table_name string, loaded_rows long, appended_rows long, replaced_rows long")

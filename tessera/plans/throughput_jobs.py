@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.plans import throughput as tp
+from tessera.schemas import KPI_REPORT_SCHEMA
 from tessera.session import prepare, run_dir
+from tessera.sources.jdbc import read_report_csv
 from tessera.sources.sinks import replace_table, write_csv, write_partitioned
 from tessera.tables import read_table
 
@@ -152,3 +154,33 @@ def kpi_extract_archive_job(spark: SparkSession, folder: str, out_dir: str | Non
 def kpi_percentiles_approx_job(spark: SparkSession, folder: str) -> DataFrame:
     """The report's percentile KPIs from the approximate operator."""
     return tp.kpi_percentiles_approx(_extract(spark, folder))
+
+
+def kpi_report_parquet_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The KPI report as a typed table partitioned by day, for downstream
+    jobs, with the CSV for publishing beside it."""
+    metrics = _extract(spark, folder)
+    tp.check_report_input(metrics)
+    root = out_dir or run_dir(spark, "kpi_report")
+    write_partitioned(tp.kpi_report(metrics), f"{root}/kpi_report_daily", ["day"])
+    report = _stored_report(spark, f"{root}/kpi_report_daily")
+    write_csv(tp.report_csv_rows(report), f"{root}/kpi_report.csv")
+    return report
+
+
+def _stored_report(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(KPI_REPORT_SCHEMA).parquet(path).select(*KPI_REPORT_SCHEMA.names)
+
+
+def publish_report_files(spark: SparkSession, csv: str, target: str) -> DataFrame:
+    """Publish a report CSV into a table partitioned by day: the days in the
+    CSV are replaced, all others stay.  Returns the whole table."""
+    write_partitioned(read_report_csv(spark, csv), target, ["day"], dynamic=True)
+    return _stored_report(spark, target)
+
+
+def kpi_publish_files_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Build the KPI report CSV and publish it into a table of daily files."""
+    root = out_dir or run_dir(spark, "kpi_publish")
+    kpi_report_job(spark, folder, root)
+    return publish_report_files(spark, f"{root}/kpi_report.csv", f"{root}/published")

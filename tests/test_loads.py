@@ -4,10 +4,12 @@ import datetime as dt
 import glob
 
 import pytest
+from compare import assert_same_rows
 
 from tessera import session
 from tessera.operators.percentiles import weighted_percentiles
-from tessera.plans import bikeshare, throughput
+from tessera.plans import bikeshare, music_jobs, throughput, throughput_jobs
+from tessera.plans.oracle import ORACLE_SQL
 from tessera.plans.throughput_jobs import check_vendor_count_job
 from tessera.operators.quality import DataQualityError
 from tessera.sources.files import file_manifest
@@ -82,3 +84,30 @@ def test_vendor_check_reports_or_fails(spark, scratch):
     assert (row.distinct_vendors, row.passed) == (3, False)
     with pytest.raises(DataQualityError):
         check_vendor_count_job(spark, scratch, fail=True)
+
+
+def test_report_is_stored_by_day(spark, small, scratch):
+    for _ in range(2):
+        report = throughput_jobs.kpi_report_parquet_job(spark, small, scratch)
+        assert_same_rows(report, small, ORACLE_SQL["kpi_report"])
+    assert glob.glob(f"{scratch}/kpi_report_daily/day=*") and glob.glob(f"{scratch}/kpi_report.csv/*.csv")
+
+
+def test_publishing_replaces_only_its_days(spark, small, scratch):
+    published = throughput_jobs.kpi_publish_files_job(spark, small, scratch)
+    rows = sorted(published.collect(), key=str)
+    day = rows[0].day
+    one = throughput.report_csv_rows(published.where(published.day == day).limit(1))
+    one.write.option("header", True).csv(f"{scratch}/one.csv")
+    after = throughput_jobs.publish_report_files(spark, f"{scratch}/one.csv", f"{scratch}/published").collect()
+    assert sum(r.day == day for r in after) == 1
+    assert sorted((r for r in after if r.day != day), key=str) == [r for r in rows if r.day != day]
+    again = throughput_jobs.publish_report_files(spark, f"{scratch}/kpi_report.csv", f"{scratch}/published")
+    assert sorted(again.collect(), key=str) == rows
+    assert all(r.value is None or r.value == round(r.value, 3) for r in rows)
+
+
+def test_dimension_reruns_append_or_replace(spark, small, scratch):
+    for _ in range(2):
+        for r in music_jobs.star_dimensions_reload_job(spark, small, scratch).collect():
+            assert r.loaded_rows > 0 and (r.appended_rows, r.replaced_rows) == (2 * r.loaded_rows, r.loaded_rows)

@@ -35,6 +35,9 @@ JOBS = {
     "events_compact_csv": music_jobs.events_compact_csv_job,
     "query_tables_load": music_jobs.query_tables_load_job,
     "star_checked_load": music_jobs.star_checked_load_job,
+    "play_song_resolution": music_jobs.play_song_resolution_job,
+    "songs_heard_together": music_jobs.songs_heard_together_job,
+    "station_dock_balance": bikeshare.station_dock_balance_job,
     "rides_per_bike": bikeshare.rides_per_bike_job,
     "stations_per_city": bikeshare.stations_per_city_job,
     "bike_duration_facts": bikeshare.bike_duration_facts_job,
