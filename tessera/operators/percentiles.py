@@ -24,8 +24,8 @@ put all of it in one task.  Instead:
    ``min_by`` aggregates, which combine map-side.
 
 The approximate variant stops after step 3: it keeps two knots per bin (the
-first row of the bin and the bin end), so the raw rows are only hash-aggregated
-and never sorted.  Inside a bin the true curve and the approximation both stay
+first row of the bin and the bin end), so each task reduces its rows to bins
+before the shuffle.  Inside a bin the true curve and the approximation both stay
 between the bin's smallest and largest value, so the relative error is at most
 the bin width.
 """
@@ -144,12 +144,34 @@ def cumulative_share(
     return rw.select(*df.columns, share.alias(out))
 
 
+def _not_negative(weight: str) -> Column:
+    """The weight; a negative one fails the query, as no percentile exists."""
+    w = F.col(weight)
+    return F.when(w < 0, F.raise_error(F.lit(f"negative weight in {weight}"))).otherwise(w)
+
+
+def _sorted_rows(df: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
+    """Rows of small groups in value order, in the form of ``_exact_runs``:
+    one window over each group, whose shuffle also serves the aggregation."""
+    group = Window.partitionBy(*keys)
+    order = group.orderBy(F.col("_v").asc_nulls_last(), F.col("_w").asc_nulls_last())
+    rows = df.select(*keys, F.col(value).cast("double").alias("_v"), _not_negative(weight).alias("_w"))
+    return rows.select(
+        "*",
+        F.row_number().over(order).alias("_ord"),
+        F.lit(1).cast("long").alias("_n"),
+        F.coalesce(F.sum("_w").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_cs"),
+        F.sum("_w").over(group).alias("_tw"),
+        F.max(F.col("_w").isNull()).over(group).alias("_bad"),
+    )
+
+
 def _exact_runs(df: DataFrame, keys: Sequence[str], value: str, weight: str, carry: Sequence[str] = ()) -> DataFrame:
     """Runs of identical (value, weight) rows, each with the weight before it
     (_cs), its group total (_tw) and the group's NULL-weight flag (_bad).
     ``carry`` columns are summed per run, to be summed again per group."""
     keys, carry = list(keys), list(carry)
-    rows = df.select(*keys, F.col(value).cast("double").alias("_v"), F.col(weight).alias("_w"), *carry).withColumn(
+    rows = df.select(*keys, F.col(value).cast("double").alias("_v"), _not_negative(weight).alias("_w"), *carry).withColumn(
         "_bin", value_bin(F.col("_v"))
     )
     runs = rows.groupBy(*keys, "_bin", "_v", "_w").agg(F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(c) for c in carry])
@@ -182,7 +204,7 @@ def _exact_runs(df: DataFrame, keys: Sequence[str], value: str, weight: str, car
 def _approx_runs(df: DataFrame, keys: Sequence[str], value: str, weight: str, rel_width: float) -> DataFrame:
     """Two knots per value bin: the bin's first row and the bin's end."""
     keys = list(keys)
-    rows = df.select(*keys, F.col(value).cast("double").alias("_v"), F.col(weight).alias("_w"))
+    rows = df.select(*keys, F.col(value).cast("double").alias("_v"), _not_negative(weight).alias("_w"))
     bins = (
         rows.withColumn("_bin", value_bin(F.col("_v"), rel_width))
         .groupBy(*keys, "_bin")
@@ -281,6 +303,20 @@ def weighted_percentiles(
     return _interpolate(_exact_runs(df, keys, value, weight, carry), keys, percents, names, carry)
 
 
+def weighted_percentiles_small_groups(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    weight: str,
+    percents: Sequence[float],
+    names: Sequence[str] | None = None,
+) -> DataFrame:
+    """The same percentiles with one shuffle, for groups that are small by
+    nature (the days of one cell): each group is sorted whole in one task."""
+    names = list(names or [f"p{p:g}" for p in percents])
+    return _interpolate(_sorted_rows(df, keys, value, weight), keys, percents, names)
+
+
 def approx_weighted_percentiles(
     df: DataFrame,
     keys: Sequence[str],
@@ -290,7 +326,7 @@ def approx_weighted_percentiles(
     names: Sequence[str] | None = None,
     rel_width: float = APPROX_BIN_WIDTH,
 ) -> DataFrame:
-    """Weighted percentiles within ``rel_width`` relative error, from one hash
+    """Weighted percentiles within ``rel_width`` relative error, from one
     aggregation of the rows; the same NULL rules as the exact form."""
     names = list(names or [f"p{p:g}" for p in percents])
     return _interpolate(_approx_runs(df, keys, value, weight, rel_width), keys, percents, names)

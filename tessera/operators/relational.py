@@ -9,19 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def project_rename(df: DataFrame, mapping: Mapping[str, str | Column], constants: Mapping[str, object] | None = None) -> DataFrame:
-    """Select, rename and reorder columns (output name -> source column or
-    expression) and add constant tag columns."""
-    cols = [(F.col(src) if isinstance(src, str) else src).alias(out) for out, src in mapping.items()]
-    cols += [F.lit(v).alias(k) for k, v in (constants or {}).items()]
-    return df.select(*cols)
-
-
-def filter_not_null(df: DataFrame, *cols: str) -> DataFrame:
-    """Drop rows holding a NULL in any of the key columns."""
-    return df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
-
-
 def filter_time_window(df: DataFrame, col: str, start, end) -> DataFrame:
     """Keep the half-open range [start, end) of a date or timestamp column.
 
@@ -30,16 +17,6 @@ def filter_time_window(df: DataFrame, col: str, start, end) -> DataFrame:
     return df.where((c >= F.lit(start)) & (c < F.lit(end)))
 
 
-def order_rows(df: DataFrame, *keys: tuple[str, bool]) -> DataFrame:
-    """Global sort; each key is (column, ascending).  NULLs go last either way."""
-    return df.orderBy(*[F.col(k).asc_nulls_last() if asc else F.col(k).desc_nulls_last() for k, asc in keys])
-
-
-def preview_rows(df: DataFrame, n: int = 5, order: Sequence[str] = ()) -> DataFrame:
-    """First n rows; in no defined order unless an order is given."""
-    return (df.orderBy(*order) if order else df).limit(n)
-
-
 def union_by_name(*dfs: DataFrame) -> DataFrame:
     """Stack tables by column name, keeping duplicates; missing columns are NULL."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)
@@ -70,11 +47,3 @@ def group_facts(df: DataFrame, fact: str, group: str) -> DataFrame:
 def count_per_key(df: DataFrame, key: str, name: str) -> DataFrame:
     """COUNT(key) per key: a NULL key forms its own row with count 0."""
     return df.groupBy(key).agg(F.count(key).alias(name))
-
-
-def sql_over_views(spark, views: Mapping[str, DataFrame], query: str, args: Mapping[str, object] | None = None) -> DataFrame:
-    """Name DataFrames as temporary views and query them with SQL; named
-    parameters (``:name``) are bound, not pasted into the text."""
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(query, args=dict(args or {}))

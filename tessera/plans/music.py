@@ -33,9 +33,14 @@ def plays(log: DataFrame) -> DataFrame:
     return log.where(F.col("page") == PLAY_PAGE)
 
 
-def distinct_plays(log: DataFrame) -> DataFrame:
-    """One row per play: exact copies share (sessionId, itemInSession)."""
-    return plays(log).dropDuplicates(PLAY_ID)
+def distinct_plays(log: DataFrame, *columns: str) -> DataFrame:
+    """One row per play: exact copies share (sessionId, itemInSession).
+
+    Naming the columns needed besides these two keeps the others out of the
+    shuffle and lets Spark remove the copies by hashing instead of sorting."""
+    if not columns:
+        return plays(log).dropDuplicates(PLAY_ID)
+    return plays(log).select(*PLAY_ID, *columns).distinct()
 
 
 def user_id(col: str = "userId") -> Column:
@@ -148,7 +153,7 @@ def plays_per_song(catalog: DataFrame, log: DataFrame) -> DataFrame:
     """Plays and distinct listeners per catalog song, matching on title,
     artist and whole-second length.  Plays are first summed per
     (song, artist, length, user), so the join sees one row per listener."""
-    p = distinct_plays(log).select("song", "artist", F.floor("length").alias("_len"), "userId")
+    p = distinct_plays(log, "song", "artist", "length", "userId").select("song", "artist", F.floor("length").alias("_len"), "userId")
     per_key = p.groupBy("song", "artist", "_len", "userId").agg(F.count(F.lit(1)).alias("_n"))
     matched = per_key.join(catalog_keys(catalog), ["song", "artist", "_len"])
     return matched.groupBy("song_id").agg(
@@ -162,7 +167,7 @@ def top_songs_per_day(catalog: DataFrame, log: DataFrame, k: int = 10) -> DataFr
 
     ``row_number() <= k`` lets Spark cut each partition to its local top k
     before the shuffle (window group limit)."""
-    p = distinct_plays(log).select(
+    p = distinct_plays(log, "ts", "song", "artist", "length").select(
         F.to_date(epoch_millis("ts")).alias("day"), "song", "artist", F.floor("length").alias("_len")
     )
     per_key = p.groupBy("day", "song", "artist", "_len").agg(F.count(F.lit(1)).alias("_n"))
@@ -175,7 +180,7 @@ def top_songs_per_day(catalog: DataFrame, log: DataFrame, k: int = 10) -> DataFr
 
 def plays_by_level_hour(log: DataFrame) -> DataFrame:
     """Plays and active users per UTC day, hour and subscription level."""
-    p = distinct_plays(log).withColumn("_t", epoch_millis("ts"))
+    p = distinct_plays(log, "ts", "level", "userId").withColumn("_t", epoch_millis("ts"))
     return p.groupBy(F.to_date("_t").alias("day"), F.hour("_t").alias("hour"), "level").agg(
         F.count(F.lit(1)).alias("plays"),
         F.count_distinct(F.when(not_blank("userId"), F.col("userId"))).alias("users"),
@@ -189,7 +194,7 @@ def level_changes(log: DataFrame) -> DataFrame:
     instead compared within (user, day); the first play of a day is compared
     with the level the user last had on an earlier day, taken from a small
     per-(user, day) summary."""
-    p = distinct_plays(log).where(not_blank("userId")).select(
+    p = distinct_plays(log, "ts", "level", "userId").where(not_blank("userId")).select(
         user_id().alias("user_id"), "ts", "sessionId", "itemInSession", "level", F.floor(F.col("ts") / 86_400_000).alias("_day")
     )
     in_day = Window.partitionBy("user_id", "_day").orderBy(*PLAY_ORDER)
@@ -208,7 +213,7 @@ def play_match_quality(catalog: DataFrame, log: DataFrame) -> DataFrame:
     (title, artist, duration), whole-second length, title and artist, artist
     only, or none.  Plays are summed per (song, artist, length) before the
     four lookups, each of which joins a deduplicated key set."""
-    per_key = distinct_plays(log).groupBy("song", "artist", "length").agg(F.count(F.lit(1)).alias("_n"))
+    per_key = distinct_plays(log, "song", "artist", "length").groupBy("song", "artist", "length").agg(F.count(F.lit(1)).alias("_n"))
     exact = catalog.select(F.col("title").alias("song"), F.col("artist_name").alias("artist"), F.col("duration").alias("length")).distinct().withColumn("_exact", F.lit(True))
     whole = catalog.select(F.col("title").alias("song"), F.col("artist_name").alias("artist"), F.floor("duration").alias("_len")).distinct().withColumn("_whole", F.lit(True))
     pair = catalog.select(F.col("title").alias("song"), F.col("artist_name").alias("artist")).distinct().withColumn("_pair", F.lit(True))
@@ -233,7 +238,7 @@ def play_match_quality(catalog: DataFrame, log: DataFrame) -> DataFrame:
 def play_surrogate_ids(log: DataFrame) -> DataFrame:
     """A repeatable integer ID per play, numbering plays in (ts, sessionId,
     itemInSession) order from 1; minute buckets spread the numbering."""
-    p = distinct_plays(log).select("ts", "sessionId", "itemInSession")
+    p = distinct_plays(log, "ts")
     ids = sequence_ids(p, PLAY_ORDER, F.floor(F.col("ts") / 60_000), out="songplay_id", start=1)
     return ids.select(
         "songplay_id",
@@ -245,7 +250,7 @@ def play_surrogate_ids(log: DataFrame) -> DataFrame:
 
 def play_hash_key_collisions(log: DataFrame) -> DataFrame:
     """Session-plus-whole-second MD5 keys shared by two or more distinct plays."""
-    p = distinct_plays(log).select("sessionId", epoch_whole_seconds("ts").alias("start_time"))
+    p = distinct_plays(log, "ts").select("sessionId", epoch_whole_seconds("ts").alias("start_time"))
     keyed = p.withColumn("songplay_id", hash_key("sessionId", "start_time"))
     return (
         keyed.groupBy("songplay_id", F.col("sessionId").alias("session_id"), "start_time")
@@ -446,7 +451,7 @@ def resolve_plays(catalog: DataFrame, log: DataFrame) -> DataFrame:
 
     Names are compared once per distinct (song, artist, length), so a popular
     song costs one comparison; plays without a match keep their row."""
-    played = distinct_plays(log).select(*PLAY_ID, "song", "artist", "length")
+    played = distinct_plays(log, "song", "artist", "length")
     names = played.select("song", "artist", "length").distinct()
     names = names.select("*", spelling_key("song").alias("_song"), spelling_key("artist").alias("_artist"))
     songs = catalog.select("title", "artist_name", "duration", "song_id", "artist_id").distinct()

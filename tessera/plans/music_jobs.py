@@ -23,6 +23,10 @@ from tessera.sources.sinks import ensure_table, load_by_position, read_stored, r
 from tessera.tables import read_table
 
 SONG_TABLE_COLUMNS = ["song_id", "title", "artist_id", "year", "duration"]
+KEYED_STAR_COLUMNS = [
+    "table_name", "songplay_id", "user_id", "level", "first_name", "last_name", "gender",
+    "start_time", "song_id", "artist_id", "session_id", "location", "user_agent",
+]
 
 
 def load_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,29 +220,42 @@ def insert_new_by_day(spark: SparkSession, path: str, incoming: DataFrame, keys:
     write_partitioned(insert_ignore(stored, rows, keys, unique), path, ["start_date"], mode="append")
 
 
+def merge_plays(spark: SparkSession, catalog: DataFrame, log: DataFrame, root: str) -> None:
+    """Merge one batch of the log into the keyed star's facts and users.
+
+    The stored tables depend neither on the order of the batches nor on how
+    often one is fed."""
+    # One fact per distinct play, so the batch already holds each key once.
+    insert_new_by_day(spark, f"{root}/songplays", music.songplays_keyed(catalog, log), ["songplay_id"], "start_time", unique=True)
+    users_path = f"{root}/users"
+    stored_users = read_stored(spark, users_path)
+    replace_table(music.merge_users(stored_users, log), users_path, reads_itself=stored_users is not None)
+
+
+def keyed_star_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The stored facts and users as one table, told apart by ``table_name``;
+    columns that a table lacks are NULL."""
+    facts = spark.read.parquet(f"{root}/songplays").select(F.lit("songplays").alias("table_name"), *music.FACT_COLUMNS)
+    users = spark.read.parquet(f"{root}/users").select(F.lit("users").alias("table_name"), *music.USER_COLUMNS)
+    return facts.unionByName(users, allowMissingColumns=True).select(*KEYED_STAR_COLUMNS)
+
+
 def star_keyed_load(spark: SparkSession, catalog: DataFrame, log: DataFrame, root: str) -> DataFrame:
     """Keyed star: songplays keyed by play, upserted users, insert-once songs,
     artists and times.  Reruns and batches in any order add nothing twice.
 
     Facts and times are partitioned by day, so a batch only reads the stored
     days it touches."""
-    fact_path = f"{root}/songplays"
-    # One fact per distinct play and one time row per distinct timestamp, so
-    # both inputs already hold each key once.
-    insert_new_by_day(spark, fact_path, music.songplays_keyed(catalog, log), ["songplay_id"], "start_time", unique=True)
+    merge_plays(spark, catalog, log, root)
     insert_new_by_day(spark, f"{root}/time", music.dim_time(log, "monday0"), ["start_time"], "start_time", unique=True)
 
-    users_path = f"{root}/users"
-    stored_users = read_stored(spark, users_path)
-    replace_table(music.merge_users(stored_users, log), users_path, reads_itself=stored_users is not None)
-
     for name, rows, key in [
         ("songs", music.dim_songs(catalog), "song_id"),
         ("artists", music.dim_artists(catalog), "artist_id"),
     ]:
         path = f"{root}/{name}"
         insert_ignore(read_stored(spark, path), rows, [key]).write.mode("append").parquet(path)
-    return spark.read.parquet(fact_path).select(*music.FACT_COLUMNS)
+    return spark.read.parquet(f"{root}/songplays").select(*music.FACT_COLUMNS)
 
 
 def star_keyed_load_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

@@ -28,6 +28,7 @@ from tessera.operators.percentiles import (
     cumulative_share,
     plain_percentiles,
     weighted_percentiles,
+    weighted_percentiles_small_groups,
 )
 from tessera.operators.relational import filter_time_window, melt, stack_groups, union_by_name
 from tessera.schemas import CELL_METRIC_COLUMNS, CLASSES
@@ -40,6 +41,7 @@ PARTIAL_SUFFIX = "-PART"
 # Report groups whose labels contain these are hidden after aggregation.
 HIDDEN_SUBMARKET = "-PART"
 HIDDEN_MARKET = "Unknown"
+ROUNDING = 1e-9  # relative difference that comes from floating-point sums
 
 QCI_TOTAL = "QCI 6+7+8+9"
 REPORT_PERCENTS = (5, 10, 15, 20)
@@ -286,7 +288,7 @@ def kpi_report(metrics: DataFrame) -> DataFrame:
 
 def kpi_percentiles_approx(metrics: DataFrame) -> DataFrame:
     """The report's four percentile KPIs from the approximate operator: one
-    hash aggregation of the expanded rows instead of a sort per group."""
+    aggregation of the expanded rows instead of a sort per group."""
     expanded = _expand_levels(class_rows(metrics))
     values = approx_weighted_percentiles(expanded, LEVEL_KEYS, "rate", "weight", REPORT_PERCENTS, PERCENTILE_KPIS)
     labelled = _label_groups(values, metrics)
@@ -319,7 +321,33 @@ def check_report_input(metrics: DataFrame, vendors: int = 2, null_is_vendor: boo
 def cell_percentiles(metrics: DataFrame) -> DataFrame:
     """Weighted rate percentiles per cell and class (6 to 9) over all days."""
     rows = class_rows(metrics, with_total=False)
-    return weighted_percentiles(rows, ["cell", "qci"], "rate", "weight", [5, 10, 15, 20, 50], ["p5", "p10", "p15", "p20", "p50"])
+    return weighted_percentiles_small_groups(
+        rows, ["cell", "qci"], "rate", "weight", [5, 10, 15, 20, 50], ["p5", "p10", "p15", "p20", "p50"]
+    )
+
+
+def cells_behind_p5(metrics: DataFrame) -> DataFrame:
+    """Cells at or below their submarket's 5th percentile rate of the day.
+
+    Per (market, submarket, cell, class): the days the cell was that slow, the
+    days it was measured and the bearer setups of the slow days.  Repeated rows
+    weigh in the percentile, as in the report, but count as one day."""
+    shown = ~F.col("submarket").contains(HIDDEN_SUBMARKET) & ~F.col("market").contains(HIDDEN_MARKET)
+    rows = class_rows(metrics.where(shown), with_total=False)
+    group = ["day", "market", "submarket", "qci"]
+    p5 = weighted_percentiles(rows, group, "rate", "weight", [5], ["p5"])
+    days = rows.where(F.col("rate").isNotNull()).select(*group, "cell", "rate", "weight").distinct()
+    slow = F.col("rate") <= F.col("p5") + F.abs("p5") * ROUNDING
+    return (
+        days.join(p5, group)
+        .groupBy("market", "submarket", "cell", "qci")
+        .agg(
+            F.count_if(slow).alias("slow_days"),
+            F.count(F.lit(1)).alias("measured_days"),
+            F.sum(F.when(slow, F.col("weight"))).alias("setups"),
+        )
+        .where(F.col("slow_days") > 0)
+    )
 
 
 def submarket_plain_percentiles(metrics: DataFrame) -> DataFrame:

@@ -78,6 +78,11 @@ def weighted_percentiles_job(spark: SparkSession, folder: str) -> DataFrame:
     return tp.cell_percentiles(_extract(spark, folder))
 
 
+def cells_behind_p5_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Cells that make up each submarket's slowest 5% of a day, per class."""
+    return tp.cells_behind_p5(_extract(spark, folder))
+
+
 def plain_percentiles_job(spark: SparkSession, folder: str) -> DataFrame:
     """Unweighted total-rate percentiles per market and submarket."""
     return tp.submarket_plain_percentiles(_extract(spark, folder))

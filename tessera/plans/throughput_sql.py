@@ -176,6 +176,19 @@ WEIGHTED_PERCENTILES = f"""SELECT cell, qci, max(value) FILTER (WHERE p = 5) AS
 FROM ({percentile_sql(f"SELECT cell, qci, rate AS v, weight AS w FROM ({class_rows_sql(PARSED_EXTRACT, with_total=False)})", ["cell", "qci"], [5, 10, 15, 20, 50])})
 GROUP BY cell, qci"""
 
+CELLS_BEHIND_P5 = f"""WITH c AS (
+  SELECT * FROM ({class_rows_sql(PARSED_EXTRACT, with_total=False)}) WHERE NOT contains(submarket, '-PART') AND NOT contains(market, 'Unknown')
+), d AS (
+  SELECT DISTINCT day, market, submarket, qci, cell, rate, weight FROM c WHERE rate IS NOT NULL
+), j AS (
+  SELECT d.*, coalesce(d.rate <= p.value * (1 + 1e-9), false) AS slow
+  FROM d JOIN ({percentile_sql("SELECT day, market, submarket, qci, rate AS v, weight AS w FROM c", ["day", "market", "submarket", "qci"], [5])}) p
+    USING (day, market, submarket, qci)
+)
+SELECT market, submarket, cell, qci, count(*) FILTER (slow) AS slow_days, count(*) AS measured_days,
+  CAST(sum(weight) FILTER (slow) AS BIGINT) AS setups
+FROM j GROUP BY market, submarket, cell, qci HAVING count(*) FILTER (slow) > 0"""
+
 PLAIN_PERCENTILES = f"""SELECT market, submarket,
   quantile_cont(total_rate, 0.05) AS p5, quantile_cont(total_rate, 0.10) AS p10, quantile_cont(total_rate, 0.15) AS p15,
   quantile_cont(total_rate, 0.20) AS p20, quantile_cont(total_rate, 0.50) AS p50
@@ -209,6 +222,7 @@ ORACLE_SQL = {
     "cell_class_long": CELL_CLASS_LONG,
     "weighted_percentiles": WEIGHTED_PERCENTILES,
     "plain_percentiles": PLAIN_PERCENTILES,
+    "cells_behind_p5": CELLS_BEHIND_P5,
     "cumulative_share": CUMULATIVE_SHARE,
     "feed_join_gaps": FEED_JOIN_GAPS,
 }

@@ -57,6 +57,7 @@ JOBS = {
     "cell_class_long": throughput_jobs.cell_class_long_job,
     "weighted_percentiles": throughput_jobs.weighted_percentiles_job,
     "plain_percentiles": throughput_jobs.plain_percentiles_job,
+    "cells_behind_p5": throughput_jobs.cells_behind_p5_job,
     "cumulative_share": throughput_jobs.cumulative_share_job,
     "kpi_report": throughput_jobs.kpi_report_job,
     "kpi_report_from_feeds": throughput_jobs.kpi_report_from_feeds_job,

@@ -8,6 +8,7 @@ from tessera.operators.percentiles import (
     cumulative_share,
     plain_percentiles,
     weighted_percentiles,
+    weighted_percentiles_small_groups,
 )
 
 PERCENTS = [5, 10, 15, 20, 50, 100]
@@ -167,3 +168,21 @@ def test_properties_partitioning_and_monotone(spark):
         finite = [v for v in vals if v is not None]
         if len(finite) == len(vals):
             assert all(x <= y + 1e-9 for x, y in zip(finite, finite[1:])), (g, vals)
+
+
+def test_small_groups_form_gives_the_same(spark):
+    rng = random.Random(5)
+    rows = [(g, rng.choice([None, 1.0, 2.0, 2.5, 7.0]), rng.choice([0, 1, 3])) for g in range(40) for _ in range(rng.randint(1, 9))]
+    rows += [(None, 3.0, 1), (99, 1.0, None), (99, 2.0, 4), (98, 5.0, 0)]
+    df = spark.createDataFrame(rows, "g int, v double, w int")
+    one = weighted_percentiles(df, ["g"], "v", "w", PERCENTS).collect()
+    two = weighted_percentiles_small_groups(df, ["g"], "v", "w", PERCENTS).collect()
+    rounded = lambda rows: sorted((str([x if x is None else round(x, 9) for x in r]) for r in rows))
+    assert rounded(one) == rounded(two)
+
+
+@pytest.mark.parametrize("form", [weighted_percentiles, weighted_percentiles_small_groups, approx_weighted_percentiles])
+def test_negative_weight_fails(spark, form):
+    df = spark.createDataFrame([(1, 1.0, 2), (1, 2.0, -1)], "g int, v double, w int")
+    with pytest.raises(Exception, match="negative weight"):
+        form(df, ["g"], "v", "w", [50]).collect()

@@ -6,28 +6,14 @@ from pyspark.sql import functions as F
 
 from tessera.operators.relational import (
     count_per_key,
-    filter_not_null,
     filter_time_window,
     group_facts,
     melt,
-    order_rows,
-    preview_rows,
-    project_rename,
     stack_groups,
     union_by_name,
 )
 
 
-def test_projection_filters_and_order(spark):
-    df = spark.createDataFrame([(1, "b", None), (2, None, 5.0), (3, "a", 1.0)], "id int, name string, v double")
-    out = project_rename(df, {"key": "id", "label": F.upper("name")}, {"source": "log"})
-    assert out.columns == ["key", "label", "source"]
-    assert [r.id for r in filter_not_null(df, "name", "v").collect()] == [3]
-    assert [r.id for r in order_rows(df, ("name", True)).collect()] == [3, 1, 2]
-    assert [r.id for r in order_rows(df, ("v", False)).collect()] == [2, 3, 1]
-    assert [r.id for r in preview_rows(df, 2, ["id"]).collect()] == [1, 2]
-
-
 def test_half_open_window(spark):
     days = [dt.datetime(2026, 3, d) for d in (1, 2, 8)]
     df = spark.createDataFrame([(t,) for t in days], "ts timestamp_ntz")

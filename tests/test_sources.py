@@ -120,23 +120,20 @@ def test_report_csv_reads_back(spark, scratch):
     assert render_day_window("t >= '{start}' AND t < '{end}'", dt.date(2026, 3, 5)) == "t >= '2026-03-03' AND t < '2026-03-04'"
 
 
-def test_sql_over_views(spark):
-    from tessera.operators.relational import sql_over_views
-
-    df = spark.createDataFrame([("NextSong", 1), ("Home", 2)], "page string, n int")
-    out = sql_over_views(spark, {"log_data": df}, "SELECT sum(n) AS n FROM log_data WHERE page = :page", {"page": "NextSong"})
-    assert out.first().n == 1
-
-
 def test_stage_json_paths(spark, scratch):
+    from pyspark.sql import types as T
+
     from tessera.sources.staging import stage_json_paths
 
+    bad = ["[1]", '{"ts": 1} {"ts": 2}', '{"ts": 1', '{"ts": "soon"}', '{"userId": "1.5"}', "null"]
     os.makedirs(f"{scratch}/j")
     with open(f"{scratch}/j/a.json", "w") as f:
-        f.write('{"userId": "26", "ts": 1541106106796, "song": "x"}\n{"userId": "", "ts": "bad"}\n')
-    cols = [("user_id", "$.userId", "int"), ("start_time", "$.ts", "timestamp_ntz"), ("song", "$.song", "string")]
-    rows = sorted((tuple(r) for r in stage_json_paths(spark, f"{scratch}/j", cols, ("start_time",)).collect()), key=str)
-    assert rows == [(26, dt.datetime(2018, 11, 1, 21, 1, 46, 796000), "x"), (None, None, None)]
+        f.write('{"userId": "26", "ts": 1541106106796, "song": " x\\n", "Song": "y"}\n{"song": null, "userId": " "}\n' + "\n".join(bad))
+    columns = T.StructType.fromDDL("user_id int, start_time timestamp_ntz, title string")
+    staged, quarantine = stage_json_paths(spark, f"{scratch}/j", columns, ["$.userId", "$.ts", "$.song"], blank_is_null=("user_id",))
+    rows = sorted(map(tuple, staged.collect()), key=str)
+    assert rows == [(26, dt.datetime(2018, 11, 1, 21, 1, 46, 796000), " x\n"), (None, None, None)]
+    assert sorted(r.line for r in quarantine.collect()) == sorted(bad)
 
 
 def test_staging_matches_keys_by_exact_name(spark, scratch):
