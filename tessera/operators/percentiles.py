@@ -73,13 +73,11 @@ def value_bin(v: Column, rel_width: float = EXACT_BIN_WIDTH) -> Column:
     )
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on keys where NULL matches NULL; keeps one copy of each key."""
-    renamed = right
-    for k in keys:
-        renamed = renamed.withColumnRenamed(k, f"_r_{k}")
-    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
-    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+def _group(keys: Sequence[str]) -> Column:
+    """The group keys as one column.  NULL fields inside it match each other
+    under plain equality, so a join on it keeps its partitioning for the window
+    that follows."""
+    return F.struct(*keys).alias("_g")
 
 
 def _bin_offsets(bins: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str) -> DataFrame:
@@ -108,16 +106,15 @@ def running_weight(
 
     ``_tw`` is NULL for a group holding a NULL weight.
     """
-    keys = list(keys)
-    rows = df.withColumn("_bin", value_bin(F.col(value), rel_width))
-    bins = rows.groupBy(*keys, "_bin").agg(
+    rows = df.select("*", _group(keys), value_bin(F.col(value), rel_width).alias("_bin"))
+    bins = rows.groupBy("_g", "_bin").agg(
         F.coalesce(F.sum(weight), F.lit(0)).alias("_bw"),
         F.max(F.col(weight).isNull()).alias("_nullw"),
     )
-    bins = _bin_offsets(bins, keys, ["_bin"], "_bw").drop("_bw", "_nullw")
-    joined = _null_safe_join(rows, bins, keys + ["_bin"])
+    bins = _bin_offsets(bins, ["_g"], ["_bin"], "_bw").drop("_bw", "_nullw")
+    joined = rows.join(bins, ["_g", "_bin"])
     inside = (
-        Window.partitionBy(*keys, "_bin")
+        Window.partitionBy("_g", "_bin")
         .orderBy(F.col(value).asc_nulls_last(), F.col(weight).asc_nulls_last(), *tiebreak)
         .rowsBetween(Window.unboundedPreceding, 0)
     )
@@ -170,26 +167,26 @@ def _exact_runs(df: DataFrame, keys: Sequence[str], value: str, weight: str, car
     """Runs of identical (value, weight) rows, each with the weight before it
     (_cs), its group total (_tw) and the group's NULL-weight flag (_bad).
     ``carry`` columns are summed per run, to be summed again per group."""
-    keys, carry = list(keys), list(carry)
-    rows = df.select(*keys, F.col(value).cast("double").alias("_v"), _not_negative(weight).alias("_w"), *carry).withColumn(
+    carry = list(carry)
+    rows = df.select(_group(keys), F.col(value).cast("double").alias("_v"), _not_negative(weight).alias("_w"), *carry).withColumn(
         "_bin", value_bin(F.col("_v"))
     )
-    runs = rows.groupBy(*keys, "_bin", "_v", "_w").agg(F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(c) for c in carry])
+    runs = rows.groupBy("_g", "_bin", "_v", "_w").agg(F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(c) for c in carry])
     # Bin totals straight from the rows: a coarser aggregation than the runs,
     # so its map-side combine leaves one row per bin and task.
-    bins = rows.groupBy(*keys, "_bin").agg(
+    bins = rows.groupBy("_g", "_bin").agg(
         F.coalesce(F.sum("_w"), F.lit(0)).alias("_bw"),
         F.max(F.col("_w").isNull()).alias("_nullw"),
     )
-    bins = _bin_offsets(bins, keys, ["_bin"], "_bw").drop("_bw", "_nullw")
-    joined = _null_safe_join(runs, bins, keys + ["_bin"])
+    bins = _bin_offsets(bins, ["_g"], ["_bin"], "_bw").drop("_bw", "_nullw")
+    joined = runs.join(bins, ["_g", "_bin"])
     inside = (
-        Window.partitionBy(*keys, "_bin")
+        Window.partitionBy("_g", "_bin")
         .orderBy(F.col("_v").asc_nulls_last(), F.col("_w").asc_nulls_last())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     return joined.select(
-        *keys,
+        "_g.*",
         F.struct("_bin", F.coalesce("_v", F.lit(0.0)), F.coalesce("_w", F.lit(0))).alias("_ord"),
         "_v",
         "_w",
