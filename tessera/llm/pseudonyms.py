@@ -24,8 +24,16 @@ ADDRESS = rf"(?<![\d.])(?:{OCTET}\.){{3}}{OCTET}(?!\d|\.\d)"
 DATE = r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\d/-])"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 PHONE = r"(?<![\d+-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
-CARD = r"(?<![\d-])\d(?:[ -]?\d){12,18}(?!\d)"
-NUMBERS = "|".join((ADDRESS, DATE, SOCIAL, PHONE, CARD))
+OTHERS = "|".join((ADDRESS, DATE, SOCIAL, PHONE))
+# Numbers in a row, up to the next value of another kind; some may form cards.
+ROW = rf"(?<![\d-])\d(?:(?:[ -](?!{OTHERS}))?+\d){{12,}}+"
+NUMBERS = f"{OTHERS}|{ROW}"
+CARD = (
+    r"^[ -]?(?:\d{13,19}|\d{4}(?:[ -]?\d{4}){3}(?:[ -]?\d{3})?|\d{4}[ -]?\d{6}[ -]?\d{4,5}"
+    r"|\d{4}(?:[ -]?\d{3}){3}|\d{6}[ -]?\d{13})$"
+)
+CARD_GROUPS = 5  # groups of digits in a card, at most
+ODD_CARD = r"^\d(?:[ -]?\d){12,18}(?!\d)"
 MAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
 
 # Dates from 1900-01-01 to 2099-12-31: 73,049 days = 17 * 4,297.
@@ -106,6 +114,45 @@ def card_pseudonym(value: Column, key: str) -> Column:
     return F.when(luhn_sum(digits) % 10 == 0, lay_digits(value, permuted(digits))).otherwise(value)
 
 
+def row_pseudonym(row: Column, key: str) -> Column:
+    """Replace the cards among numbers in a row.  A card is made of whole
+    groups of digits in a usual layout, so numbers next to it stay apart from
+    it.  Only a row without such a card is tried as one in another layout."""
+
+    def replaced(groups: Column, sizes: Column) -> Column:
+        walked = F.aggregate(
+            F.sequence(F.lit(0), F.size(groups) - 1),
+            F.struct(F.lit("").alias("text"), F.lit(0).alias("next")),
+            lambda a, i: F.when(i < a["next"], a)
+            .when(
+                sizes[i] > 0,
+                F.struct(
+                    F.concat(a["text"], card_pseudonym(F.array_join(F.slice(groups, i + 1, sizes[i]), ""), key)).alias("text"),
+                    (i + sizes[i]).alias("next"),
+                ),
+            )
+            .otherwise(F.struct(F.concat(a["text"], groups[i]).alias("text"), (i + 1).alias("next"))),
+            lambda a: a["text"],
+        )
+        odd = F.regexp_extract(row, ODD_CARD, 0)
+        whole = F.when(odd == "", row).otherwise(F.concat(card_pseudonym(odd, key), row.substr(F.length(odd) + 1, F.length(row))))
+        return F.when(F.exists(sizes, lambda n: n > 0), walked).otherwise(whole)
+
+    def card_sizes(groups: Column) -> Column:
+        """How many groups the card that begins at each group has, or 0."""
+
+        def size_at(_: Column, i: Column) -> Column:
+            part = lambda n: F.array_join(F.slice(groups, i + 1, F.lit(n)), "")
+            valid = lambda n: part(n).rlike(CARD) & (luhn_sum(only_digits(part(n))) % 10 == 0)
+            return F.coalesce(*[F.when(valid(n), F.lit(n)) for n in range(1, CARD_GROUPS + 1)], F.lit(0))
+
+        return F.transform(groups, size_at)
+
+    groups = F.regexp_extract_all(row, F.lit(r"[ -]?\d+"), F.lit(0))
+    both = F.transform(F.array(groups), lambda g: F.struct(g.alias("groups"), card_sizes(g).alias("sizes")))
+    return F.transform(both, lambda b: replaced(b["groups"], b["sizes"]))[0]
+
+
 def address_pseudonym(value: Column, key: str) -> Column:
     """Permute the 2^32 IPv4 addresses."""
     parts = F.transform(F.split(value, r"\."), lambda p: p.cast("long"))
@@ -145,7 +192,7 @@ def number_pseudonym(value: Column, key: str) -> Column:
         .when(value.rlike(f"^{DATE}$"), date_pseudonym(value, key))
         .when(value.rlike(f"^{SOCIAL}$"), social)
         .when(value.rlike(f"^{PHONE}$"), phone_pseudonym(value, key))
-        .otherwise(card_pseudonym(value, key))
+        .otherwise(row_pseudonym(value, key))
     )
 
 
