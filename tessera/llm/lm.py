@@ -30,6 +30,7 @@ ENDING = 3  # bytes of a word that decide its class
 RUN = 64  # words per run in training
 BATCH = 4096  # runs at a time
 FIRST_STEPS = 20  # passes over one chunk for a first guess
+FIRST_WORDS = 500_000  # words that are enough for it
 PASSES = 4  # passes over the whole corpus
 ADD = 0.1  # added to every count
 
@@ -206,7 +207,9 @@ def training_texts(row) -> tuple[np.ndarray, np.ndarray]:
 
 def train(coded: DataFrame, class_tokens: np.ndarray) -> Model:
     """Baum-Welch training on all training texts.  Passes over a single chunk
-    give the first guess; the model itself comes from the whole corpus."""
+    give the first guess; the model itself comes from the whole corpus.  That
+    chunk is the first with ``FIRST_WORDS`` words to train on, or else the one
+    with most."""
     model = first_guess(class_tokens)
 
     def improve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -220,10 +223,12 @@ def train(coded: DataFrame, class_tokens: np.ndarray) -> Model:
                     guess = fit(total)
                 yield pd.DataFrame({"counts": [total.tobytes()]})
 
-    used = coded.select("held_out", "n_words", "classes")
-    one = coded.orderBy("first_id").limit(1).select(*used.columns).mapInPandas(improve, "counts binary").first()
-    if one is None or not np.frombuffer(one.counts).any():
+    if not class_tokens.any():
         return model
+    used = coded.select("held_out", "n_words", "classes")
+    sizes = F.zip_with("held_out", "n_words", lambda held, n: F.when(held, 0).otherwise(n + 1))
+    words = F.least(F.aggregate(sizes, F.lit(0).cast("long"), lambda a, n: a + n), F.lit(FIRST_WORDS))
+    one = coded.orderBy(words.desc(), "first_id").limit(1).select(*used.columns).mapInPandas(improve, "counts binary").first()
     model = fit(np.frombuffer(one.counts))
     for _ in range(PASSES):
         now = model
