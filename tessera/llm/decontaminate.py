@@ -7,7 +7,8 @@ small edit distance then agree at most places, because the walks fall back
 into step after an insertion or deletion.  Samples of a few places are compared
 repeatedly; pairs that agree on all places of any sample are candidates.  Now
 and then two walks part for good, so several independent ones are tried, as
-many as it takes to reach the wanted recall on randomly edited items.
+many as it takes to reach the wanted recall on randomly edited items of that
+length.  Windows of lengths that do not reach it are all candidates.
 Candidates are confirmed by their exact edit distance in words.
 
 Windows are placed where three consecutive words of an item occur.  With at
@@ -38,6 +39,7 @@ MAX_WALKS = 16
 TRIALS = 1000  # edited items that the number of walks is measured on
 BLOCK_BYTES = 16 << 20  # item text that one pass over the documents looks for
 PAIRS = 50_000
+CELLS = 8 << 20  # of the edit-distance tables held at a time
 FILTER_BITS = 20
 
 FOUND = "doc_id long, item_id long, edits int, n_words int, similarity double"
@@ -51,7 +53,7 @@ class Items(NamedTuple):
     seeds: np.ndarray  # sorted hashes
     seed_item: np.ndarray
     seed_place: np.ndarray
-    walks: int
+    walks: np.ndarray  # of each item; 0 if its windows skip them
 
 
 def word_characters() -> np.ndarray:
@@ -115,12 +117,12 @@ def agree(one: Windows, two: Windows, walk: int) -> np.ndarray:
     return hit
 
 
-def candidates(one: Windows, two: Windows, walks: int) -> np.ndarray:
-    """Whether any of several walks finds two sequences alike; both are given
-    the same size."""
-    found = np.zeros(len(one.begin), bool)
-    for walk in range(walks):
-        left = np.flatnonzero(~found)
+def candidates(one: Windows, two: Windows, walks: np.ndarray) -> np.ndarray:
+    """Whether any of a pair's walks finds its two sequences alike, or it has
+    none; both are given the same size."""
+    found = walks == 0
+    for walk in range(int(walks.max(initial=0))):
+        left = np.flatnonzero(~found & (walks > walk))
         found[left] = agree(one.of(left), two.of(left), walk)
     return found
 
@@ -155,23 +157,26 @@ def edited(rng: np.random.Generator, words: np.ndarray) -> np.ndarray:
     return np.array(out, np.uint64)
 
 
-def walks_needed(words: np.ndarray, first: np.ndarray, size: np.ndarray) -> int:
-    """Walks that find ``RECALL`` of items with the most edits allowed."""
-    usable = np.flatnonzero(size >= SEED)
-    if not len(usable):
-        return 1
-    rng = np.random.default_rng(11)
-    picked = usable[rng.integers(len(usable), size=TRIALS)]
-    copies = [edited(rng, words[first[i] : first[i] + size[i]]) for i in picked]
-    ends = np.cumsum([len(c) for c in copies])
-    begins = np.append(0, ends[:-1])
-    one = Windows(words, first[picked], size[picked], first[picked], first[picked] + size[picked])
-    two = Windows(np.concatenate(copies), begins, size[picked], begins, ends)
-    found, walks = np.zeros(TRIALS, bool), 0
-    while walks < MAX_WALKS and found.mean() < RECALL:
-        found |= agree(one, two, walks)
-        walks += 1
-    return walks
+def walks_needed(words: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Walks for each item that find ``RECALL`` of the items of about its length
+    with the most edits allowed; 0 if ``MAX_WALKS`` find fewer."""
+    needed = np.zeros(len(size), np.int64)
+    length = np.frexp(size)[1]  # lengths up to the next power of two
+    for kind in np.unique(length[size > 0]):
+        rng = np.random.default_rng(11)
+        usable = np.flatnonzero(length == kind)
+        picked = usable[rng.integers(len(usable), size=TRIALS)]
+        copies = [edited(rng, words[first[i] : first[i] + size[i]]) for i in picked]
+        ends = np.cumsum([len(c) for c in copies])
+        begins = np.append(0, ends[:-1])
+        one = Windows(words, first[picked], size[picked], first[picked], first[picked] + size[picked])
+        two = Windows(np.concatenate(copies), begins, size[picked], begins, ends)
+        found, walks = np.zeros(TRIALS, bool), 0
+        while walks < MAX_WALKS and found.mean() < RECALL:
+            found |= agree(one, two, walks)
+            walks += 1
+        needed[usable] = walks if found.mean() >= RECALL else 0
+    return needed
 
 
 def prepare_items(ids: list[int], texts: list[str]) -> Items:
@@ -225,9 +230,12 @@ def _search(items: Items):
                     t, m, s = text[i : i + PAIRS], item[i : i + PAIRS], start[i : i + PAIRS]
                     low, high, size = begins[t], begins[t + 1], items.size[m]
                     known = Windows(items.words, items.first[m], size, items.first[m], items.first[m] + size)
-                    near = candidates(Windows(words, s, size, low, high), known, items.walks)
+                    near = candidates(Windows(words, s, size, low, high), known, items.walks[m])
                     t, m, s, low, high, size = (x[near] for x in (t, m, s, low, high, size))
-                    edits = edit_distance(words, items, m, s, low, high)
+                    step = max(1, CELLS // (2 * int(size.max(initial=0)) + 4))
+                    parts = [slice(j, j + step) for j in range(0, len(m), step)]
+                    edits = [edit_distance(words, items, m[j], s[j], low[j], high[j]) for j in parts]
+                    edits = np.concatenate([np.zeros(0, np.int32), *edits])
                     good = edits <= size * EDITS
                     found = pd.DataFrame({"doc_id": doc_ids[a:b][t], "item_id": items.ids[m], "edits": edits, "n_words": size})
                     yield found[good].assign(similarity=lambda x: 1 - x["edits"] / x["n_words"])
