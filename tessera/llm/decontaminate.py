@@ -11,13 +11,15 @@ many as it takes to reach the wanted recall on randomly edited items of that
 length.  Windows of lengths that do not reach it are all candidates.
 Candidates are confirmed by their exact edit distance in words.
 
-Windows are placed where three consecutive words of an item occur.  With at
-most one edit per five words some three words always survive, so this loses
-nothing.
+Windows are placed where a few consecutive words of an item occur: as many as
+always survive the allowed edits, three at most.  The edits cut an item into
+pieces, and the longest is never shorter, so this loses nothing.  In scripts
+without blanks between words every character counts as a word.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -28,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.words import byte_codes, hash_words, mix, slices
 
-SEED = 3  # words in a row that place a window
+SEED = 3  # words in a row that place a window, at most
 EDITS = 0.2  # edits per word of the item, at most
 STRETCH = 3
 SAMPLED = 1.6  # of which this part is sampled; few walks end before it
@@ -42,6 +44,10 @@ PAIRS = 50_000
 CELLS = 8 << 20  # of the edit-distance tables held at a time
 FILTER_BITS = 20
 
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese, and their punctuation.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+MARKS = re.compile("[\u3000-\u3004\u3008-\u303f\u30fb\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
+
 FOUND = "doc_id long, item_id long, edits int, n_words int, similarity double"
 
 
@@ -50,6 +56,7 @@ class Items(NamedTuple):
     words: np.ndarray  # of all items, one after the other
     first: np.ndarray
     size: np.ndarray
+    seed_sizes: np.ndarray  # all that occur
     seeds: np.ndarray  # sorted hashes
     seed_item: np.ndarray
     seed_place: np.ndarray
@@ -63,11 +70,19 @@ def word_characters() -> np.ndarray:
     return inside
 
 
-def seed_hashes(words: np.ndarray) -> np.ndarray:
-    """Hash of every run of ``SEED`` words."""
-    count = max(0, len(words) - SEED + 1)
+def plain_bytes(text: str | None) -> bytes:
+    """The text in lower case, with blanks around characters that are words."""
+    text = (text or "").lower()
+    if not text.isascii():
+        text = UNSPACED.sub(r" \g<0> ", MARKS.sub(" ", text))
+    return text.encode("utf-8", "surrogatepass")
+
+
+def seed_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every run of ``size`` words."""
+    count = max(0, len(words) - size + 1)
     out = np.zeros(count, np.uint64)
-    for i in range(SEED):
+    for i in range(size):
         out = mix(out * np.uint64(31) + words[i : i + count])
     return out
 
@@ -181,37 +196,47 @@ def walks_needed(words: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.n
 
 def prepare_items(ids: list[int], texts: list[str]) -> Items:
     """Hash the items' words and index their seeds."""
-    words, begins = hash_words([t.lower().encode("utf-8", "surrogatepass") for t in texts], byte_codes(False), word_characters())
+    words, begins = hash_words([plain_bytes(t) for t in texts], byte_codes(False), word_characters())
     first, size = begins[:-1], np.diff(begins)
-    seeds = seed_hashes(words)
     item = np.repeat(np.arange(len(ids)), size)
-    whole = item[: len(seeds)] == item[SEED - 1 :][: len(seeds)]
-    place = (np.arange(len(item)) - np.repeat(first, size))[: len(seeds)]
-    order = np.argsort(seeds[whole], kind="stable")
+    place = np.arange(len(item)) - np.repeat(first, size)
+    # Edits cut an item into one piece more than there are edits.
+    seed_size = np.minimum(SEED, size // ((size * EDITS).astype(np.int64) + 1))
+    seed_sizes = np.unique(seed_size[size > 0])
+    seeds, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for n in seed_sizes:
+        starts.append(np.flatnonzero((seed_size[item] == n) & (place + n <= size[item])))
+        seeds.append(seed_hashes(words, n)[starts[-1]])
+    seeds, starts = np.concatenate(seeds), np.concatenate(starts)
+    order = np.argsort(seeds, kind="stable")
+    starts = starts[order]
     return Items(
         np.array(ids, np.int64),
         words,
         first,
         size,
-        seeds[whole][order],
-        item[: len(seeds)][whole][order],
-        place[whole][order],
+        seed_sizes,
+        seeds[order],
+        item[starts],
+        place[starts],
         walks_needed(words, first, size),
     )
 
 
 def place_windows(words: np.ndarray, begins: np.ndarray, items: Items, maybe: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text number, item and first word of every window that a seed places."""
-    hashes = seed_hashes(words)
-    hits = np.flatnonzero(maybe[hashes & np.uint64((1 << FILTER_BITS) - 1)])
-    low = np.searchsorted(items.seeds, hashes[hits], "left")
-    count = np.searchsorted(items.seeds, hashes[hits], "right") - low
-    seed = np.repeat(low, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-    at = np.repeat(hits, count)
-    text = np.searchsorted(begins, at, "right") - 1
-    inside = at + SEED <= begins[text + 1]
-    found = np.stack([text, items.seed_item[seed], at - items.seed_place[seed]])[:, inside]
-    found = np.unique(found, axis=1)
+    found = [np.zeros((3, 0), np.int64)]
+    for size in items.seed_sizes:
+        hashes = seed_hashes(words, size)
+        hits = np.flatnonzero(maybe[hashes & np.uint64((1 << FILTER_BITS) - 1)])
+        low = np.searchsorted(items.seeds, hashes[hits], "left")
+        count = np.searchsorted(items.seeds, hashes[hits], "right") - low
+        seed = np.repeat(low, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        at = np.repeat(hits, count)
+        text = np.searchsorted(begins, at, "right") - 1
+        inside = at + size <= begins[text + 1]
+        found.append(np.stack([text, items.seed_item[seed], at - items.seed_place[seed]])[:, inside])
+    found = np.unique(np.concatenate(found, axis=1), axis=1)
     return found[0], found[1], found[2]
 
 
@@ -221,7 +246,7 @@ def _search(items: Items):
         maybe = np.zeros(1 << FILTER_BITS, bool)
         maybe[items.seeds & np.uint64((1 << FILTER_BITS) - 1)] = True
         for batch in batches:
-            texts = [(t or "").lower().encode("utf-8", "surrogatepass") for t in batch["text"]]
+            texts = [plain_bytes(t) for t in batch["text"]]
             doc_ids = batch["doc_id"].to_numpy()
             for a, b in slices(texts):
                 words, begins = hash_words(texts[a:b], codes, inside)
@@ -248,8 +273,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     with at most ``EDITS`` edits per word.
 
     Case and punctuation are ignored.  ``docs`` has doc_id and text,
-    ``benchmark`` item_id and text; null texts hold nothing, and items under
-    three words are not looked for.  Items are sent to the tasks in blocks of
+    ``benchmark`` item_id and text; null texts hold nothing, and items
+    without a word are in no document.  Items are sent to the tasks in blocks of
     about ``BLOCK_BYTES``, with one pass over the documents per block, so a
     large benchmark costs time and not memory.  Returns doc_id, item_id,
     edits, n_words and similarity of the best place, once per pair.
