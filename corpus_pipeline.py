@@ -19,9 +19,11 @@ REDACTED = "[REDACTED]"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any text in a language."""
+    """Drop documents without letters, and those that an even spread of letters
+    explains better than the languages of the labelled documents do.  Without
+    any label, all documents with letters stay."""
     found = langid.identify(docs, langid.train(docs))
-    unknown = found.where(F.col("lang_pred") == langid.UNKNOWN).select("doc_id")
+    unknown = found.where("evidence is null or evidence < 0").select("doc_id")
     return docs.join(unknown, "doc_id", "left_anti").select(docs.columns)
 
 

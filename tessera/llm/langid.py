@@ -147,23 +147,31 @@ def _predict(model: Model):
             texts = [t or "" for t in batch["text"]]
             best = np.full(len(texts), UNKNOWN, object)
             score = np.zeros(len(texts))
+            evidence = np.full(len(texts), None, object)
             found: list[list[dict]] = [[] for _ in texts]
-            for part in slices(texts) if model.languages else ():
+            for part in slices(texts):
                 buckets, owner = trigrams([texts[i] for i in part], letters)
                 if not len(buckets):
                     continue
                 begin = np.flatnonzero(np.diff(owner, prepend=-1))
-                place = np.arange(len(owner)) - np.repeat(begin, np.diff(np.append(begin, len(owner))))
+                size = np.diff(np.append(begin, len(owner)))
+                if not model.languages:
+                    evidence[[part[i] for i in owner[begin]]] = 0.0
+                    continue
+                place = np.arange(len(owner)) - np.repeat(begin, size)
                 starts = np.flatnonzero(place % RUN == 0)
                 fit = np.stack([np.add.reduceat(row[buckets].astype(float), starts) for row in model.log_prob], axis=1)
                 runs = np.exp(fit - fit.max(axis=1, keepdims=True))
-                shares = language_shares(runs, np.flatnonzero(np.diff(owner[starts], prepend=-1)))
-                for i, share in zip(owner[begin], shares):
+                first = np.flatnonzero(np.diff(owner[starts], prepend=-1))
+                shares = language_shares(runs, first)
+                gain = np.add.reduceat(fit.max(axis=1), first) / size + np.log(BUCKETS)
+                for i, share, more in zip(owner[begin], shares, gain):
                     doc = part[i]
+                    evidence[doc] = float(more)
                     best[doc] = model.languages[share.argmax()]
                     score[doc] = min(1.0, share.max())
                     found[doc] = [{"lang": model.languages[k], "share": float(share[k])} for k in np.flatnonzero(share > 0)]
-            yield batch.drop(columns="text").assign(lang_pred=best, score=score, languages=found)
+            yield batch.drop(columns="text").assign(lang_pred=best, score=score, languages=found, evidence=evidence)
 
     return predict
 
@@ -171,12 +179,16 @@ def _predict(model: Model):
 def identify(docs: DataFrame, model: Model, key: str = "doc_id") -> DataFrame:
     """Main language of every whole text and the shares of all it holds.
 
-    Returns ``key``, lang_pred, score (the main language's share) and
-    languages (lang, share).  A null text or one without letters is ``und``
-    with score 0 and no languages, as is every text under a model without
-    languages.  Equal shares go to the first language by name.
+    Returns ``key``, lang_pred, score (the main language's share), languages
+    (lang, share) and evidence: how much likelier the languages make a trigram
+    of the text than an even spread over all trigrams, as a mean logarithm.
+    Below 0 the text is in none of the languages.  A null text or one without
+    letters is ``und`` with score 0, no languages and null evidence.  Under a
+    model without languages every text is ``und``, and evidence is 0 if it has
+    letters.  Equal shares go to the first language by name.
     """
     kind = dict(docs.dtypes)[key]
     return docs.select(key, F.col("text").cast("string")).mapInPandas(
-        _predict(model), f"`{key}` {kind}, lang_pred string, score double, languages array<struct<lang:string,share:double>>"
+        _predict(model),
+        f"`{key}` {kind}, lang_pred string, score double, languages array<struct<lang:string,share:double>>, evidence double",
     )
