@@ -127,7 +127,9 @@ def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFra
     words counts as one n-gram; a null text or one without words has an empty
     set and links to nothing.  Returns doc_id, n_shingles (size of the set)
     and component_id, the smallest doc_id reachable over links, for each row;
-    repeated rows are copies of each other.  Other columns are ignored.
+    repeated rows are copies of each other.  Other columns are ignored.  Links
+    inside a component are neither listed nor counted: pairs that other links
+    already connect are not compared.
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "jaccard")
