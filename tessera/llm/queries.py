@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontaminate, jaccard, langid, lm, mixing, pseudonyms, repeats, secrets, topk, warc
+from tessera.llm import collocations, decontaminate, jaccard, langid, lm, mixing, pseudonyms, repeats, secrets, topk, warc
 from tessera.session import run_dir
 from tessera.tables import read_table
 
@@ -82,3 +82,8 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages that occur elsewhere."""
     kept = repeats.remove_repeats(read_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest word combinations of each language."""
+    return collocations.top_phrases(read_table(spark, folder, "documents"))
