@@ -126,6 +126,9 @@ def _keeper(occurrences):
                 by = np.argsort(keys.view(np.int64))
                 # The frequent keys are some of this chunk's, in the same order.
                 frequent = by[np.searchsorted(keys.view(np.int64), row.frequent, sorter=by)]
+                # Small numbers for the common ones take less room.
+                common = np.argsort(-row.totals, kind="stable")
+                frequent = frequent[common]
                 number = np.full(len(keys), -1)
                 number[frequent] = np.arange(len(frequent))
                 kept = number[phrases] >= 0
@@ -135,8 +138,8 @@ def _keeper(occurrences):
                         "places": [pack_sorted(places[kept].astype(np.uint64))],
                         "phrases": [pack(number[phrases[kept]].astype(np.uint32))],
                         "keys": [pack(keys[frequent])],
-                        "totals": [pack(np.asarray(row.totals, np.int64))],
-                        "reported": [pack(np.asarray(row.reported, np.uint8))],
+                        "totals": [pack(row.totals[common])],
+                        "reported": [pack(row.reported[common].astype(np.uint8))],
                     }
                 )
 
@@ -217,9 +220,16 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, percent
     spark = docs.sparkSession
     folder = run_dir(spark, "phrases")
 
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tables = []
+
     def store(df: DataFrame, name: str) -> DataFrame:
-        df.write.option("compression", "uncompressed").parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
+        """Store one row per chunk, bucketed, so that joining relations of the
+        same chunks moves none of them."""
+        tables.append(f"{folder.rsplit('/', 1)[1]}_{name}".replace("-", "_"))
+        writer = df.write.option("compression", "uncompressed").option("path", f"{folder}/{name}")
+        writer.bucketBy(buckets, "chunk").saveAsTable(tables[-1])
+        return spark.table(tables[-1])
 
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN)).alias("lang"), F.col("text").cast("string")).where("text is not null")
     corpus = store(texts.mapInPandas(_pack_corpus, CORPUS), "corpus")
@@ -231,10 +241,14 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, percent
     for size, level in enumerate(levels, 1):
         columns = [c for c in level.columns if c != "chunk"]
         joined = joined.join(level.select("chunk", F.struct(*columns).alias(f"r{size}")), "chunk", "left")
-    found = store(joined.mapInPandas(_reporter(longest), PHRASES), "found")
+    joined.mapInPandas(_reporter(longest), PHRASES).write.parquet(f"{folder}/found")
+    found = spark.read.parquet(f"{folder}/found")
+    words = spark.read.parquet(f"{folder}/corpus").groupBy("lang").agg(F.sum("words").alias("n"))
+    for table in tables:
+        # Only the catalog's entry goes; the files are external.
+        spark.sql(f"DROP TABLE {table}")
 
     parts = found.select(F.explode(F.array("head", "tail")).alias("key"), "a").groupBy("key").agg(F.max("a").alias("longer"))
-    words = corpus.groupBy("lang").agg(F.sum("words").alias("n"))
     exact = "cast({} as decimal(20, 0))".format
     # Cuts come in order, so the smallest struct is the earliest lowest cut.
     scored = f"transform(cuts, (c, k) -> struct(2000000BD * {exact('a')} div ({exact('c.l')} + {exact('c.r')}) as score, k, c.l, c.r))"
@@ -250,5 +264,5 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, percent
 def top_phrases(docs: DataFrame, top: int = 2000, **settings) -> DataFrame:
     """The ``top`` phrases of each language: by score, then count, then text."""
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = frequent_phrases(docs, **settings).withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= top)
-    return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    ranked = frequent_phrases(docs, **settings).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    return ranked.select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
