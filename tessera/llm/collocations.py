@@ -242,8 +242,8 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, percent
         columns = [c for c in level.columns if c != "chunk"]
         joined = joined.join(level.select("chunk", F.struct(*columns).alias(f"r{size}")), "chunk", "left")
     joined.mapInPandas(_reporter(longest), PHRASES).write.parquet(f"{folder}/found")
-    found = spark.read.parquet(f"{folder}/found")
-    words = spark.read.parquet(f"{folder}/corpus").groupBy("lang").agg(F.sum("words").alias("n"))
+    found = spark.read.schema(PHRASES).parquet(f"{folder}/found")
+    words = spark.read.schema(CORPUS).parquet(f"{folder}/corpus").groupBy("lang").agg(F.sum("words").alias("n"))
     for table in tables:
         # Only the catalog's entry goes; the files are external.
         spark.sql(f"DROP TABLE {table}")
