@@ -7,24 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A key is hot if it holds this share of the rows, and enough of them to keep a
+# task busy.
 HOT_SHARE = 1 / 400
+HOT_ROWS = 10_000
 TRACKED_KEYS = 8_192
 PARTS = 64
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], share: float = HOT_SHARE) -> list[int]:
-    """Hashes of the keys that hold more than ``share`` of all rows.
-
-    One pass with a frequent-items summary of fixed size; at most 1 / ``share``
-    keys can qualify, so the list is short however large the table."""
-    key = F.when(_complete(keys), F.xxhash64(*keys))
-    most = round(1 / share)
-    found = df.select(key.alias("key")).agg(
-        F.expr(f"approx_top_k(key, {most}, {TRACKED_KEYS})").alias("top"), F.count("key").alias("rows")
-    ).first()
-    return sorted(item["item"] for item in found["top"] or [] if item["count"] > share * found["rows"])
-
-
 def _complete(keys: Sequence[str]) -> Column:
     complete = F.lit(True)
     for k in keys:
@@ -32,18 +22,37 @@ def _complete(keys: Sequence[str]) -> Column:
     return complete
 
 
-def split_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", share: float = HOT_SHARE, parts: int = PARTS) -> DataFrame:
+def hot_keys(df: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Hashes of the hot keys among the rows of ``df``.
+
+    One pass with a frequent-items summary of fixed size.  At most
+    1 / ``HOT_SHARE`` keys can qualify, so the list is short however large the
+    table is."""
+    key = F.when(_complete(keys), F.xxhash64(*keys))
+    # One more than can qualify, as NULL may be among the items.
+    most = round(1 / HOT_SHARE) + 1
+    found = df.select(key.alias("key")).agg(
+        F.expr(f"approx_top_k(key, {most}, {TRACKED_KEYS})").alias("top"), F.count("key").alias("rows")
+    ).first()
+    least = max(HOT_ROWS, HOT_SHARE * found["rows"])
+    return sorted(item["item"] for item in found["top"] or [] if item["item"] is not None and item["count"] >= least)
+
+
+def split_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """``left.join(right, keys, how)`` for an inner or left join, with the
-    left rows of every hot key dealt over ``parts`` tasks.
+    left rows of every hot key dealt over ``PARTS`` tasks.
 
     Only the right rows of hot keys are repeated, once per part.  Left rows
-    with a NULL key match nothing and are spread like a hot key's."""
+    with a NULL key match nothing and are dealt like a hot key's."""
     if how not in ("inner", "left"):
         raise ValueError(f"an inner or left join, not {how}")
     keys = list(keys)
-    hot = F.xxhash64(*keys).isin(hot_keys(left, keys, share)) & _complete(keys)
-    slot = F.when(hot | ~_complete(keys), F.pmod(F.xxhash64(*left.columns), F.lit(parts))).otherwise(0)
-    slots = F.when(hot, F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0)))
-    spread = left.withColumn("_slot", slot.cast("int"))
-    repeated = right.withColumn("_slot", F.explode(slots))
-    return spread.join(repeated, [*keys, "_slot"], how).drop("_slot")
+    found = hot_keys(left, keys)
+    hot = F.xxhash64(*keys).isin(found) & _complete(keys) if found else F.lit(False)
+    slot = F.when(hot | ~_complete(keys), F.pmod(F.xxhash64(*left.columns), F.lit(PARTS))).otherwise(0)
+    left = left.withColumn("_slot", slot.cast("int"))
+    if found:
+        right = right.withColumn("_slot", F.explode(F.when(hot, F.sequence(F.lit(0), F.lit(PARTS - 1))).otherwise(F.array(F.lit(0)))))
+    else:
+        right = right.withColumn("_slot", F.lit(0))
+    return left.join(right, [*keys, "_slot"], how).drop("_slot")
