@@ -32,7 +32,7 @@ REVISIT_BYTES = 100
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 URN = "urn:page:"
 
-RECORDS = "page_id long, record_type string, refers_to long, payload_digest string, payload binary"
+RECORDS = "page_id long, record_type string, refers_to string, payload_digest string, payload binary"
 
 
 def record_bytes(page_id, url, payload: bytes, digest: str, refers_to, date: str) -> bytes:
@@ -51,7 +51,7 @@ def record_bytes(page_id, url, payload: bytes, digest: str, refers_to, date: str
     if isinstance(url, str):
         head.append("WARC-Target-URI: " + "".join(url.splitlines()))
     if revisit:
-        head += [f"WARC-Refers-To: <{URN}{int(refers_to)}>", f"WARC-Profile: {REVISIT_PROFILE}"]
+        head += [f"WARC-Refers-To: <{URN}{refers_to}>", f"WARC-Profile: {REVISIT_PROFILE}"]
     return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
@@ -105,7 +105,7 @@ def parse_record(record: bytes) -> tuple:
     return (
         int(head["WARC-Record-ID"][len(URN) + 1 : -1]),
         head["WARC-Type"],
-        int(head["WARC-Refers-To"][len(URN) + 1 : -1]) if revisit else None,
+        head["WARC-Refers-To"][len(URN) + 1 : -1] if revisit else None,
         head["WARC-Payload-Digest"].removeprefix("sha256:"),
         None if revisit else block.partition(b"\r\n\r\n")[2],
     )
@@ -152,10 +152,6 @@ def _writer(folder: str, date: str):
 def _reader(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     names = [c.split()[0] for c in RECORDS.split(", ")]
 
-    def frame(rows):
-        out = pd.DataFrame(rows, columns=names)
-        return out.astype({"refers_to": "Int64"})
-
     for batch in batches:
         for path in batch["path"]:
             rows, held = [], 0
@@ -163,10 +159,10 @@ def _reader(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 rows.append(record)
                 held += len(record[-1] or b"")
                 if held > ARCHIVE_BYTES // 4 or len(rows) >= 5000:
-                    yield frame(rows)
+                    yield pd.DataFrame(rows, columns=names)
                     rows, held = [], 0
             if rows:
-                yield frame(rows)
+                yield pd.DataFrame(rows, columns=names)
 
 
 def write_archives(pages: DataFrame, folder: str, min_bytes: int = REVISIT_BYTES) -> DataFrame:
@@ -190,7 +186,8 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = REVISIT_BYTES
     (
         pages.select("page_id", F.col("url").cast("string"), F.col("html").cast("string"))
         .join(revisits, "page_id", "left")
-        .select("page_id", "url", "html", "refers_to")
+        # As text: pandas would round large numbers beside nulls.
+        .select("page_id", "url", "html", F.col("refers_to").cast("string"))
         .mapInPandas(_writer(f"{folder}/data", date), "path string, records long")
         .write.parquet(listing)
     )
@@ -202,7 +199,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
     revisit), refers_to, payload_digest as its header states it, and payload
     (null for a revisit)."""
     count = max(1, archives.count())
-    return archives.select("path").repartition(count, "path").mapInPandas(_reader, RECORDS)
+    records = archives.select("path").repartition(count, "path").mapInPandas(_reader, RECORDS)
+    return records.withColumn("refers_to", F.col("refers_to").cast("long"))
 
 
 def archived_pages(pages: DataFrame, folder: str | None = None) -> DataFrame:
@@ -223,6 +221,7 @@ def archived_pages(pages: DataFrame, folder: str | None = None) -> DataFrame:
     records = spark.read.parquet(described)
     originals = records.where("record_type = 'response'").select(
         F.col("page_id").alias("refers_to"),
+        F.lit(True).alias("found"),
         F.col("payload_bytes").alias("original_bytes"),
         F.col("payload_digest").alias("original_digest"),
     ).dropDuplicates(["refers_to"])
@@ -230,7 +229,8 @@ def archived_pages(pages: DataFrame, folder: str | None = None) -> DataFrame:
     revisits = (
         records.where("record_type = 'revisit'")
         .drop("payload_bytes", "payload_digest")
-        .join(originals, "refers_to")
+        .join(originals, "refers_to", "left")
+        .withColumn("record_type", F.when(F.col("found"), F.col("record_type")).otherwise(F.raise_error(F.concat(F.lit("no record of page "), "refers_to"))))
         .withColumnsRenamed({"original_bytes": "payload_bytes", "original_digest": "payload_digest"})
     )
     return records.where("record_type = 'response'").select(columns).union(revisits.select(columns))
