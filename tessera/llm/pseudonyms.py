@@ -34,11 +34,13 @@ CARD = (
 )
 CARD_GROUPS = 5  # groups of digits in a card, at most
 ODD_CARD = r"^\d(?:[ -]?\d){12,18}(?!\d)"
-MAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
+# A domain has 127 labels at most; the regex engine recurses for each.
+MAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[A-Za-z0-9-]++\.){1,126}[A-Za-z]{2,}"
 
 # Dates from 1900-01-01 to 2099-12-31: 73,049 days = 17 * 4,297.
 FIRST_DAY, DAY_BLOCKS, DAY_BLOCK = "1900-01-01", 17, 4297
-DATE_FORMATS = (("-", "yyyy-MM-dd"), (".", "dd.MM.yyyy"), ("/", "MM/dd/yyyy"))
+# Of a date that two formats can read, the later one does.
+DATE_FORMATS = (("-", "yyyy-MM-dd"), (".", "dd.MM.yyyy"), ("/", "dd/MM/yyyy"), ("/", "MM/dd/yyyy"))
 
 
 def keyed_number(key: str, *parts: Column) -> Column:
@@ -164,8 +166,10 @@ def address_pseudonym(value: Column, key: str) -> Column:
 def date_pseudonym(value: Column, key: str) -> Column:
     """Permute the days of two centuries; other days and impossible dates stay."""
 
+    read = lambda layout: F.try_to_timestamp(value, F.lit(layout))
+
     def moved(layout: str) -> Column:
-        day = F.datediff(F.to_date(F.try_to_timestamp(value, F.lit(layout))), F.lit(FIRST_DAY).cast("date"))
+        day = F.datediff(F.to_date(read(layout)), F.lit(FIRST_DAY).cast("date"))
         pair = feistel(F.floor(day / DAY_BLOCK), day % DAY_BLOCK, F.lit(DAY_BLOCKS), F.lit(DAY_BLOCK), key, F.lit("date"))
         new = F.transform(F.array(pair), lambda p: (p["l"] * DAY_BLOCK + p["r"]).cast("int"))[0]
         text = F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), new), layout)
@@ -173,7 +177,7 @@ def date_pseudonym(value: Column, key: str) -> Column:
 
     out = value
     for mark, layout in DATE_FORMATS:
-        out = F.when(F.contains(value, F.lit(mark)), moved(layout)).otherwise(out)
+        out = F.when(F.contains(value, F.lit(mark)) & read(layout).isNotNull(), moved(layout)).otherwise(out)
     return out
 
 
