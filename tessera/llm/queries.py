@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from tessera.tables import read_table
 SOURCE_WEIGHTS = (5, 2, 1)
 SOURCE_SCHEDULES = (mixing.EARLY, mixing.STEADY, mixing.LATE)
 QUERY_EVERY = 50
-PSEUDONYM_KEY = "tessera"
+PSEUDONYM_KEY = "spark.tessera.pseudonymKey"
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,8 +40,12 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonymize_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents with personal data replaced by linked pseudonyms."""
-    return pseudonyms.pseudonymize(read_table(spark, folder, "documents").select("doc_id", "text"), PSEUDONYM_KEY)
+    """All documents with personal data replaced by linked pseudonyms.
+
+    The key is read from the session's ``spark.tessera.pseudonymKey``.  Without
+    one, a random key links values within this run and is then forgotten."""
+    key = spark.conf.get(PSEUDONYM_KEY, None) or token_hex(32)
+    return pseudonyms.pseudonymize(read_table(spark, folder, "documents").select("doc_id", "text"), key)
 
 
 def scan_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,7 +87,9 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages that occur elsewhere."""
     kept = repeats.remove_repeats(read_table(spark, folder, "documents"))
-    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
+    # A cut can split a character; what is left of it becomes a replacement mark.
+    text = F.make_valid_utf8(F.col("text").cast("string")).alias("text")
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"), text)
 
 
 def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
