@@ -198,21 +198,38 @@ def _exact_runs(df: DataFrame, keys: Sequence[str], value: str, weight: str, car
     )
 
 
-def _approx_runs(df: DataFrame, keys: Sequence[str], value: str, weight: str, rel_width: float) -> DataFrame:
-    """Two knots per value bin: the bin's first row and the bin's end."""
-    keys = list(keys)
-    rows = df.select(*keys, F.col(value).cast("double").alias("_v"), _not_negative(weight).alias("_w"))
-    bins = (
-        rows.withColumn("_bin", value_bin(F.col("_v"), rel_width))
-        .groupBy(*keys, "_bin")
-        .agg(
-            F.coalesce(F.sum("_w"), F.lit(0)).alias("_bw"),
-            F.max(F.col("_w").isNull()).alias("_nullw"),
-            F.min(F.struct(F.col("_v").alias("v"), F.col("_w").alias("w"))).alias("_first"),
-            F.max("_v").alias("_vmax"),
-            F.count(F.lit(1)).alias("_rows"),
-        )
+def value_histogram(
+    df: DataFrame, keys: Sequence[str], value: str, weight: str, carry: Sequence[str] = (), rel_width: float = APPROX_BIN_WIDTH
+) -> DataFrame:
+    """One row per group and value bin, from which percentiles can be taken.
+
+    A group has at most one row per bin, however many rows it covers, and
+    histograms of disjoint rows can be stored and merged.  ``carry`` columns
+    are summed."""
+    rows = df.select(*keys, F.col(value).cast("double").alias("_v"), _not_negative(weight).alias("_w"), *carry)
+    return rows.withColumn("_bin", value_bin(F.col("_v"), rel_width)).groupBy(*keys, "_bin").agg(
+        F.coalesce(F.sum("_w"), F.lit(0)).alias("_bw"),
+        F.max(F.col("_w").isNull()).alias("_nullw"),
+        F.min(F.struct(F.col("_v").alias("v"), F.col("_w").alias("w"))).alias("_first"),
+        F.max("_v").alias("_vmax"),
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.sum(c).alias(c) for c in carry],
     )
+
+
+def merge_histograms(bins: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+    """Histograms of fewer, larger groups: their ``keys`` are made from those
+    of the stored ones."""
+    sums = [F.sum(c).alias(c) for c in ("_bw", "_rows", *carry)]
+    return bins.groupBy(*keys, "_bin").agg(F.max("_nullw").alias("_nullw"), F.min("_first").alias("_first"), F.max("_vmax").alias("_vmax"), *sums)
+
+
+def histogram_percentiles(
+    bins: DataFrame, keys: Sequence[str], percents: Sequence[float], names: Sequence[str], carry: Sequence[str] = ()
+) -> DataFrame:
+    """Weighted percentiles from histograms, within a bin's relative width:
+    each bin gives two knots, its first row and its end."""
+    keys = list(keys)
     bins = _bin_offsets(bins, keys, ["_bin"], "_bw")
     first_w = F.coalesce(F.col("_first.w"), F.lit(0))
     knots = F.array(
@@ -232,8 +249,8 @@ def _approx_runs(df: DataFrame, keys: Sequence[str], value: str, weight: str, re
             ),
         ),
     )
-    exploded = bins.select(*keys, "_bin", "_tw", "_bad", F.explode(knots).alias("_k")).where(F.col("_k").isNotNull())
-    return exploded.select(
+    exploded = bins.select(*keys, "_bin", "_tw", "_bad", *carry, F.explode(knots).alias("_k")).where(F.col("_k").isNotNull())
+    runs = exploded.select(
         *keys,
         F.struct("_bin", "_k.sub").alias("_ord"),
         F.col("_k.v").alias("_v"),
@@ -242,7 +259,10 @@ def _approx_runs(df: DataFrame, keys: Sequence[str], value: str, weight: str, re
         F.col("_k.cs").alias("_cs"),
         "_tw",
         "_bad",
+        # Once per bin.
+        *[F.when(F.col("_k.sub") == 0, F.col(c)).alias(c) for c in carry],
     )
+    return _interpolate(runs, keys, percents, names, carry)
 
 
 def _interpolate(runs: DataFrame, keys: Sequence[str], percents: Sequence[float], names: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
@@ -326,7 +346,7 @@ def approx_weighted_percentiles(
     """Weighted percentiles within ``rel_width`` relative error, from one
     aggregation of the rows; the same NULL rules as the exact form."""
     names = list(names or [f"p{p:g}" for p in percents])
-    return _interpolate(_approx_runs(df, keys, value, weight, rel_width), keys, percents, names)
+    return histogram_percentiles(value_histogram(df, keys, value, weight, rel_width=rel_width), keys, percents, names)
 
 
 def plain_percentiles(

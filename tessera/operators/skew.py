@@ -38,16 +38,20 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> list[int]:
     return sorted(item["item"] for item in found["top"] or [] if item["item"] is not None and item["count"] >= least)
 
 
-def split_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def split_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", counted: DataFrame | None = None) -> DataFrame:
     """``left.join(right, keys, how)`` for an inner or left join, with the
     left rows of every hot key dealt over ``PARTS`` tasks.
 
     Only the right rows of hot keys are repeated, once per part.  Left rows
-    with a NULL key match nothing and are dealt like a hot key's."""
+    with a NULL key match nothing and are dealt like a hot key's.  The keys are
+    counted in ``counted``, if those rows are cheaper to read than ``left``; a
+    stream cannot be counted ahead and is joined as it is."""
     if how not in ("inner", "left"):
         raise ValueError(f"an inner or left join, not {how}")
     keys = list(keys)
-    found = hot_keys(left, keys)
+    if left.isStreaming:
+        return left.join(right, keys, how)
+    found = hot_keys(counted or left, keys)
     hot = F.xxhash64(*keys).isin(found) & _complete(keys) if found else F.lit(False)
     slot = F.when(hot | ~_complete(keys), F.pmod(F.xxhash64(*left.columns), F.lit(PARTS))).otherwise(0)
     left = left.withColumn("_slot", slot.cast("int"))

@@ -8,7 +8,8 @@ repeated rows; where a job counts plays, a play is identified by
 
 Catalog matching is done with equi-joins on deduplicated catalog keys, after
 the plays have been pre-aggregated to those keys, so a popular song becomes
-one pre-summed row per task instead of a hot join key.
+one pre-summed row per task instead of a hot join key.  Where the plays
+themselves are joined, the rows of a popular song are split over many tasks.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import hash_key, not_blank, spelling_key
 from tessera.functions.time import calendar_parts, epoch_millis, epoch_whole_seconds
 from tessera.operators.merge import first_last_upsert, latest_per_key, sequence_ids
+from tessera.operators.skew import split_join
 
 PLAY_PAGE = "NextSong"
 PLAY_ID = ["sessionId", "itemInSession"]
@@ -117,7 +119,8 @@ def dim_time(log: DataFrame, numbering: str = "monday0") -> DataFrame:
 USER_COLUMNS = ["user_id", "first_name", "last_name", "gender", "level"]
 
 
-def _user_rows(log: DataFrame) -> DataFrame:
+def user_rows(log: DataFrame) -> DataFrame:
+    """Plays with a user: id, names, gender, level and the play's place in time."""
     return (
         plays(log)
         .where(not_blank("userId"))
@@ -138,7 +141,12 @@ def merge_users(stored: DataFrame | None, log_batch: DataFrame) -> DataFrame:
 
     The stored table carries the (ts, sessionId, itemInSession) of each
     user's first and latest play, so batches merge the same in any order."""
-    return first_last_upsert(stored, _user_rows(log_batch), "user_id", ["first_name", "last_name", "gender"], ["level"], PLAY_ORDER)
+    return upsert_users(stored, user_rows(log_batch))
+
+
+def upsert_users(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
+    """``merge_users`` for a batch that ``user_rows`` has prepared."""
+    return first_last_upsert(stored, rows, "user_id", ["first_name", "last_name", "gender"], ["level"], PLAY_ORDER)
 
 
 def users_latest_level(log: DataFrame) -> DataFrame:
@@ -278,6 +286,52 @@ def catalog_key_conflicts(catalog: DataFrame) -> DataFrame:
     )
 
 
+def listening_time(catalog: DataFrame, log: DataFrame) -> DataFrame:
+    """How long each catalog song is heard, and how often it is skipped.
+
+    A play lasts until the session's next play or logout, and no longer than
+    its song.  It is skipped if more than a second of the song is left then.
+    Times are summed per (song, artist, length) before the catalog is joined."""
+    ends = log.where(F.col("page").isin(PLAY_PAGE, "Logout")).select(*PLAY_ID, "page", "ts", "song", "artist", "length").distinct()
+    until = F.lead("ts").over(Window.partitionBy("sessionId").orderBy("ts", "itemInSession")) - F.col("ts")
+    played = ends.withColumn("_until", until / F.lit(1000.0)).where(F.col("page") == PLAY_PAGE)
+    per_key = played.groupBy("song", "artist", F.floor("length").alias("_len")).agg(
+        F.count(F.lit(1)).alias("_plays"),
+        F.sum(F.least("length", "_until")).alias("_heard"),
+        F.count_if(F.col("_until") < F.col("length") - 1).alias("_skipped"),
+    )
+    return per_key.join(catalog_keys(catalog), ["song", "artist", "_len"]).groupBy("song_id").agg(
+        F.sum("_plays").alias("plays"), F.sum("_heard").alias("heard_seconds"), F.sum("_skipped").alias("skipped")
+    )
+
+
+USER_STATE = ["first_name", "last_name", "gender", "level"]
+
+
+def user_periods(rows: DataFrame) -> DataFrame:
+    """One row per period in which a user's names, gender and level stay the
+    same, from distinct plays as ``user_rows`` gives them.
+
+    As for level changes, plays are compared within (user, day), and the first
+    of a day with the state in which the user's previous day ended.  Only plays
+    that start a period are then numbered per user."""
+    state, at = F.struct(*USER_STATE), F.struct(*PLAY_ORDER)
+    rows = rows.withColumns({"_day": F.floor(F.col("ts") / 86_400_000), "_state": state})
+    rows = rows.withColumn("_before", F.lag("_state").over(Window.partitionBy("user_id", "_day").orderBy(*PLAY_ORDER)))
+    days = rows.groupBy("user_id", "_day").agg(F.max_by("_state", at).alias("_last"))
+    days = days.select("user_id", "_day", F.lag("_last").over(Window.partitionBy("user_id").orderBy("_day")).alias("_earlier"))
+    before = F.coalesce("_before", "_earlier")
+    starts = rows.join(days, ["user_id", "_day"]).where(before.isNull() | ~before.eqNullSafe(F.col("_state")))
+    in_time = Window.partitionBy("user_id").orderBy(*PLAY_ORDER)
+    return starts.select(
+        "user_id",
+        F.row_number().over(in_time).alias("period"),
+        *USER_STATE,
+        epoch_millis("ts").alias("valid_from"),
+        F.lead(epoch_millis("ts")).over(in_time).alias("valid_to"),
+    )
+
+
 # ---------------------------------------------------------------- query tables
 
 
@@ -393,7 +447,7 @@ def songplays_keyed(catalog: DataFrame, log: DataFrame) -> DataFrame:
     best = catalog.groupBy(F.col("title").alias("song"), F.col("artist_name").alias("artist"), F.col("duration").alias("length")).agg(
         F.min(F.struct("song_id", "artist_id")).alias("_m")
     )
-    p = distinct_plays(log).join(best, ["song", "artist", "length"], "left").select("*", "_m.song_id", "_m.artist_id")
+    p = split_join(distinct_plays(log), best, ["song", "artist", "length"], "left", counted=plays(log)).select("*", "_m.song_id", "_m.artist_id")
     return _fact_columns(p, epoch_millis("ts"), songplay_number())
 
 
@@ -401,7 +455,7 @@ def songplays_warehouse(catalog: DataFrame, staged_log: DataFrame) -> DataFrame:
     """Distinct plays matched on title and artist (length ignored); unmatched
     plays are dropped.  IDs number the distinct rows from 0."""
     cat = catalog.select(F.col("title").alias("song"), F.col("artist_name").alias("artist"), "song_id", "artist_id")
-    p = staged_log.where(F.col("page") == PLAY_PAGE).join(cat, ["song", "artist"])
+    p = split_join(plays(staged_log), cat, ["song", "artist"])
     rows = p.select(
         F.col("ts").alias("start_time"),
         F.col("userId").alias("user_id"),
@@ -421,7 +475,7 @@ def songplays_by_artist(catalog: DataFrame, log: DataFrame) -> DataFrame:
     """Plays joined to every catalog row of the same artist name (so a play
     repeats per song of its artist), with year and month of the play."""
     cat = catalog.select(F.col("artist_name").alias("artist"), "song_id", "artist_id")
-    p = plays(log).join(cat, "artist").withColumn("start_time", epoch_millis("ts"))
+    p = split_join(plays(log), cat, ["artist"]).withColumn("start_time", epoch_millis("ts"))
     return p.select(
         F.year("start_time").alias("year"),
         F.month("start_time").alias("month"),
@@ -440,7 +494,7 @@ def songplays_checked(catalog: DataFrame, log: DataFrame) -> DataFrame:
     """Every play (copies stay) left-matched to every catalog row with equal
     title and artist and equal whole-second length; MD5 fact key."""
     cat = catalog.select(F.col("title").alias("song"), F.col("artist_name").alias("artist"), F.floor("duration").alias("_len"), "song_id", "artist_id")
-    p = plays(log).withColumn("_len", F.floor("length")).join(cat, ["song", "artist", "_len"], "left")
+    p = split_join(plays(log).withColumn("_len", F.floor("length")), cat, ["song", "artist", "_len"], "left")
     start = epoch_whole_seconds("ts")
     return _fact_columns(p, start, hash_key("sessionId", start))
 

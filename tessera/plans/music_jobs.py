@@ -20,8 +20,11 @@ from tessera.schemas import COMPACT_EVENT_SCHEMA, LOG_SCHEMA, SONG_SCHEMA
 from tessera.session import prepare, run_dir
 from tessera.sources.files import read_csv
 from tessera.sources.sinks import ensure_table, load_by_position, read_stored, replace_table, reset_tables, write_clustered, write_csv_quoted, write_partitioned
+from tessera.sources.versions import bucket, merged_parts, publish, read_version
 from tessera.tables import read_table
 
+USER_BUCKETS = 16
+
 SONG_TABLE_COLUMNS = ["song_id", "title", "artist_id", "year", "duration"]
 KEYED_STAR_COLUMNS = [
     "table_name", "songplay_id", "user_id", "level", "first_name", "last_name", "gender",
@@ -113,10 +116,17 @@ def dim_time_job(spark: SparkSession, folder: str) -> DataFrame:
 def users_latest_level_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Merge the log into a stored users table and return it."""
     _, log = _inputs(spark, folder)
-    path = f"{out_dir or run_dir(spark, 'users')}/users"
-    stored = read_stored(spark, path)
-    merged = music.merge_users(stored, log)
-    return replace_table(merged, path, reads_itself=stored is not None).select(*music.USER_COLUMNS)
+    return merge_stored_users(spark, f"{out_dir or run_dir(spark, 'users')}/users", log)
+
+
+def merge_stored_users(spark: SparkSession, root: str, log: DataFrame) -> DataFrame:
+    """Upsert a batch of the log into the stored users and return them all.
+
+    Users are hashed into buckets, and only the buckets of the batch's users
+    are read and written anew; readers see the table before or after."""
+    users = merged_parts(spark, root, "users", music.user_rows(log), bucket(["user_id"], USER_BUCKETS), music.upsert_users)
+    publish(spark, root, {"users": users})
+    return read_version(spark, root, "users").select(*music.USER_COLUMNS)
 
 
 def songs_insert_ignore(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
@@ -227,16 +237,14 @@ def merge_plays(spark: SparkSession, catalog: DataFrame, log: DataFrame, root: s
     often one is fed."""
     # One fact per distinct play, so the batch already holds each key once.
     insert_new_by_day(spark, f"{root}/songplays", music.songplays_keyed(catalog, log), ["songplay_id"], "start_time", unique=True)
-    users_path = f"{root}/users"
-    stored_users = read_stored(spark, users_path)
-    replace_table(music.merge_users(stored_users, log), users_path, reads_itself=stored_users is not None)
+    merge_stored_users(spark, f"{root}/users", log)
 
 
 def keyed_star_rows(spark: SparkSession, root: str) -> DataFrame:
     """The stored facts and users as one table, told apart by ``table_name``;
     columns that a table lacks are NULL."""
     facts = spark.read.parquet(f"{root}/songplays").select(F.lit("songplays").alias("table_name"), *music.FACT_COLUMNS)
-    users = spark.read.parquet(f"{root}/users").select(F.lit("users").alias("table_name"), *music.USER_COLUMNS)
+    users = read_version(spark, f"{root}/users", "users").select(F.lit("users").alias("table_name"), *music.USER_COLUMNS)
     return facts.unionByName(users, allowMissingColumns=True).select(*KEYED_STAR_COLUMNS)
 
 
@@ -308,9 +316,9 @@ def star_checked_load(spark: SparkSession, catalog: DataFrame, log: DataFrame, r
     staged_log = replace_table(typed, f"{root}/staging_events")
     staged_songs = replace_table(catalog, f"{root}/staging_songs")
     fact_path = f"{root}/songplays"
-    fact_schema = music.songplays_checked(staged_songs, staged_log).schema
-    ensure_table(spark, fact_path, fact_schema)
-    music.songplays_checked(staged_songs, staged_log).write.mode("append").parquet(fact_path)
+    facts = music.songplays_checked(staged_songs, staged_log)
+    ensure_table(spark, fact_path, facts.schema)
+    facts.write.mode("append").parquet(fact_path)
     fact = spark.read.parquet(fact_path)
     p = music.plays(staged_log)
     tables = {
@@ -404,3 +412,8 @@ def star_dimensions_reload_job(spark: SparkSession, folder: str, out_dir: str |
         for name, df in rows.items()
     ]
     return spark.createDataFrame(counts, "table_name string, loaded_rows long, appended_rows long, replaced_rows long")
+
+
+def song_listening_time_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays, listening time and skips of each catalog song."""
+    return music.listening_time(*_inputs(spark, folder))

@@ -26,7 +26,10 @@ from tessera.operators import quality
 from tessera.operators.percentiles import (
     approx_weighted_percentiles,
     cumulative_share,
+    histogram_percentiles,
+    merge_histograms,
     plain_percentiles,
+    value_histogram,
     weighted_percentiles,
     weighted_percentiles_small_groups,
 )
@@ -262,7 +265,11 @@ def _modal_vendors(metrics: DataFrame) -> DataFrame:
 def _label_groups(values: DataFrame, metrics: DataFrame) -> DataFrame:
     """Attach the vendor label (modal vendor for levels 1 and 2) and drop
     hidden groups."""
-    labelled = values.join(_modal_vendors(metrics), ["day", "_level", "market", "submarket"], "left")
+    return _label(values, _modal_vendors(metrics), "day")
+
+
+def _label(values: DataFrame, modes: DataFrame, time: str) -> DataFrame:
+    labelled = values.join(modes, [time, "_level", "market", "submarket"], "left")
     vendor = F.when(F.col("_level") <= 2, F.col("_mode")).otherwise(F.col("_vkey"))
     return labelled.withColumn("vendor", vendor).where(
         ~F.col("submarket").contains(HIDDEN_SUBMARKET) & ~F.col("market").contains(HIDDEN_MARKET)
@@ -295,6 +302,68 @@ def kpi_percentiles_approx(metrics: DataFrame) -> DataFrame:
     return melt(labelled, ["day", "market", "submarket", "vendor", "qci"], PERCENTILE_KPIS, "kpi", "value")
 
 
+def daily_summaries(metrics: DataFrame) -> dict[str, DataFrame]:
+    """What reports over any range of days need to know of each day: rates as
+    histograms per report group, with their traffic and time, and how many
+    rows each vendor has."""
+    rates = value_histogram(_expand_levels(class_rows(metrics)), LEVEL_KEYS, "rate", "weight", ["num", "den"])
+    vendors = metrics.where("market is not null and vendor is not null").groupBy("day", "market", "submarket", "vendor")
+    return {"rates": rates, "vendors": vendors.agg(F.count(F.lit(1)).alias("rows"))}
+
+
+def weekly_report(summaries: dict[str, DataFrame]) -> DataFrame:
+    """The report by week, from stored daily summaries alone.  Traffic and mean
+    are exact; percentiles lie within a bin's width of the exact ones."""
+    week = F.trunc("day", "week").alias("week")
+    keys = ["week", *LEVEL_KEYS[1:]]
+    bins = merge_histograms(summaries["rates"].select(week, *[c for c in summaries["rates"].columns if c != "day"]), keys, ["num", "den"])
+    values = histogram_percentiles(bins, keys, REPORT_PERCENTS, ["p5", "p10", "p15", "p20"], ["num", "den"])
+
+    counts = summaries["vendors"]
+    by_market = counts.select(week, F.lit(2).alias("_level"), "market", F.lit(ALL).alias("submarket"), "vendor", "rows")
+    by_submarket = counts.where("submarket is not null").select(week, F.lit(1).alias("_level"), "market", "submarket", "vendor", "rows")
+    group = ["week", "_level", "market", "submarket"]
+    modes = by_market.union(by_submarket).groupBy(*group, "vendor").agg(F.sum("rows").alias("rows"))
+    modes = modes.groupBy(*group).agg(F.min_by("vendor", F.struct(-F.col("rows"), "vendor")).alias("_mode"))
+    num, den = (F.coalesce(F.col(c), F.lit(0.0)) for c in ("num", "den"))
+    return _label(values, modes, "week").select(
+        "week", "market", "submarket", "vendor", "qci", num.alias("traffic"), (num / F.when(den != 0, den)).alias("mean_rate"), "p5", "p10", "p15", "p20"
+    )
+
+
+def feed_completeness(
+    directory: DataFrame, tables: dict[str, tuple[DataFrame, DataFrame, DataFrame]], start: dt.date, end: dt.date, since: dt.date
+) -> DataFrame:
+    """Per day, vendor and submarket: cells the directory expects, cells with
+    all three counter rows, and cells that reach the report.
+
+    Every cell is first reduced to one row per day and place with three flags,
+    so each table is read once and no NULL market has to join."""
+    days = F.explode(F.sequence(F.lit(start), F.lit(end - dt.timedelta(days=1)))).alias("day")
+    place = ["day", "market", "submarket", "cell"]
+    flags = lambda *on: [F.lit(name in on).alias(name) for name in ("delivered", "reported")]
+    out = []
+    for vendor, feeds in tables.items():
+        expected = market_lookup(directory, vendor, since)
+        keys = [_window(t, start, end).select(*FEED_KEY).distinct() for t in feeds]
+        complete = keys[0].join(keys[1], FEED_KEY).join(keys[2], FEED_KEY).select(F.to_date("ts").alias("day"), "cell").distinct()
+        normalize = {"A": normalize_feed_a, "B": normalize_feed_b}[vendor]
+        seen = union_by_name(
+            expected.select(days, "market", "submarket", "cell", *flags()),
+            complete.join(expected, "cell").select(*place, *flags("delivered")),
+            normalize(directory, *feeds, start, end, since).select(*place, *flags("reported")),
+        )
+        cells = seen.groupBy(*place).agg(F.max("delivered").alias("delivered"), F.max("reported").alias("reported"))
+        out.append(
+            cells.groupBy("day", F.lit(vendor).alias("vendor"), "market", "submarket").agg(
+                F.count(F.lit(1)).alias("expected_cells"),
+                F.count_if("delivered").alias("delivered_cells"),
+                F.count_if("reported").alias("reported_cells"),
+            )
+        )
+    return union_by_name(*out).withColumn("reported_share", F.col("reported_cells") / F.col("expected_cells"))
+
+
 def check_report_input(metrics: DataFrame, vendors: int = 2, null_is_vendor: bool = False) -> None:
     """Fail before reducing if the metrics are empty or do not hold exactly
     the expected number of vendors; both from one aggregation pass.

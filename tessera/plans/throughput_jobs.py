@@ -13,6 +13,7 @@ from tessera.schemas import KPI_REPORT_SCHEMA
 from tessera.session import prepare, run_dir
 from tessera.sources.jdbc import read_report_csv
 from tessera.sources.sinks import replace_table, write_csv, write_partitioned
+from tessera.sources.versions import Change, publish, read_version
 from tessera.tables import read_table
 
 # Defaults of the scheduled runs: one week of counters, directory snapshots
@@ -189,3 +190,27 @@ def kpi_publish_files_job(spark: SparkSession, folder: str, out_dir: str | None
     root = out_dir or run_dir(spark, "kpi_publish")
     kpi_report_job(spark, folder, root)
     return publish_report_files(spark, f"{root}/kpi_report.csv", f"{root}/published")
+
+
+def load_daily_summaries(spark: SparkSession, store: str, metrics: DataFrame) -> None:
+    """Store the summaries of the days in ``metrics``; those of other days stay."""
+    day = F.col("day")
+    publish(spark, store, {name: Change(rows, day, []) for name, rows in tp.daily_summaries(metrics).items()})
+
+
+def stored_weekly_report(spark: SparkSession, store: str) -> DataFrame:
+    """The weekly report of all days whose summaries are stored."""
+    return tp.weekly_report({name: read_version(spark, store, name) for name in ("rates", "vendors")})
+
+
+def kpi_weekly_report_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Summarise each day of the extract, then report by week from the summaries."""
+    store = out_dir or run_dir(spark, "kpi_daily_summaries")
+    load_daily_summaries(spark, store, _extract(spark, folder))
+    return stored_weekly_report(spark, store)
+
+
+def feed_completeness_job(spark: SparkSession, folder: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END, since: dt.date = DIRECTORY_SINCE) -> DataFrame:
+    """What share of each submarket's cells reached the KPI report, by day."""
+    directory, a, b = _feeds(spark, folder)
+    return tp.feed_completeness(directory, {"A": a, "B": b}, start, end, since)

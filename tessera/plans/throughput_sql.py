@@ -212,6 +212,26 @@ HAVING NOT (bool_or(k.t = 1) AND bool_or(k.t = 2) AND bool_or(k.t = 3) AND bool_
     for vendor, a, b, c in [("A", "a_totals", "a_classes", "a_setups"), ("B", "b_connections", "b_classes", "b_setups")]
 )
 
+def completeness_sql(start: str = "2026-03-01", end: str = "2026-03-08", since: str = "2026-02-01") -> str:
+    """Expected, delivered and reported cells per day, vendor and submarket."""
+    parts = []
+    for vendor, feeds, report in (("A", ("a_totals", "a_classes", "a_setups"), feed_a_sql), ("B", ("b_connections", "b_classes", "b_setups"), feed_b_sql)):
+        first, second, third = (f"(SELECT ts, site, cell FROM ({_window(t, start, end)}))" for t in feeds)
+        parts.append(
+            f"SELECT d.day, '{vendor}' AS vendor, e.market, e.submarket, count(DISTINCT e.cell) AS expected_cells, "
+            "count(DISTINCT e.cell) FILTER (WHERE (d.day, e.cell) IN (SELECT (CAST(ts AS DATE), cell) FROM "
+            f"(SELECT * FROM {first} INTERSECT SELECT * FROM {second} INTERSECT SELECT * FROM {third}))) AS delivered_cells, "
+            "count(DISTINCT e.cell) FILTER (WHERE EXISTS (SELECT 1 FROM "
+            f"(SELECT DISTINCT day, market, submarket, cell FROM ({report(start, end, since)})) r WHERE r.day = d.day AND r.cell = e.cell "
+            "AND r.submarket = e.submarket AND r.market IS NOT DISTINCT FROM e.market)) AS reported_cells "
+            f"FROM (SELECT CAST(unnest(range(DATE '{start}', DATE '{end}', INTERVAL 1 DAY)) AS DATE) AS day) d, ({_lookup(vendor, since)}) e "
+            "GROUP BY d.day, e.market, e.submarket"
+        )
+    return f"SELECT *, reported_cells / expected_cells AS reported_share FROM ({' UNION ALL '.join(parts)})"
+
+
+FEED_COMPLETENESS = completeness_sql()
+
 ORACLE_SQL = {
     "normalize_feed_a": NORMALIZE_FEED_A,
     "normalize_feed_b": NORMALIZE_FEED_B,
@@ -225,4 +245,5 @@ ORACLE_SQL = {
     "cells_behind_p5": CELLS_BEHIND_P5,
     "cumulative_share": CUMULATIVE_SHARE,
     "feed_join_gaps": FEED_JOIN_GAPS,
+    "feed_completeness": FEED_COMPLETENESS,
 }

@@ -3,7 +3,7 @@ scales."""
 
 import pytest
 
-from tessera.plans import bikeshare, checks, music_jobs, throughput_jobs
+from tessera.plans import bikeshare, checks, music_jobs, music_versions, throughput_jobs
 from tessera.plans.oracle import ORACLE_SQL
 
 from tessera.operators.quality import DataQualityError
@@ -37,6 +37,9 @@ JOBS = {
     "star_checked_load": music_jobs.star_checked_load_job,
     "play_song_resolution": music_jobs.play_song_resolution_job,
     "songs_heard_together": music_jobs.songs_heard_together_job,
+    "song_listening_time": music_jobs.song_listening_time_job,
+    "users_history": music_versions.users_history_job,
+    "star_publish_versions": music_versions.star_publish_versions_job,
     "station_dock_balance": bikeshare.station_dock_balance_job,
     "rides_per_bike": bikeshare.rides_per_bike_job,
     "stations_per_city": bikeshare.stations_per_city_job,
@@ -54,6 +57,7 @@ JOBS = {
     "normalize_feed_a": throughput_jobs.normalize_feed_a_job,
     "normalize_feed_b": throughput_jobs.normalize_feed_b_job,
     "feed_join_gaps": throughput_jobs.feed_join_gaps_job,
+    "feed_completeness": throughput_jobs.feed_completeness_job,
     "cell_class_long": throughput_jobs.cell_class_long_job,
     "weighted_percentiles": throughput_jobs.weighted_percentiles_job,
     "plain_percentiles": throughput_jobs.plain_percentiles_job,
@@ -70,9 +74,13 @@ def test_every_sql_has_a_job():
     assert set(ORACLE_SQL) <= set(JOBS)
 
 
-@pytest.mark.parametrize("name", sorted(JOBS))
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, name, scale):
+# One load per day of the log takes long, so these run on one folder only.
+DAILY_LOADS = {"star_publish_versions"}
+CASES = [(scale, name) for scale in ("sf0.001", "sf0.01", "odd") for name in sorted(JOBS) if scale == "odd" or name not in DAILY_LOADS]
+
+
+@pytest.mark.parametrize(("scale", "name"), CASES)
+def test_matches_reference_sql(spark, data_root, scale, name):
     folder = f"{data_root}/{scale}"
     if name in FAILING_CHECKS:
         _, rows = duckdb_rows(folder, ORACLE_SQL[name])

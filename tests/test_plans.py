@@ -91,7 +91,8 @@ def test_projection_pruned(spark, small):
 def test_percentile_window_not_over_whole_group(spark, small):
     """Windows over rows partition by (group, value bin); only the per-bin
     table is windowed by group alone."""
-    text = _formatted(throughput_jobs.weighted_percentiles_job(spark, small))
+    metrics = tp.parse_extract(spark.read.parquet(f"{small}/cell_extract.parquet"))
+    text = _formatted(tp.kpi_report(metrics))
     args = [line for b in _node_blocks(text, "Window") for line in b.splitlines() if line.startswith("Arguments")]
     assert args
     row_level = [a for a in args if "_v#" in a]
