@@ -13,6 +13,7 @@ those whose equals are in other chunks.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from tessera.llm.chunks import CHUNKS, chunk_texts, pack, pack_sorted, read_totals, store_chunks, unpack, unpack_sorted, with_totals
 from tessera.llm.suffixes import sort_suffixes
-from tessera.llm.words import BASE, byte_codes, mix, slices
+from tessera.llm.words import BASE, SLICE_BYTES, byte_codes, mix, slices
 from tessera.session import run_dir
 
 SPAN = 400
@@ -28,17 +29,25 @@ GRAM = 32
 REMOVED = "doc_id long, n_bytes long, n_removed long, n_spans long, text binary"
 
 
+@lru_cache(1)
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of ``BASE`` and of its inverse."""
+    out = []
+    for base in (BASE, pow(BASE, -1, 1 << 64)):
+        power = np.full(size, base, np.uint64)
+        power[0] = 1
+        out.append(np.cumprod(power, out=power))
+    return tuple(out)
+
+
 class Rolling:
     """Hashes of any span of a byte array in constant time."""
 
     def __init__(self, data: np.ndarray):
-        power = np.full(len(data) + 1, BASE, np.uint64)
-        power[0] = 1
-        np.cumprod(power, out=power)
+        # Most slices need as many powers, so a task computes them once.
+        power, self.back = powers(max(len(data), SLICE_BYTES) + 1)
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(byte_codes(False)[data] * power[:-1], out=self.sums[1:])
-        power[1:] = pow(BASE, -1, 1 << 64)
-        self.back = np.cumprod(power, out=power)
+        np.cumsum(byte_codes(False)[data] * power[: len(data)], out=self.sums[1:])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * self.back[starts] + (ends - starts).astype(np.uint64))

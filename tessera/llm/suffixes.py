@@ -48,7 +48,8 @@ def sort_suffixes(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np
     def split(slots: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Sort groups by ``keys`` and return the slots, with their keys, of
         strings that are still in a group with others."""
-        by = np.lexsort((keys, np.cumsum(new[slots])))
+        group = np.cumsum(new[slots])
+        by = np.lexsort((keys, group)) if len(group) and group[-1] > 1 else np.argsort(keys)
         order[slots], keys = order[slots[by]], keys[by]
         new[slots[1:]] |= keys[1:] != keys[:-1]
         begins = new[slots]
