@@ -8,6 +8,7 @@ from tessera.operators.merge import insert_ignore, sequence_ids
 from tessera.plans import music, music_jobs
 from tessera.schemas import LOG_SCHEMA, SONG_SCHEMA
 from tessera.sources.sinks import read_stored
+from tessera.sources.versions import read_version
 
 # Invented log rows: user 7 upgrades on day 2, changes last name on day 3;
 # user 8 plays once; a copy of one play arrives in the last batch.
@@ -81,7 +82,8 @@ def test_star_keyed_rerun_adds_nothing(spark, small, scratch):
     ids = spark.read.parquet(f"{scratch}/songplays").groupBy("songplay_id").count().where("count > 1").count()
     assert ids == 0
     for t in ("users", "songs", "artists", "time"):
-        stored = read_stored(spark, f"{scratch}/{t}")
+        # Users are upserted by bucket, so they are read from their store.
+        stored = read_version(spark, f"{scratch}/users", "users") if t == "users" else read_stored(spark, f"{scratch}/{t}")
         key = {"users": "user_id", "songs": "song_id", "artists": "artist_id", "time": "start_time"}[t]
         assert stored.groupBy(key).count().where("count > 1").count() == 0, t
 
