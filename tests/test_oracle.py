@@ -3,7 +3,7 @@ scales."""
 
 import pytest
 
-from tessera.plans import bikeshare, checks, music_jobs, music_versions, throughput_jobs
+from tessera.plans import bikeshare, checks, music_erasure, music_jobs, music_versions, throughput_jobs
 from tessera.plans.oracle import ORACLE_SQL
 
 from tessera.operators.quality import DataQualityError
@@ -40,6 +40,7 @@ JOBS = {
     "song_listening_time": music_jobs.song_listening_time_job,
     "users_history": music_versions.users_history_job,
     "star_publish_versions": music_versions.star_publish_versions_job,
+    "star_erase_users": music_erasure.star_erase_users_job,
     "station_dock_balance": bikeshare.station_dock_balance_job,
     "rides_per_bike": bikeshare.rides_per_bike_job,
     "stations_per_city": bikeshare.stations_per_city_job,
