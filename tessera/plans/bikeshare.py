@@ -193,6 +193,54 @@ def check_constraints(trips: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
+FORECAST_PERIOD = 28  # days
+FORECAST_DAMPING = 0.8
+FORECAST_PRIOR = 10  # trips
+
+
+def departures_forecast(trips: DataFrame, first: dt.date) -> DataFrame:
+    """Expected departures of each known station on each day from ``first`` to
+    the end of its month, learned from the trips before that day only.
+
+    The network's daily departures start from the last four weeks and carry on,
+    damped, the change from the four weeks before, with the usual difference
+    between weekdays.  Each station takes its share of all earlier trips.  A few
+    made-up trips without change or difference keep short histories steady."""
+    age = F.datediff(F.lit(first), F.to_date("start_time"))
+    counts = (
+        trips.where(age > 0)
+        .select("trip_id", "from_station_id", F.weekday("start_time").alias("weekday"), age.alias("age"))
+        .distinct()
+        .groupBy("from_station_id", "weekday")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.count_if(F.col("age") <= FORECAST_PERIOD).alias("last"),
+            F.count_if(F.col("age").between(FORECAST_PERIOD + 1, 2 * FORECAST_PERIOD)).alias("before"),
+        )
+    )
+    # Seven rows of weekdays make one of the network, then one for each day.
+    weekdays = counts.groupBy("weekday").agg(*[F.sum(c).alias(c) for c in ("trips", "last", "before")])
+    network = weekdays.agg(
+        *[F.sum(c).alias(c) for c in ("trips", "last", "before")],
+        F.map_from_entries(F.collect_list(F.struct("weekday", "trips"))).alias("by_weekday"),
+    ).where("trips > 0")
+    end = F.last_day(F.lit(first))
+    periods_ahead = (F.datediff("day", F.lit(first)) + 0.5) / FORECAST_PERIOD + 0.5
+    change = (F.col("last") + FORECAST_PRIOR) / (F.col("before") + FORECAST_PRIOR)
+    on_weekday = F.coalesce(F.col("by_weekday")[F.weekday("day")], F.lit(0))
+    weekday_factor = (on_weekday + 10 * FORECAST_PRIOR) / (F.col("trips") / 7 + 10 * FORECAST_PRIOR)
+    per_day = (F.col("last") + 1) / FORECAST_PERIOD * F.pow(change, FORECAST_DAMPING * periods_ahead) * weekday_factor
+    days = network.select("*", F.explode(F.sequence(F.lit(first), end)).alias("day")).select("day", (per_day / F.col("trips")).alias("factor"))
+    calendar = days.agg(F.collect_list(F.struct("day", "factor")).alias("days"))
+    stations = counts.groupBy(F.col("from_station_id").alias("station_id")).agg(F.sum("trips").alias("trips"))
+    # The calendar is one row of at most 31 days.
+    return (
+        stations.join(F.broadcast(calendar))
+        .select("station_id", "trips", F.inline("days"))
+        .select("station_id", "day", (F.col("trips") * F.col("factor")).alias("departures"))
+    )
+
+
 # ---------------------------------------------------------------- loads
 
 
@@ -322,3 +370,8 @@ def station_dock_balance_job(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly dock balance of every station."""
     prepare(spark)
     return dock_balance(read_table(spark, folder, "bike_trips"), read_table(spark, folder, "bike_stations"))
+
+
+def station_demand_forecast_job(spark: SparkSession, folder: str, first: dt.date = dt.date(2025, 12, 1)) -> DataFrame:
+    """Expected departures per station and day of the month from ``first`` on."""
+    return departures_forecast(_trips(spark, folder), first)
