@@ -46,6 +46,17 @@ def unpack_sorted(data: bytes, dtype=np.uint64) -> np.ndarray:
     return np.cumsum(unpack(data, dtype), dtype=dtype)
 
 
+def pack_counts(values: np.ndarray) -> bytes:
+    """Compress 64-bit counts, led by the width in bytes that the largest needs."""
+    width = 4 if values.max(initial=0) < 1 << 32 else 8
+    return bytes([width]) + pack(values.astype(f"u{width}"))
+
+
+def unpack_counts(data: bytes) -> np.ndarray:
+    """Inverse of ``pack_counts``, in the width stored."""
+    return unpack(data[1:], f"u{data[0]}")
+
+
 def _pack_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     ids, texts, held = [], [], 0
 
@@ -90,8 +101,8 @@ def with_totals(chunks: DataFrame, keys_of: Callable[..., tuple[np.ndarray, np.n
     """Add ``totals`` to stored chunks: the corpus-wide counts of its keys.
 
     ``keys_of(chunk row)`` returns its distinct keys, sorted, as
-    64-bit hashes and how often it counts each.  ``totals`` holds packed
-    32-bit counts in pieces; ``read_totals`` joins them, in the keys' order.
+    64-bit hashes and how often it counts each.  ``totals`` holds the packed
+    counts in pieces; ``read_totals`` joins them, in the keys' order.
     """
     size = chunks.select(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, s: a + s))).first()[0] or 0
     parts = max(1, -(-size // CHUNK_BYTES))
@@ -109,13 +120,13 @@ def with_totals(chunks: DataFrame, keys_of: Callable[..., tuple[np.ndarray, np.n
         keys = [unpack_sorted(k) for k in pieces["keys"]]
         counts = np.concatenate([unpack(c, np.uint32) for c in pieces["counts"]])
         distinct, index = np.unique(np.concatenate(keys), return_inverse=True)
-        totals = np.minimum(np.bincount(index, counts, len(distinct)), 2**32 - 1).astype(np.uint32)[index]
+        totals = np.bincount(index, counts, len(distinct)).astype(np.uint64)[index]
         ends = np.cumsum([len(k) for k in keys])
         return pd.DataFrame(
             {
                 "part": pieces["part"],
                 "chunk": pieces["chunk"],
-                "totals": [pack(totals[b - len(k) : b]) for k, b in zip(keys, ends)],
+                "totals": [pack_counts(totals[b - len(k) : b]) for k, b in zip(keys, ends)],
             }
         )
 
@@ -133,4 +144,4 @@ def read_totals(pieces) -> np.ndarray:
     """The counts of a chunk's keys."""
     if pieces is None or not len(pieces):
         return np.zeros(0, np.uint32)
-    return np.concatenate([unpack(p, np.uint32) for p in pieces])
+    return np.concatenate([unpack_counts(p) for p in pieces])
