@@ -31,6 +31,7 @@ from tessera.session import run_dir
 BINS = 64
 ORDER_BITS = 24  # corpus counts look at the upper 40 bits of a hash
 SET_BITS = 16  # set comparison looks at the upper 48 bits
+BLOCK_ROWS = 4096  # documents with one n-gram that one key compares with all others
 
 SETS = (
     "doc_id long, n_shingles long, low long, high long, bins array<short>, "
@@ -120,6 +121,16 @@ def least_overlap(sizes: Column, percent: int) -> Column:
     return F.ceil(sizes * percent / F.lit(100.0 + percent) - F.lit(1e-9))
 
 
+def may_link(n_a: str, n_b: str, bins_a: str, bins_b: str, room: Column, percent: int) -> Column:
+    """Bounds that linked sets keep: on their sizes, on ``room``, the n-grams
+    from the shared one on, and on what their histograms differ by."""
+    a, b = F.col(n_a), F.col(n_b)
+    least = least_overlap(a + b, percent)
+    steps = F.zip_with(bins_a, bins_b, lambda p, q: F.abs(p.cast("int") - q.cast("int")))
+    apart = F.aggregate(steps, F.lit(0), lambda total, step: total + step)
+    return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & (room >= least) & (apart <= a + b - 2 * least)
+
+
 def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame:
     """Groups of documents linked by n-gram similarity of ``percent`` or more.
 
@@ -154,21 +165,22 @@ def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFra
         F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), "bins", F.explode("prefix").alias("p")
     ).select("doc", "n", "bins", F.col("p.shingle").alias("shingle"), F.col("p.place").alias("place"))
 
-    def compare(pairs: DataFrame, name: str) -> DataFrame:
+    def compare(pairs: DataFrame, name: str, bounds: Column) -> DataFrame:
         side = lambda x: unique.select(
-            F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("shingles").alias(f"set_{x}")
+            F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("bins").alias(f"bins_{x}"), F.col("shingles").alias(f"set_{x}")
         )
-        found = pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "n_a", "n_b", "set_a", "set_b")
+        found = pairs.join(side("b"), "b").join(side("a"), "a").where(bounds).select("a", "b", "n_a", "n_b", "set_a", "set_b")
         return store(found.mapInPandas(_compare(percent), "a long, b long"), name)
 
     # First pass: one representative per shared n-gram and class of sizes.
     band = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(100.0 / percent)))
-    banded = prefixes.select("doc", "shingle", band.alias("band"))
+    banded = prefixes.select("doc", "shingle", band.alias("band"), (F.col("n") - F.col("place")).alias("room"))
     heads = banded.groupBy("shingle", "band").agg(F.min("doc").alias("a"), F.max("doc").alias("last")).where("a < last")
     near = store(
-        banded.join(heads, ["shingle", "band"]).where("a < doc").select("a", F.col("doc").alias("b")).distinct(), "pairs-1"
+        banded.join(heads, ["shingle", "band"]).where("a < doc").groupBy("a", F.col("doc").alias("b")).agg(F.max("room").alias("room")),
+        "pairs-1",
     )
-    links = compare(near, "links-1")
+    links = compare(near, "links-1", may_link("n_a", "n_b", "bins_a", "bins_b", F.col("room"), percent))
     roots = connected(links, f"{folder}/roots-1")
 
     # Second pass: pairs whose documents are in different components so far.
@@ -176,29 +188,28 @@ def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFra
         prefixes.join(roots.select(F.col("node").alias("doc"), "root"), "doc", "left").withColumn("root", F.coalesce("root", "doc")),
         "placed",
     )
-    open_ = placed.groupBy("shingle").agg(F.min("root").alias("r1"), F.max("root").alias("r2")).where("r1 < r2").select("shingle")
-    rest = placed.join(open_, "shingle", "left_semi")
-    x, y = rest.alias("x"), rest.alias("y")
-    sizes = F.col("x.n") + F.col("y.n")
-    least = least_overlap(sizes, percent)
-    apart = F.aggregate(
-        F.zip_with("x.bins", "y.bins", lambda p, q: F.abs(p.cast("int") - q.cast("int"))), F.lit(0), lambda a, d: a + d
-    )
+    # An n-gram of many documents becomes several keys, so that no task compares
+    # all of them: each document on one side meets every block of the other.
+    blocks = F.ceil(F.count(F.lit(1)) / F.lit(BLOCK_ROWS)).alias("blocks")
+    open_ = placed.groupBy("shingle").agg(F.min("root").alias("r1"), F.max("root").alias("r2"), blocks).where("r1 < r2").drop("r1", "r2")
+    rest = placed.join(open_, "shingle")
+    x = rest.withColumn("block", F.pmod(F.xxhash64("doc"), "blocks")).alias("x")
+    y = rest.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).alias("y")
+    room = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
     crossing = (
         x.join(
             y,
             (F.col("x.shingle") == F.col("y.shingle"))
+            & (F.col("x.block") == F.col("y.block"))
             & (F.col("x.doc") < F.col("y.doc"))
             & (F.col("x.root") != F.col("y.root"))
-            & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
-            & (F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place")) >= least)
-            & (apart <= sizes - 2 * least),
+            & may_link("x.n", "y.n", "x.bins", "y.bins", room, percent),
         )
         .select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b"))
         .distinct()
         .join(near, ["a", "b"], "left_anti")
     )
-    links = links.union(compare(crossing, "links-2"))
+    links = links.union(compare(crossing, "links-2", F.lit(True)))
     roots = connected(links, f"{folder}/roots-2")
 
     grouped = store(
