@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 BLOCK_ROWS = 16384
+VECTOR_BLOCKS = 4  # searched by one task for a query block
 SCALE = 256
 
 
@@ -89,14 +90,16 @@ def _search(k: int):
     return search
 
 
-def _blocks(vectors: DataFrame, rows: int, id_name: str, vector_name: str) -> DataFrame:
-    """Pack vectors into blocks of about ``rows`` by a hash of their id."""
+def _blocks(vectors: DataFrame, rows: int, id_name: str, vector_name: str) -> tuple[DataFrame, int]:
+    """Pack vectors into blocks of about ``rows`` by a hash of their id; the
+    blocks and how many there are at most."""
     count = max(1, -(-vectors.count() // rows))
-    return (
+    blocks = (
         vectors.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(count)).alias("block"))
         .agg(F.collect_list(F.struct("vec_id", "weights")).alias("v"))
         .select("block", F.col("v.vec_id").alias(id_name), F.col("v.weights").alias(vector_name))
     )
+    return blocks, count
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -109,12 +112,18 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, block_rows: int =
     vector block, so memory per task is one block of each, at any size.
     Returns query_id, rank (from 1), vec_id and score.
     """
-    base = _blocks(vectors, max(1, block_rows // 8), "ids", "vectors")
-    asked = _blocks(queries.dropDuplicates(["vec_id"]), block_rows, "query_ids", "queries").withColumnRenamed("block", "query_block")
-    numbers = [r.query_block for r in asked.select("query_block").distinct().collect()]
+    base, n_base = _blocks(vectors, max(1, block_rows // 8), "ids", "vectors")
+    asked, n_asked = _blocks(queries.dropDuplicates(["vec_id"]), block_rows, "query_ids", "queries")
+    # With one key per query block, a small set of queries would be one task.
+    # Each query block is copied for every few vector blocks instead.
+    copies = -(-n_base // VECTOR_BLOCKS)
+    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    asked = asked.withColumnRenamed("block", "query_block").withColumn("copy", each(copies))
     pairs = (
-        base.withColumn("query_block", F.explode(F.array(*map(F.lit, numbers)).cast("array<bigint>")))
-        .join(asked, "query_block")
+        base.select("*", each(n_asked).alias("query_block"))
+        .withColumn("copy", F.pmod("block", F.lit(copies)))
+        .repartition(2 * n_asked * copies, "query_block", "copy")
+        .join(asked, ["query_block", "copy"])
         .select("ids", "vectors", "query_ids", "queries")
     )
     found = pairs.mapInPandas(_search(k), "query_id long, vec_id long, score long")
