@@ -44,7 +44,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Blank out every secret; the documents stay."""
     found = secrets.scan_versions(docs.select(F.col("doc_id").alias("path"), "text"), f"{run_dir(spark, 'secrets')}/ledger")
-    hits = found.where(F.size("findings") > 0).select(F.col("path").alias("doc_id"), "findings").dropDuplicates(["doc_id"])
+    hits = found.where(F.size("findings") > 0).select("path", "findings").dropDuplicates(["path"])
+    # The documents are one column, so theirs cannot clash with the findings.
+    whole = F.col("doc.text")
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("next"))
     # Findings are ordered by start; one inside an earlier one adds nothing.
     cleaned = F.aggregate(
@@ -53,19 +55,21 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
         lambda a, f: F.when(
             f["start"] >= a["next"],
             F.struct(
-                F.concat(a["text"], F.substring("text", a["next"] + 1, f["start"] - a["next"]), F.lit(REDACTED)).alias("text"),
+                F.concat(a["text"], F.substring(whole, a["next"] + 1, f["start"] - a["next"]), F.lit(REDACTED)).alias("text"),
                 f["stop"].alias("next"),
             ),
         ).otherwise(F.struct(a["text"].alias("text"), F.greatest(a["next"], f["stop"]).alias("next"))),
-        lambda a: F.concat(a["text"], F.substring("text", a["next"] + 1, F.length("text"))),
+        lambda a: F.concat(a["text"], F.substring(whole, a["next"] + 1, F.length(whole))),
     )
-    text = F.when(F.col("findings").isNull(), F.col("text")).otherwise(cleaned)
-    return docs.join(hits, "doc_id", "left").withColumn("text", text).select(docs.columns)
+    joined = docs.select(F.struct("*").alias("doc")).join(hits, F.col("doc.doc_id") == F.col("path"), "left")
+    text = F.when(F.col("findings").isNull(), whole).otherwise(cleaned)
+    return joined.select(*[(text if c == "text" else F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents in training order, with their positions and the words to
-    take of each."""
+    """All documents in training order, with their positions, their size and the
+    words to take of each.  These replace columns of the documents named size,
+    taken or positions."""
     plan = mixing.assign_positions(docs, SOURCE_WEIGHTS, SOURCE_SCHEDULES)
     plan = plan.select("doc_id", "size", "taken", "positions").dropDuplicates(["doc_id"])
     return mixing.in_training_order(docs.drop("size", "taken", "positions").join(plan, "doc_id"))
