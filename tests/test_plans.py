@@ -4,9 +4,11 @@ projections reach the Parquet scans."""
 import re
 
 import pytest
+from pyspark.sql import types as T
 
 from tessera.plans import bikeshare, music, music_jobs, throughput_jobs
 from tessera.plans import throughput as tp
+from tessera.sources import staging
 
 
 def _report(spark, folder):
@@ -105,3 +107,16 @@ def test_percentile_window_not_over_whole_group(spark, small):
 def test_top_k_cut_before_shuffle(spark, small):
     plan = _plan(music_jobs.top_songs_per_day_job(spark, small))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_staging_parses_each_line_once(spark, scratch):
+    spark.range(3).selectExpr("id as ts", "'7' as userId").write.json(f"{scratch}/log")
+    raw = T.StructType([T.StructField("ts", T.LongType()), T.StructField("userId", T.StringType())])
+    typed = T.StructType([T.StructField("at", T.TimestampNTZType()), T.StructField("user", T.IntegerType())])
+    by_name = staging.stage_json(spark, f"{scratch}/log", raw, staging.event_log_casts(), required=("ts",))
+    by_path = staging.stage_json_paths(spark, f"{scratch}/log", typed, ["$.ts", "$.userId"])
+    for staged, quarantined in (by_name, by_path):
+        assert (staged.count(), quarantined.count()) == (3, 0)
+        for rows in (staged, quarantined):
+            plan = rows._jdf.queryExecution().optimizedPlan().toString()
+            assert len(re.findall("from_json|parseJson|parse_json", plan)) == 1
