@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tessera.plans import bikeshare
 from tessera.schemas import COMPACT_EVENT_SCHEMA, LOG_SCHEMA, TRIPS_SCHEMA
 from tessera.sources.files import file_manifest, read_csv, read_csv_skip_headers, read_json_tree, render_period_path
-from tessera.sources.sinks import write_csv_quoted
+from tessera.sources.sinks import write_csv_quoted, write_partitioned
 from tessera.sources.staging import event_log_casts, stage_json
 
 # Invented text with commas, quotes, non-ASCII letters and edge spaces.
@@ -189,3 +189,11 @@ def test_compact_event_file_on_real_rows(spark, small, scratch):
     assert lines[0] == '"artist","firstName","gender","itemInSession","lastName","length","level","location","sessionId","song","userId"'
     assert len(lines) - 1 == back.count()
     assert all(line.startswith('"') and line.endswith('"') for line in lines)
+
+
+def test_many_small_partitions_are_written_by_many_tasks(spark, scratch):
+    rows = spark.range(60).select("id", (F.col("id") % 30).alias("k"))
+    write_partitioned(rows, f"{scratch}/t", ["k"], small=True)
+    files = [f for _, _, names in os.walk(f"{scratch}/t") for f in names if f.startswith("part-")]
+    assert len(files) == 30 and len({f.split("-")[1] for f in files}) > 1
+    assert sorted(map(tuple, spark.read.parquet(f"{scratch}/t").collect())) == [(i, i % 30) for i in range(60)]
