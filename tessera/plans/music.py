@@ -427,6 +427,11 @@ def songplay_number(session: str = "sessionId", item: str = "itemInSession") ->
 FACT_COLUMNS = ["songplay_id", "start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent"]
 
 
+# What facts take from a play.  Joins with the catalog carry nothing else but
+# their keys, as every column of a joined row is shuffled.
+PLAY_FACTS = [*PLAY_ORDER, "userId", "level", "location", "userAgent"]
+
+
 def _fact_columns(df: DataFrame, start_time: Column, songplay_id: Column) -> DataFrame:
     return df.select(
         songplay_id.alias("songplay_id"),
@@ -447,7 +452,9 @@ def songplays_keyed(catalog: DataFrame, log: DataFrame) -> DataFrame:
     best = catalog.groupBy(F.col("title").alias("song"), F.col("artist_name").alias("artist"), F.col("duration").alias("length")).agg(
         F.min(F.struct("song_id", "artist_id")).alias("_m")
     )
-    p = split_join(distinct_plays(log), best, ["song", "artist", "length"], "left", counted=plays(log)).select("*", "_m.song_id", "_m.artist_id")
+    p = split_join(
+        distinct_plays(log).select(*PLAY_FACTS, "song", "artist", "length"), best, ["song", "artist", "length"], "left", counted=plays(log)
+    ).select("*", "_m.song_id", "_m.artist_id")
     return _fact_columns(p, epoch_millis("ts"), songplay_number())
 
 
@@ -455,7 +462,7 @@ def songplays_warehouse(catalog: DataFrame, staged_log: DataFrame) -> DataFrame:
     """Distinct plays matched on title and artist (length ignored); unmatched
     plays are dropped.  IDs number the distinct rows from 0."""
     cat = catalog.select(F.col("title").alias("song"), F.col("artist_name").alias("artist"), "song_id", "artist_id")
-    p = split_join(plays(staged_log), cat, ["song", "artist"])
+    p = split_join(plays(staged_log).select(*PLAY_FACTS, "song", "artist"), cat, ["song", "artist"])
     rows = p.select(
         F.col("ts").alias("start_time"),
         F.col("userId").alias("user_id"),
@@ -475,7 +482,7 @@ def songplays_by_artist(catalog: DataFrame, log: DataFrame) -> DataFrame:
     """Plays joined to every catalog row of the same artist name (so a play
     repeats per song of its artist), with year and month of the play."""
     cat = catalog.select(F.col("artist_name").alias("artist"), "song_id", "artist_id")
-    p = split_join(plays(log), cat, ["artist"]).withColumn("start_time", epoch_millis("ts"))
+    p = split_join(plays(log).select(*PLAY_FACTS, "artist"), cat, ["artist"]).withColumn("start_time", epoch_millis("ts"))
     return p.select(
         F.year("start_time").alias("year"),
         F.month("start_time").alias("month"),
@@ -494,7 +501,7 @@ def songplays_checked(catalog: DataFrame, log: DataFrame) -> DataFrame:
     """Every play (copies stay) left-matched to every catalog row with equal
     title and artist and equal whole-second length; MD5 fact key."""
     cat = catalog.select(F.col("title").alias("song"), F.col("artist_name").alias("artist"), F.floor("duration").alias("_len"), "song_id", "artist_id")
-    p = split_join(plays(log).withColumn("_len", F.floor("length")), cat, ["song", "artist", "_len"], "left")
+    p = split_join(plays(log).select(*PLAY_FACTS, "song", "artist", F.floor("length").alias("_len")), cat, ["song", "artist", "_len"], "left")
     start = epoch_whole_seconds("ts")
     return _fact_columns(p, start, hash_key("sessionId", start))
 

@@ -45,7 +45,9 @@ def erase_users(star: dict[str, ErasableTable], erased: Column) -> None:
         star[name].erase(lambda rows: rows.where(gone), lambda rows: rows.where(~gone))
     events = _with_user(star["events"].read())
     unused = _play_times(events.where(gone)).join(_play_times(events.where(~gone)), "start_time", "left_anti")
-    star["time"].erase(lambda rows: rows.join(unused, "start_time", "left_semi"), lambda rows: rows.join(unused, "start_time", "left_anti"))
+    star["time"].erase(
+        lambda rows: rows.join(unused, "start_time", "left_semi"), lambda rows: rows.join(unused, "start_time", "left_anti"), joins=True
+    )
     star["events"].erase(lambda rows: _with_user(rows).where(gone), lambda rows: _with_user(rows).where(~gone))
 
     for name, rows in (("events", _with_user(star["events"].read())), ("songplays", star["songplays"].read()), ("users", star["users"].read())):

@@ -38,7 +38,7 @@ class ErasableTable:
         """The rows stored now."""
         return self._stored().drop(PART)
 
-    def erase(self, doomed: Callable[[DataFrame], DataFrame], keep: Callable[[DataFrame], DataFrame]) -> list[str]:
+    def erase(self, doomed: Callable[[DataFrame], DataFrame], keep: Callable[[DataFrame], DataFrame], joins: bool = False) -> list[str]:
         """Write anew, without the erased rows, each part that holds some.
 
         Both functions get stored rows: ``doomed`` returns those to erase, and
@@ -46,6 +46,10 @@ class ErasableTable:
         Only names of parts come to the driver.  The rows that stay are first
         checkpointed in the shared folder, so a lost executor never makes Spark
         read a file it has replaced.  Stopped halfway, the call can be repeated.
+
+        Rows are read from the folders of few parts per task and written back
+        from there, without a shuffle.  ``joins`` says that ``keep`` joins them,
+        which may scatter each part over all tasks, so they are gathered again.
         Returns the parts written."""
         stored = self._stored()
         touched = sorted(r[0] for r in doomed(stored).select(PART).distinct().collect())
@@ -53,7 +57,10 @@ class ErasableTable:
             return []
         staying = keep(stored.where(F.col(PART).isin(touched))).select(stored.columns).checkpoint()
         left = {r[0] for r in staying.select(PART).distinct().collect()}
-        write_partitioned(staying, self._path, [PART], dynamic=True)
+        if joins:
+            write_partitioned(staying, self._path, [PART], dynamic=True)
+        else:
+            staying.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(self._path)
         # An overwrite of partitions skips those without rows.
         nothing = self.spark.createDataFrame([], stored.drop(PART).schema)
         for name in touched:

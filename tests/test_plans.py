@@ -120,3 +120,10 @@ def test_staging_parses_each_line_once(spark, scratch):
         for rows in (staged, quarantined):
             plan = rows._jdf.queryExecution().optimizedPlan().toString()
             assert len(re.findall("from_json|parseJson|parse_json", plan)) == 1
+
+
+@pytest.mark.parametrize("facts", [music.songplays_keyed, music.songplays_by_artist, music.songplays_checked])
+def test_fact_joins_carry_only_what_facts_need(spark, small, facts):
+    scans = _node_blocks(_formatted(facts(music_jobs.load_catalog(spark, small), music_jobs.load_log(spark, small))), "Scan parquet")
+    log = [line for b in scans for line in b.splitlines() if line.startswith("ReadSchema") and "sessionId" in line]
+    assert log and not any(c in line for line in log for c in ("registration", "method", "firstName"))
