@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tessera.functions.time import epoch_millis
 from tessera.plans.music import PLAY_ID, PLAY_PAGE
 from tessera.schemas import LOG_SCHEMA
-from tessera.sources.sinks import read_stored
+from tessera.sources.sinks import read_stored, write_partitioned
 
 
 def batch_plays(events: DataFrame) -> DataFrame:
@@ -51,10 +51,10 @@ def merge_batch(spark: SparkSession, events: DataFrame, plays_path: str, counts_
         else:
             seen = stored.join(touched, "day", "left_semi").select("day", *PLAY_ID)
             new = fresh.join(seen, ["day", *PLAY_ID], "left_anti")
-        new.write.mode("append").partitionBy("day").parquet(plays_path)
+        write_partitioned(new, plays_path, ["day"], mode="append")
         plays = spark.read.parquet(plays_path).join(touched, "day", "left_semi")
         counts = plays.groupBy("day", "song", "artist").agg(F.count(F.lit(1)).alias("plays"))
-        counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(counts_path)
+        write_partitioned(counts, counts_path, ["day"], dynamic=True)
     finally:
         fresh.unpersist()
 
