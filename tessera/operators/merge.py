@@ -66,7 +66,9 @@ def sequence_ids(
     the per-bucket counts (one row per bucket) pass through one window.  The
     ids depend on the data alone, not on file order or partitioning.
     """
-    rows = df.withColumn("_bucket", bucket)
+    # The join below drops rows without a bucket.  Dropping them here lets the
+    # counts and the rows share one computation of ``df``.
+    rows = df.withColumn("_bucket", bucket).where(F.col("_bucket").isNotNull())
     counts = rows.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_c"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_bucket", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))

@@ -180,3 +180,10 @@ def test_keyed_time_table_keeps_its_parts(spark, small, scratch):
     assert dict(time.dtypes)["day"] == "int"
     expected = sorted(map(tuple, music.dim_time(log).collect()))
     assert sorted(map(tuple, time.select(*music.dim_time(log).columns).collect())) == expected
+
+
+def test_numbered_rows_are_computed_once(spark):
+    rows = spark.range(500).selectExpr("nullif(id % 50, 7) AS t").distinct()
+    ids = sequence_ids(rows, ["t"], F.floor(F.col("t") / 10))
+    assert sorted(map(tuple, ids.collect())) == [(t, i) for i, t in enumerate((t for t in range(50) if t != 7), 1)]
+    assert "ReusedExchange" in ids._jdf.queryExecution().executedPlan().toString()
