@@ -11,6 +11,7 @@ from tessera.operators.quality import DataQualityError
 from tessera.plans import music, music_jobs, music_versions
 from tessera.schemas import LOG_SCHEMA, SONG_SCHEMA
 from tessera.sources import versions
+from tessera.sources.sinks import replace_table
 
 DAY = 86_400_000
 
@@ -98,3 +99,18 @@ def test_history_does_not_depend_on_batches(spark, scratch):
     for rows in (log[:20], log[40:], log[20:40] * 2, log[:20]):
         got = music_versions.merge_user_history(spark, scratch, table(spark, rows))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(wanted, key=str)
+
+
+def test_batches_share_a_catalog_that_was_grouped_once(spark, scratch):
+    song = dict(num_songs=1, artist_name="a", title="s", duration=1.5, year=0)
+    catalog = table(spark, [song | dict(song_id=s, artist_id="r") for s in ("S2", "S1", "S1")], SONG_SCHEMA)
+    matches = replace_table(music.exact_matches(catalog), f"{scratch}/matches")
+    batches = [table(spark, [play(1, day, day, 0), play(1, day, day, 0), play(2, day, day, 1)]) for day in (1, 2)]
+    plan = music.songplays_matched(matches, batches[0])._jdf.queryExecution().executedPlan().toString()
+    assert "min(struct(song_id" not in plan
+    for batch in (batches[1], batches[0], batches[1]):
+        music_jobs.merge_plays(spark, matches, batch, f"{scratch}/star")
+    stored = spark.read.parquet(f"{scratch}/star/songplays").select(*music.FACT_COLUMNS)
+    expected = music.songplays_keyed(catalog, batches[0].unionByName(batches[1]))
+    assert sorted(stored.collect()) == sorted(expected.collect())
+    assert {(r.song_id, r.artist_id) for r in stored.collect()} == {("S1", "r")} and stored.count() == 4
