@@ -56,6 +56,14 @@ def test_phrases_match_plain_counts(spark, monkeypatch, chunk_bytes):
     assert {r[0] for r in got} == {"en", "fr", "und"}
 
 
+def test_counts_are_shuffled_packed(spark):
+    """No shuffle has a row per phrase: every one moves whole arrays."""
+    rows = spark.createDataFrame([], collocations.CORPUS)
+    plan = collocations.frequent_relation(rows, collocations.word_occurrences, 2, 1)._jdf.queryExecution().optimizedPlan().toString()
+    counts = [line for line in plan.splitlines() if "MapInPandas split" in line]
+    assert len(counts) == 1 and "keys#" in counts[0] and "Window" not in plan
+
+
 def test_no_phrases_without_texts(spark):
     assert collocations.top_phrases(spark.createDataFrame([], DOCS)).count() == 0
 
