@@ -83,6 +83,16 @@ def test_json_tree_skips_other_files(spark, scratch):
     assert manifest == {"1.json": 1, "2.json": 1}
 
 
+def test_json_tree_of_one_object_per_file(spark, scratch):
+    os.makedirs(f"{scratch}/A/B")
+    files = {"A/B/1.json": '{\n  "song_id": "SO1",\n  "title": "Ærø "\n}', "A/2.json": '{"song_id": "SO2", "Title": "ignored"}\n', "A/3.txt": "{}"}
+    for name, text in files.items():
+        with open(f"{scratch}/{name}", "w") as f:
+            f.write(text)
+    schema = spark.createDataFrame([], "song_id string, title string").schema
+    assert sorted(map(tuple, read_json_tree(spark, scratch, schema, one_object=True).collect())) == [("SO1", "Ærø "), ("SO2", None)]
+
+
 def test_stage_events_quarantine(spark, scratch):
     os.makedirs(f"{scratch}/logs")
     # Invented lines: two good, then malformed or untypable ones.
