@@ -112,7 +112,12 @@ def publish(
 
     def write(name: str) -> None:
         rows = changes[name].rows.withColumn(PART, _name(changes[name].part))
-        write_partitioned(rows, f"{root}/data/{folders[name]}", [PART], mode="errorifexists")
+        folder = f"{root}/data/{folders[name]}"
+        if len(changes[name].replaces or []) == 1:
+            # Rows of one part need no shuffle to bring them together.
+            rows.write.mode("errorifexists").partitionBy(PART).parquet(folder)
+        else:
+            write_partitioned(rows, folder, [PART], mode="errorifexists")
 
     # Small tables leave most of a cluster idle, so all are written at once.
     with ThreadPoolExecutor(len(folders) or 1) as pool:

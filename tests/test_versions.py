@@ -114,3 +114,11 @@ def test_batches_share_a_catalog_that_was_grouped_once(spark, scratch):
     expected = music.songplays_keyed(catalog, batches[0].unionByName(batches[1]))
     assert sorted(stored.collect()) == sorted(expected.collect())
     assert {(r.song_id, r.artist_id) for r in stored.collect()} == {("S1", "r")} and stored.count() == 4
+
+
+def test_change_of_one_part_is_written_where_it_lies(spark, scratch):
+    """Rows of a single part are not shuffled: each task writes its own."""
+    rows = spark.range(0, 30, 1, 3).select("id", F.lit("a").alias("day"))
+    versions.publish(spark, scratch, {"t": versions.Change(rows, F.col("day"), ["a"])})
+    stored = versions.read_version(spark, scratch, "t")
+    assert stored.count() == 30 and stored.select(F.input_file_name()).distinct().count() == 3
