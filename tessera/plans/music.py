@@ -455,11 +455,13 @@ def exact_matches(catalog: DataFrame) -> DataFrame:
     return best.select("song", "artist", "length", "_m.song_id", "_m.artist_id")
 
 
-def songplays_matched(matches: DataFrame, log: DataFrame) -> DataFrame:
-    """``songplays_keyed`` for a catalog that ``exact_matches`` has prepared."""
-    p = split_join(
-        distinct_plays(log).select(*PLAY_FACTS, "song", "artist", "length"), matches, ["song", "artist", "length"], "left", counted=plays(log)
-    )
+MATCH_KEY = ["song", "artist", "length"]
+
+
+def songplays_matched(matches: DataFrame, log: DataFrame, hot: list[int] | None = None) -> DataFrame:
+    """``songplays_keyed`` for a catalog that ``exact_matches`` has prepared.
+    ``hot`` are the hot keys of the plays by ``MATCH_KEY``, if known."""
+    p = split_join(distinct_plays(log).select(*PLAY_FACTS, *MATCH_KEY), matches, MATCH_KEY, "left", counted=plays(log), hot=hot)
     return _fact_columns(p, epoch_millis("ts"), songplay_number())
 
 

@@ -8,13 +8,17 @@ tables write them below a fresh run folder in the shared work root (or
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.functions.text import not_blank
 from tessera.functions.time import epoch_millis
 from tessera.operators import quality
 from tessera.operators.merge import insert_ignore
+from tessera.operators.skew import hot_keys_and
 from tessera.plans import music
 from tessera.schemas import COMPACT_EVENT_SCHEMA, LOG_SCHEMA, SONG_SCHEMA
 from tessera.session import prepare, run_dir
@@ -119,12 +123,13 @@ def users_latest_level_job(spark: SparkSession, folder: str, out_dir: str | None
     return merge_stored_users(spark, f"{out_dir or run_dir(spark, 'users')}/users", log)
 
 
-def merge_stored_users(spark: SparkSession, root: str, log: DataFrame) -> DataFrame:
+def merge_stored_users(spark: SparkSession, root: str, log: DataFrame, touched: list[str] | None = None) -> DataFrame:
     """Upsert a batch of the log into the stored users and return them all.
 
     Users are hashed into buckets, and only the buckets of the batch's users
-    are read and written anew; readers see the table before or after."""
-    users = merged_parts(spark, root, "users", music.user_rows(log), bucket(["user_id"], USER_BUCKETS), music.upsert_users)
+    are read and written anew; readers see the table before or after.
+    ``touched`` names these buckets, if known."""
+    users = merged_parts(spark, root, "users", music.user_rows(log), bucket(["user_id"], USER_BUCKETS), music.upsert_users, touched)
     publish(spark, root, {"users": users})
     return read_version(spark, root, "users").select(*music.USER_COLUMNS)
 
@@ -214,17 +219,22 @@ def query_tables_load_job(spark: SparkSession, folder: str, out_dir: str | None
 # ---------------------------------------------------------------- star schemas
 
 
-def insert_new_by_day(spark: SparkSession, path: str, incoming: DataFrame, keys: list[str], time_col: str, unique: bool = False) -> None:
+def insert_new_by_day(
+    spark: SparkSession, path: str, incoming: DataFrame, keys: list[str], time_col: str, unique: bool = False, days: list[dt.date] | None = None
+) -> None:
     """Append incoming rows whose key the table lacks, to a table partitioned
     by the UTC day of ``time_col`` (partition column ``start_date``).
 
     A key always falls on the same day, so only the stored partitions of the
-    days the batch touches are read for the anti-join (the small set of days
-    is broadcast, which lets Spark prune the other partitions); the cost of a
-    batch does not grow with the history already stored."""
+    days the batch touches are read for the anti-join; the cost of a batch does
+    not grow with the history already stored.  ``days`` names these days, if
+    known.  Otherwise they are taken from the batch, which computes it once more
+    (the small set is broadcast, which lets Spark prune the other partitions)."""
     rows = incoming.withColumn("start_date", F.to_date(time_col))
-    stored = read_stored(spark, path)
-    if stored is not None:
+    stored = read_stored(spark, path, rows.schema)
+    if stored is not None and days is not None:
+        stored = stored.where(F.col("start_date").isin(days))
+    elif stored is not None:
         touched = F.broadcast(rows.select("start_date").distinct())
         stored = stored.join(touched, "start_date", "left_semi")
     write_partitioned(insert_ignore(stored, rows, keys, unique), path, ["start_date"], mode="append")
@@ -235,10 +245,21 @@ def merge_plays(spark: SparkSession, matches: DataFrame, log: DataFrame, root: s
 
     ``matches`` are the catalog's ``music.exact_matches``; a caller with many
     batches stores them once.  The stored tables depend neither on the order of
-    the batches nor on how often one is fed."""
+    the batches nor on how often one is fed.
+
+    One pass finds the batch's hot songs and the parts of both tables that it
+    touches, so each table then reads the batch once."""
+    by_user = bucket([music.user_id()], USER_BUCKETS)
+    hot, touched = hot_keys_and(
+        music.plays(log),
+        music.MATCH_KEY,
+        days=F.collect_set(F.to_date(epoch_millis("ts"))),
+        buckets=F.collect_set(F.when(not_blank("userId"), by_user)),
+    )
+    facts = music.songplays_matched(matches, log, hot)
     # One fact per distinct play, so the batch already holds each key once.
-    insert_new_by_day(spark, f"{root}/songplays", music.songplays_matched(matches, log), ["songplay_id"], "start_time", unique=True)
-    merge_stored_users(spark, f"{root}/users", log)
+    insert_new_by_day(spark, f"{root}/songplays", facts, ["songplay_id"], "start_time", unique=True, days=touched["days"])
+    merge_stored_users(spark, f"{root}/users", log, [str(b) for b in touched["buckets"]])
 
 
 def keyed_star_rows(spark: SparkSession, root: str) -> DataFrame:

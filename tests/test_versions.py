@@ -116,6 +116,33 @@ def test_batches_share_a_catalog_that_was_grouped_once(spark, scratch):
     assert {(r.song_id, r.artist_id) for r in stored.collect()} == {("S1", "r")} and stored.count() == 4
 
 
+def test_each_table_reads_a_batch_once(spark, scratch):
+    """One more pass finds the parts to merge.  Odd rows: no user, no song, no
+    item, copies, and a batch over several days that comes again."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    no_item = play(3, 1, 8, 0) | dict(itemInSession=None)
+    odd = [play(" ", 1, 7, 0), play(0, 2, 7, 1) | dict(userId=None), no_item, no_item, play(4, 2, 9, 0) | dict(song=None), play(4, 2, 9, 1, page="Home")]
+    rows = [play(user, day, user, day, level) for user, day, level in ((1, 1, "free"), (1, 3, "paid"), (2, 2, "free"))] * 2 + odd
+    log = table(spark, rows)
+    matches = music.exact_matches(table(spark, [], SONG_SCHEMA))
+    music_jobs.merge_plays(spark, matches, table(spark, rows[1:2]), scratch)
+    for _ in range(2):
+        before = read.value
+        music_jobs.merge_plays(spark, matches, log.mapInArrow(counted, LOG_SCHEMA), scratch)
+        assert read.value - before == 3 * len(rows)
+    facts = spark.read.parquet(f"{scratch}/songplays").select(*music.FACT_COLUMNS)
+    wanted = music.songplays_keyed(table(spark, [], SONG_SCHEMA), log).where("songplay_id IS NOT NULL")
+    assert sorted(map(str, facts.collect())) == sorted(map(str, wanted.collect())) and facts.count() == 6
+    users = versions.read_version(spark, f"{scratch}/users", "users").select(*music.USER_COLUMNS)
+    assert sorted(map(str, users.collect())) == sorted(map(str, music.users_latest_level(log).collect()))
+
+
 def test_change_of_one_part_is_written_where_it_lies(spark, scratch):
     """Rows of a single part are not shuffled: each task writes its own."""
     rows = spark.range(0, 30, 1, 3).select("id", F.lit("a").alias("day"))
