Erasing users reads each stored table less often and copies no rows

Symptom: star_erase_users read its stored tables over and over: to count them, to find the parts to change, to copy the rows that stay, to write these, to check and to count again.
Evidence: Spark's event log of one local run with 241,204 log rows: 4,930,023 rows read in 83 jobs and 86 stages, 2,093,485 rows shuffled, peak execution memory of a task 179 MB. With 2,412,283 log rows: 49,316,932 rows read, 250 CPU seconds, peak 213 MB.
Fix: One pass counts each part's rows and those to erase; the parts with some are then rewritten directly, as Spark replaces files only when all are written. Unused times come from one grouping of the log, and the final check also counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1592 -> 1445 s, shuffle 9.64 -> 9.56 GB, spill 0.31 -> 0.31 GB, read 4.01 -> 3.47 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 906 -> 906 MB; at 6 GB of input CPU 8050 -> 6004 s, shuffle 57.43 -> 56.91 GB, spill 22.65 -> 20.92 GB, read 24.40 -> 21.20 GB, longest task 28 -> 32 s, peak JVM execution memory of a task 1292 -> 1007 MB; with hot keys, at 1 GB of input CPU 1723 -> 1342 s, shuffle 9.52 -> 9.44 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 3.39 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 906 -> 906 MB.

@@ -10,7 +10,7 @@ from tessera.operators.quality import DataQualityError
 from tessera.plans import music
 from tessera.plans.music_jobs import USER_BUCKETS, load_catalog, load_log
 from tessera.session import prepare
-from tessera.sources.erase import ErasableTable
+from tessera.sources.erase import GONE, ErasableTable
 from tessera.sources.versions import bucket
 
 
@@ -30,34 +30,43 @@ def _with_user(events: DataFrame) -> DataFrame:
     return events.withColumn("user_id", music.user_id())
 
 
-def _play_times(events: DataFrame) -> DataFrame:
-    return music.plays(events).select(epoch_millis("ts").alias("start_time")).distinct()
-
-
-def erase_users(star: dict[str, ErasableTable], erased: Column) -> None:
+def erase_users(star: dict[str, ErasableTable], erased: Column) -> dict[str, tuple[int, int]]:
     """Erase all rows of some users from a stored star; fail if any is left.
+    Returns each table's rows before and after.
 
     ``erased`` is a condition on ``user_id``.  Events without a user belong to
     nobody and stay.  A time stays while another user has a play at it.  The log
     comes last: until then it tells a repeated call which times to look at."""
     gone = F.coalesce(erased, F.lit(False))
-    for name in ("songplays", "users"):
-        star[name].erase(lambda rows: rows.where(gone), lambda rows: rows.where(~gone))
-    events = _with_user(star["events"].read())
-    unused = _play_times(events.where(gone)).join(_play_times(events.where(~gone)), "start_time", "left_anti")
-    star["time"].erase(
-        lambda rows: rows.join(unused, "start_time", "left_semi"), lambda rows: rows.join(unused, "start_time", "left_anti"), joins=True
-    )
-    star["events"].erase(lambda rows: _with_user(rows).where(gone), lambda rows: _with_user(rows).where(~gone))
-
-    for name, rows in (("events", _with_user(star["events"].read())), ("songplays", star["songplays"].read()), ("users", star["users"].read())):
-        if not rows.where(gone).isEmpty():
+    before = {name: star[name].erase(lambda rows: rows.withColumn(GONE, gone)) for name in ("songplays", "users")}
+
+    plays = music.plays(_with_user(star["events"].read()))
+    times = plays.groupBy(epoch_millis("ts").alias("start_time")).agg(F.bool_and(gone).alias(GONE))
+    # Used twice, and no larger than the erased users' part of the log.
+    unused = times.where(GONE).persist()
+    try:
+        mark = F.coalesce(GONE, F.lit(False))
+        before["time"] = star["time"].erase(lambda rows: rows.join(unused, "start_time", "left").withColumn(GONE, mark), joins=True)
+    finally:
+        unused.unpersist()
+    before["events"] = star["events"].erase(lambda rows: _with_user(rows).withColumn(GONE, gone))
+
+    after = table_sizes(star, gone)
+    return {name: (before[name], after[name]) for name in star}
+
+
+def table_sizes(star: dict[str, ErasableTable], gone: Column | None = None) -> dict[str, int]:
+    """Rows of each stored table.  With a condition on ``user_id``, fail if a
+    table still holds rows of such users."""
+    sizes = {}
+    for name, table in star.items():
+        rows = _with_user(table.read()) if name == "events" else table.read()
+        left = F.count_if(gone) if gone is not None and "user_id" in rows.columns else F.lit(0)
+        found = rows.agg(F.count(F.lit(1)).alias("held"), left.alias("left")).first()
+        if found.left:
             raise DataQualityError(f"{name} still holds rows of erased users")
-
-
-def table_sizes(star: dict[str, ErasableTable]) -> dict[str, int]:
-    """Rows of each stored table."""
-    return {name: table.read().count() for name, table in star.items()}
+        sizes[name] = found.held
+    return sizes
 
 
 def star_erase_users_job(spark: SparkSession, folder: str, erased: Column | None = None) -> DataFrame:
@@ -65,7 +74,5 @@ def star_erase_users_job(spark: SparkSession, folder: str, erased: Column | None
     before and after.  Without a condition, user 26 and every fiftieth go."""
     prepare(spark)
     star = store_star(load_catalog(spark, folder), load_log(spark, folder))
-    before = table_sizes(star)
-    erase_users(star, (F.col("user_id") == 26) | (F.col("user_id") % 50 == 0) if erased is None else erased)
-    after = table_sizes(star)
-    return spark.createDataFrame([(t, before[t], after[t]) for t in star], "table_name string, rows_before long, rows_after long")
+    sizes = erase_users(star, (F.col("user_id") == 26) | (F.col("user_id") % 50 == 0) if erased is None else erased)
+    return spark.createDataFrame([(name, *rows) for name, rows in sizes.items()], "table_name string, rows_before long, rows_after long")

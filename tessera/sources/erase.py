@@ -11,6 +11,8 @@ from tessera.session import run_dir
 from tessera.sources.sinks import write_partitioned
 
 PART = "part"
+# Marks the rows to erase.
+GONE = "gone"
 
 
 class ErasableTable:
@@ -25,45 +27,48 @@ class ErasableTable:
         self._path = run_dir(self.spark, name)
         # The letter keeps Spark from reading folder names back as dates or numbers.
         folder = F.concat(F.lit("p"), F.coalesce(part.cast("string"), F.lit("")))
-        write_partitioned(rows.withColumn(PART, folder), self._path, [PART], mode="errorifexists")
+        rows = rows.withColumn(PART, folder)
+        self._schema = rows.schema
+        write_partitioned(rows, self._path, [PART], mode="errorifexists")
 
     @property
     def path(self) -> str:
         return self._path
 
     def _stored(self) -> DataFrame:
-        return self.spark.read.parquet(self._path)
+        return self.spark.read.schema(self._schema).parquet(self._path)
 
     def read(self) -> DataFrame:
         """The rows stored now."""
         return self._stored().drop(PART)
 
-    def erase(self, doomed: Callable[[DataFrame], DataFrame], keep: Callable[[DataFrame], DataFrame], joins: bool = False) -> list[str]:
+    def erase(self, marked: Callable[[DataFrame], DataFrame], joins: bool = False) -> int:
         """Write anew, without the erased rows, each part that holds some.
 
-        Both functions get stored rows: ``doomed`` returns those to erase, and
-        ``keep`` those that stay.  Parts without doomed rows are not written.
-        Only names of parts come to the driver.  The rows that stay are first
-        checkpointed in the shared folder, so a lost executor never makes Spark
-        read a file it has replaced.  Stopped halfway, the call can be repeated.
+        ``marked`` gets stored rows and returns them with a boolean column
+        ``GONE``, true for those to erase and never NULL.  One pass counts them in
+        each part, and only these counts come to the driver.  The parts with some
+        are read once more and written back.  Spark puts the new files in place
+        when all are written, so no task reads a file that was replaced.  Stopped
+        halfway, the call can be repeated.
 
         Rows are read from the folders of few parts per task and written back
-        from there, without a shuffle.  ``joins`` says that ``keep`` joins them,
+        from there, without a shuffle.  ``joins`` says that ``marked`` joins them,
         which may scatter each part over all tasks, so they are gathered again.
-        Returns the parts written."""
+        Returns how many rows the table held before."""
         stored = self._stored()
-        touched = sorted(r[0] for r in doomed(stored).select(PART).distinct().collect())
-        if not touched:
-            return []
-        staying = keep(stored.where(F.col(PART).isin(touched))).select(stored.columns).checkpoint()
-        left = {r[0] for r in staying.select(PART).distinct().collect()}
-        if joins:
-            write_partitioned(staying, self._path, [PART], dynamic=True)
-        else:
-            staying.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(self._path)
+        parts = marked(stored).groupBy(PART).agg(F.count(F.lit(1)).alias("held"), F.count_if(GONE).alias("erased")).collect()
+        touched = [p for p in parts if p.erased]
+        emptied = [p[PART] for p in touched if p.erased == p.held]
+        if len(touched) > len(emptied):
+            rows = stored.where(F.col(PART).isin([p[PART] for p in touched]))
+            staying = marked(rows).where(~F.col(GONE)).select(stored.columns)
+            if joins:
+                write_partitioned(staying, self._path, [PART], dynamic=True)
+            else:
+                staying.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(self._path)
         # An overwrite of partitions skips those without rows.
         nothing = self.spark.createDataFrame([], stored.drop(PART).schema)
-        for name in touched:
-            if name not in left:
-                nothing.write.mode("overwrite").parquet(f"{self._path}/{PART}={name}")
-        return touched
+        for name in emptied:
+            nothing.write.mode("overwrite").parquet(f"{self._path}/{PART}={name}")
+        return sum(p.held for p in parts)

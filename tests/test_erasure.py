@@ -60,6 +60,19 @@ def test_erased_tables_equal_a_load_without_the_users(spark):
     assert files(star) == after
 
 
+def test_rows_that_stay_are_written_once(spark):
+    """No copy of them is left beside the tables.  Odd rows: a play without a
+    time, one without a user and one without a session."""
+    odd = [event("1", None, 8), event(None, 20000 * DAY + 1, 9), event("2", 20004 * DAY, None)]
+    star = music_erasure.store_star(spark.createDataFrame([], SONG_SCHEMA), spark.createDataFrame(LOG + odd, LOG_SCHEMA))
+    kept = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    copies = sorted(kept.glob("rdd-*"))
+    sizes = music_erasure.erase_users(star, F.when(F.col("user_id") == 1, True))
+    assert sorted(kept.glob("rdd-*")) == copies
+    assert sizes == {"events": (11, 7), "songplays": (7, 4), "users": (2, 1), "time": (5, 4)}
+    assert music_erasure.table_sizes(star) == {name: after for name, (_, after) in sizes.items()}
+
+
 def test_all_users_can_be_erased(spark):
     star = music_erasure.store_star(spark.createDataFrame([], SONG_SCHEMA), spark.createDataFrame(LOG, LOG_SCHEMA))
     music_erasure.erase_users(star, F.col("user_id") > 0)
