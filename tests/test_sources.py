@@ -207,3 +207,30 @@ def test_many_small_partitions_are_written_by_many_tasks(spark, scratch):
     files = [f for _, _, names in os.walk(f"{scratch}/t") for f in names if f.startswith("part-")]
     assert len(files) == 30 and len({f.split("-")[1] for f in files}) > 1
     assert sorted(map(tuple, spark.read.parquet(f"{scratch}/t").collect())) == [(i, i % 30) for i in range(60)]
+
+
+def test_staged_and_quarantined_lines_are_stored_in_one_pass(spark, scratch):
+    # Made-up log lines: blank users, one user too many digits, no time, no JSON.
+    good = ['{"ts": 5, "userId": "7", "song": "a"}', '{"ts": 6, "userId": " ", "song": null}', '{"ts": 5, "userId": "7", "song": "a"}']
+    bad = ['{"ts": 5, "userId": "77777777777"}', '{"userId": "7"}', "ts"]
+    os.makedirs(f"{scratch}/logs")
+    with open(f"{scratch}/logs/a.json", "w") as f:
+        f.write("\n".join([*good, "", *bad]))
+    stage = lambda **into: stage_json(spark, f"{scratch}/logs", LOG_SCHEMA, event_log_casts(), required=("ts",), **into)
+    rows = lambda df: sorted(map(str, df.collect()))
+    wanted = [rows(df) for df in stage()]
+    assert [len(w) for w in wanted] == [3, 3]
+    setting = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    spark.sparkContext.setJobGroup("staging", "both tables")
+    try:
+        tables = stage(into=f"{scratch}/events")
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("staging")) == 1
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert [rows(df) for df in tables] == wanted
+    assert [rows(df) for df in stage(into=f"{scratch}/events")] == [sorted(w * 2) for w in wanted]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == setting
+
+    with open(f"{scratch}/logs/a.json", "w") as f:
+        f.write("\n")
+    assert [df.count() for df in stage(into=f"{scratch}/nothing")] == [0, 0]
